@@ -9,11 +9,11 @@ from typing import Any, ClassVar
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from holdfast.models.training_set import TrainingSet, tree_vector
-from holdfast.models.trees import MAX_MODEL_NODES, TreeModel, export_nodes
-from holdfast.runtime import map_concurrently, small_frame
+from holdfast.models.trees import MAX_MODEL_NODES, Node, TreeModel
+from holdfast.runtime import map_concurrently, new_shared_path, small_frame
 from holdfast.schema import LABEL, PREPARED, SEED
 from holdfast.sources.store import Workspace
 
@@ -72,13 +72,29 @@ class ForestModel:
         """Add exact Shapley values of the probability."""
         if sum(grove.totalNumNodes for grove in self.groves) > MAX_MODEL_NODES:
             raise ValueError(f"A forest of over {MAX_MODEL_NODES} nodes is too large to explain")
-        vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.tree_count}"
-        nodes, tree_no = [], 1
+        spark, nodes, first_tree_no = prepared.sparkSession, [], 1
         for grove in self.groves:
-            nodes += export_nodes(prepared.sparkSession, grove, self.vocabularies, vote, tree_no)
-            tree_no += grove.getNumTrees
+            # MLlib shows the structure of its trees only in the Parquet files that it saves.
+            grove.save(path := new_shared_path(spark, "grove"))
+            saved = spark.read.parquet(f"{path}/data").selectExpr(
+                f"treeID + {first_tree_no} AS tree_no", "nodeData.*", "nodeData.split.*"
+            )
+            vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.tree_count}"
+            nodes += map(self._to_node, saved.selectExpr("*", f"{vote} AS vote").collect())
+            first_tree_no += grove.getNumTrees
         return TreeModel(0.0, nodes).explain(prepared, background)
 
+    def _to_node(self, row: Row) -> Node:
+        if row.leftChild < 0:
+            return Node(row.tree_no, row.id, None, None, None, None, None, row.vote, row.rawCount)
+        feature, left = PREPARED[row.featureIndex], row.leftCategoriesOrThreshold
+        if feature in self.vocabularies:
+            codes = left if row.numCategories >= 0 else range(int(left[0]) + 1)
+            split = feature, None, [self.vocabularies[feature][int(code)] for code in codes]
+        else:
+            split = feature, left[0], None
+        return Node(row.tree_no, row.id, *split, row.leftChild, row.rightChild, None, row.rawCount)
+
 
 @dataclass(frozen=True)
 class Forest:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,8 @@ from holdfast.sources.store import Workspace
 
 # Beyond this width a covariance matrix costs more than the iterations that it saves.
 _MAX_ROTATED_SLOTS = 1_024
-# Directions with a smaller share of the variance are exact dependencies between the columns.
-_MIN_VARIANCE_SHARE = 1e-13
+# Directions with less variance than this are exact dependencies between the columns.
+_MIN_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,7 @@ class LinearDesign:
         self.slots = training.encoding.slots
         values = f"array({', '.join(slot.value for slot in self.slots)}) AS values"
         self.rows = materialize(training.rows.selectExpr(LABEL, values))
-        self.covariance = None
-        if len(self.slots) <= _MAX_ROTATED_SLOTS:
-            vectors = self.rows.select(array_to_vector("values").alias("features"))
-            pca = PCA(k=len(self.slots), inputCol="features").fit(vectors)
-            axes = pca.pc.toArray()
-            self.covariance = axes * np.nan_to_num(pca.explainedVariance.toArray()) @ axes.T
+        self.covariance = self._covariance() if len(self.slots) <= _MAX_ROTATED_SLOTS else None
 
     def basis(self, slots: Sequence[Slot]) -> np.ndarray:
         """Orthonormal columns that span the directions in which the given slots vary."""
@@ -103,7 +97,7 @@ class LinearDesign:
         if self.covariance is None:
             return chosen
         variances, axes = np.linalg.eigh(chosen.T @ self.covariance @ chosen)
-        varying = variances > _MIN_VARIANCE_SHARE
+        varying = variances > _MIN_VARIANCE
         return chosen @ axes[:, varying] if varying.any() else chosen
 
     @staticmethod
@@ -115,6 +109,19 @@ class LinearDesign:
 
         return array_to_vector(F.arrow_udf(rotate, "array<double>")("values")).alias("features")
 
+    def _covariance(self) -> np.ndarray:
+        """Summed here because MLlib's PCA fails when two threads use it at the same time."""
+
+        def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (np.insert(to_matrix(batch["values"]), 0, 1, axis=1) for batch in batches)
+            total = np.ravel(sum((matrix.T @ matrix for matrix in matrices), 0.0))
+            yield pa.record_batch({"cell": np.arange(len(total)), "product": total})
+
+        cells = self.rows.mapInArrow(products, "cell bigint, product double").groupBy("cell")
+        sums = cells.agg(F.sum("product").alias("sum")).toArrow().sort_by("cell")["sum"].to_numpy()
+        means = sums.reshape(len(self.slots) + 1, -1) / self.training.size
+        return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+
 
 @dataclass(frozen=True)
 class Logistic:
