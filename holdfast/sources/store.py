@@ -65,10 +65,15 @@ class StoredTable:
         return written.select(*rows.columns) if partition_by else written
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. A ``version`` that is stored already is skipped, so replays are harmless."""
+        """Add rows. A ``version`` that is stored already is skipped, so replays are harmless.
+
+        Skipped rows are still computed, because that is when a stream commits its state.
+        """
         upcoming = self._next_version()
         if version is None or version >= upcoming:
             self._write(rows, upcoming if version is None else version, _CHANGES)
+        else:
+            rows.write.format("noop").mode("append").save()
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: Column | None = None

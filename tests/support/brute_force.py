@@ -18,6 +18,7 @@ from holdfast.schema import (
     PREPARED_CATEGORICALS,
     PREPARED_NUMERICS,
 )
+from tests.support.inputs import planted_risk
 
 
 def label(customer: dict) -> int | None:
@@ -44,6 +45,14 @@ def auc_of(rows: Sequence[dict], **where: object) -> float:
     return auc([row["churned"] for row in chosen], [row["probability"] for row in chosen])
 
 
+def auc_shortfall(scored: Sequence[dict], customers: Sequence[dict]) -> float:
+    """How far the AUC of held-out scores lies below that of the planted risk on the same rows."""
+    risks = {row["customerid"]: planted_risk(row) for row in customers}
+    held_out = [row for row in scored if row["data_split"] != "train"]
+    ideal = [{**row, "probability": risks[row["customerid"]]} for row in held_out]
+    return auc_of(ideal) - auc_of(held_out)
+
+
 def _total(customer: dict) -> float:
     if customer["totalcharges"] is not None:
         return customer["totalcharges"]

@@ -121,6 +121,13 @@ def customer(customerid: str | None, **changes: object) -> dict:
     return {"customerid": customerid, **row, "paymentmethod": "Mailed check", **charges, **changes}
 
 
+def planted_risk(row: dict) -> float:
+    """The true log-odds of churn among :func:`random_customers`, which no model can beat."""
+    risk = 3 * (row["contract"] == "Month-to-month") - (row["tenure"] or 0) / 16 - 0.5
+    risk += 1.5 * (row["internetservice"] == "Fiber optic")
+    return risk - 0.5 * sum(row[addon] == "Yes" for addon in ADDONS)
+
+
 def random_customers(count: int, seed: int = 7) -> list[dict]:
     """Customers whose churn depends on contract, tenure, internet service and add-ons."""
     draw, rows = random.Random(seed), []
@@ -130,9 +137,7 @@ def random_customers(count: int, seed: int = 7) -> list[dict]:
         for service in INTERNET_SERVICES:
             row[service] = "No internet service" if offline else draw.choice(["Yes", "No"])
         tenure, monthly = draw.randrange(73), round(draw.uniform(18, 120), 2)
-        risk = 3 * (row["contract"] == "Month-to-month") - tenure / 16 - 0.5
-        risk += 1.5 * (row["internetservice"] == "Fiber optic")
-        risk -= 0.5 * sum(row[addon] == "Yes" for addon in ADDONS)
+        risk = planted_risk({**row, "tenure": tenure})
         row |= {
             "customerid": f"C{number:05}",
             "paymentmethod": draw.choice(["Electronic check", "Mailed check", "Bank transfer"]),
