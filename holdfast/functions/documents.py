@@ -1,65 +1,118 @@
-"""Strict, typed access to JSON through variants, which remember whether 18 was sent as "18"."""
+"""Strict, typed access to JSON, in which 18 and "18" are different things.
+
+``from_json`` is fast, but turns any value into a string when asked for one and salvages broken
+text. Variants know each value's JSON type, but cost several times as much. So :func:`with_object`
+takes the result of ``from_json`` where that is beyond doubt, and a variant for the other rows.
+
+Both parsers ignore whatever follows the first value. To notice such text, they are given it inside
+a frame whose end they must reach.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import literal, with_columns, with_evaluated
+from holdfast.functions.sql import identifier, literal, struct, with_evaluated
 from holdfast.functions.text import finite
 
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
+# What ``from_json`` makes of an array, an object, a boolean or a number in place of a string.
+_LIKE_NO_STRING = r"(?m)^(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*+)$)"
+
 
-def with_document(df: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the JSON in column ``text`` as a variant, null unless the whole text is one value.
+class JsonType(NamedTuple):
+    """A Spark type, and how to ``read`` it from a variant; any other JSON value reads as null.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
-    as the first element of an array, which must then go on with the text's own checksum. Of a
-    repeated key, the last value counts.
+    For a value from ``from_json``, ``witness`` gives text that looks like no JSON string if the
+    value cannot be trusted.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = f"try_parse_json(concat('[', {text}, ',', string(crc32({text})), ']'))"
-    is_whole = f"try_variant_get(_framed, '$[1]', 'bigint') = crc32({text})"
-    document = f"if({is_whole}, try_variant_get(_framed, '$[0]'), NULL)"
-    return with_columns(with_evaluated(df, {"_framed": framed}), {name: document}).drop("_framed")
 
+    dtype: str
+    read: Callable[[str], str]
+    witness: Callable[[str], str] = lambda value: "NULL"
 
-def member(document: str, key: str) -> str:
-    """The value under a fixed, case-sensitive key; null if there is none or no object."""
-    return f"try_variant_get({document}, {literal(f'$[{key!r}]')})"
 
+def _read_string(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
-def member_at(document: str, dotted_key: str) -> str:
-    """The value reached by following the dot-separated object keys in a column."""
-    step = "(node, part) -> try_element_at(try_cast(node AS map<string, variant>), part)"
-    return f"aggregate(split({dotted_key}, '[.]'), {document}, {step})"
 
+def _read_number(value: str) -> str:
+    number = finite(f"try_cast({value} AS double)")
+    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {number})"
 
-def is_object(value: str) -> str:
-    """Whether a variant holds a JSON object."""
-    return f"(try_cast({value} AS struct<any_key: variant>) IS NOT NULL)"
 
+def _read_whole_number(value: str) -> str:
+    whole = f"try_cast({value} AS int)"
+    return f"if({_read_number(value)} = {whole}, {whole}, NULL)"
 
-def as_array(value: str) -> str:
-    """The elements of a JSON array; null for any other value."""
-    return f"try_cast({value} AS array<variant>)"
 
+def _read_integer(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)"
 
-def as_string(value: str) -> str:
-    """A JSON string; null for any other value."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
+STRING = JsonType("string", _read_string, lambda value: value)
+NUMBER = JsonType("double", _read_number, lambda value: f"if(abs({value}) = 'inf', '0', NULL)")
+# Both fit in 32 bits. A whole number may be written 18.0, an integer only 18.
+WHOLE_NUMBER = JsonType("int", _read_whole_number)
+INTEGER = JsonType("int", _read_integer)
 
-def as_double(value: str) -> str:
-    """A finite JSON number; null for any other value."""
-    number = finite(f"try_cast({value} AS double)")
-    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {number})"
 
+def object_of(members: Mapping[str, JsonType]) -> JsonType:
+    """An object read as a struct. Keys match with their case, and other keys are ignored."""
+    variants = ", ".join(f"{identifier(key)}: variant" for key in members)
+    typed = struct({key: kind.read(f"it.{identifier(key)}") for key, kind in members.items()})
 
-def as_whole_number(value: str) -> str:
-    """A JSON number of whole value within 32 bits, be it written 18 or 18.0; else null."""
-    whole = f"try_cast({value} AS int)"
-    return f"if({as_double(value)} = {whole}, {whole}, NULL)"
+    def read(value: str) -> str:
+        return _let(f"try_cast({value} AS struct<{variants}>)", f"if(it IS NULL, NULL, {typed})")
 
+    def witness(value: str) -> str:
+        parts = (kind.witness(f"{value}.{identifier(key)}") for key, kind in members.items())
+        return f"concat_ws('\\n', {', '.join(parts)})"
 
-def as_integer(value: str) -> str:
-    """A JSON number within 32 bits that is written without fraction or exponent; else null."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS int), NULL)"
+    fields = ", ".join(f"{identifier(key)}: {kind.dtype}" for key, kind in members.items())
+    return JsonType(f"struct<{fields}>", read, witness)
+
+
+def array_of(item: JsonType) -> JsonType:
+    """An array whose elements are read as ``item``."""
+    return JsonType(
+        f"array<{item.dtype}>",
+        lambda value: f"transform(try_cast({value} AS array<variant>), e -> {item.read('e')})",
+        lambda value: f"concat_ws('\\n', transform({value}, e -> {item.witness('e')}))",
+    )
+
+
+def with_object(df: DataFrame, text: str, kind: JsonType, name: str) -> DataFrame:
+    """Add the JSON object in column ``text`` as the struct ``name``; null for any other text."""
+    frame = f"value array<{kind.dtype}>, complete boolean, error string"
+    parsed = with_evaluated(df, {"_fast": f"from_json({_framed(text)}, '{frame}', {_STRICT})"})
+    is_certain = f"""_fast.error IS NULL AND _fast.complete AND size(_fast.value) = 1
+        AND {kind.witness("get(_fast.value, 0)")} NOT RLIKE {literal(_LIKE_NO_STRING)}"""
+    value = f"if({is_certain}, get(_fast.value, 0), {kind.read(_variant(text))})"
+    return with_evaluated(parsed, {name: value}).drop("_fast")
+
+
+def string_at(text: str, dotted_key: str) -> str:
+    """The string that dot-separated object keys lead to in JSON text; null if there is none."""
+    step = "(node, part) -> try_element_at(try_cast(node AS map<string, variant>), part)"
+    found = f"aggregate(split({dotted_key}, '[.]'), {_variant(text)}, {step})"
+    return _let(found, STRING.read("it"))
+
+
+def _framed(text: str) -> str:
+    return f"""concat('{{"value": [', {text}, '], "complete": true}}')"""
+
+
+def _variant(text: str) -> str:
+    frame = "struct<value: array<variant>, complete: boolean>"
+    parsed = f"try_cast(try_parse_json({_framed(text)}) AS {frame})"
+    return _let(parsed, "if(it.complete AND size(it.value) = 1, it.value[0], NULL)")
+
+
+def _let(value: str, body: str) -> str:
+    """Evaluate ``value`` once, under the name ``it`` in ``body``."""
+    return f"transform(array({value}), it -> {body})[0]"

@@ -33,6 +33,11 @@ def null_if_missing(text: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
     return f"if({text} IN ({literals(tokens)}), NULL, {text})"
 
 
+def lower(text: str) -> str:
+    """Lower-case by Unicode's default rules, whatever the locale."""
+    return f"lower({text})"
+
+
 def replace_special(text: str) -> str:
     """Replace each run of characters other than letters, marks and numbers by an underscore."""
     return f"regexp_replace({text}, {literal(_SPECIAL_CHARACTERS)}, '_')"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any, ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.training_set import TrainingSet
@@ -36,7 +36,6 @@ class Learner(Protocol):
         """The same learner, taking only ``steps`` iterations or trees."""
 
 
-def with_margin(prepared: DataFrame, margin: Column) -> DataFrame:
-    """Add a ``margin`` in log-odds and its ``probability``."""
-    probability = F.expr("1 / (1 + exp(-margin))")
-    return prepared.withColumn("margin", margin).withColumn("probability", probability)
+def with_probability(scored: DataFrame) -> DataFrame:
+    """Add the ``probability`` that belongs to a ``margin`` in log-odds."""
+    return scored.withColumn("probability", F.expr("1 / (1 + exp(-margin))"))

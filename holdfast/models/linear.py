@@ -1,33 +1,21 @@
-"""L2-regularised logistic regression: fitted by MLlib, applied and explained as plain SQL."""
+"""Linear models, applied and explained as plain SQL expressions."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any, ClassVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql
-from holdfast.functions.arrays import from_matrix, to_matrix
-from holdfast.models.base import with_margin
-from holdfast.models.training_set import TrainingSet
+from holdfast.models.base import with_probability
 from holdfast.operators.encoding import Slot
-from holdfast.runtime import materialize
-from holdfast.schema import LABEL, PREPARED
+from holdfast.schema import PREPARED
 from holdfast.sources.store import Workspace
 
-# Beyond this width a covariance matrix costs more than the iterations that it saves.
-_MAX_ROTATED_SLOTS = 1_024
-# Directions with less variance than this are exact dependencies between the columns.
-_MIN_VARIANCE = 1e-12
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -47,10 +35,14 @@ class LinearModel:
         """The model's registry columns."""
         return {"intercept": self.intercept, "terms": [(*slot, w) for slot, w in self.weights]}
 
+    @property
+    def margin(self) -> str:
+        """The SQL expression for the log-odds of a prepared row."""
+        return " + ".join([sql.literal(self.intercept), *map(self._effect, PREPARED)])
+
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability``."""
-        margin = " + ".join([sql.literal(self.intercept), *map(self._effect, PREPARED)])
-        return with_margin(prepared, F.expr(margin))
+        return with_probability(prepared.withColumn("margin", F.expr(self.margin)))
 
     def explain(self, prepared: DataFrame, background: DataFrame) -> DataFrame:
         """A feature contributes its effect on the margin less its mean effect on ``background``."""
@@ -73,86 +65,3 @@ class LinearModel:
                 categories[slot.category] = categories.get(slot.category, 0.0) + weight
         by_category = sql.translate(f"string({feature})", categories, 0.0)
         return f"({' + '.join([by_category, *numbers])})"
-
-
-class LinearDesign:
-    """A training set's linear matrix, built once for any number of fits on any of its slots.
-
-    One-hot columns and flags repeat one another, which costs L-BFGS hundreds of passes over the
-    rows. So each fit sees the principal components of its columns instead. A rotation changes
-    neither the L2 penalty nor the minimiser, and the solver then needs about fifteen passes.
-    """
-
-    def __init__(self, training: TrainingSet) -> None:
-        self.training = training
-        self.slots = training.encoding.slots
-        values = f"array({', '.join(slot.value for slot in self.slots)}) AS values"
-        self.rows = materialize(training.rows.selectExpr(LABEL, values))
-        self.covariance = self._covariance() if len(self.slots) <= _MAX_ROTATED_SLOTS else None
-
-    def basis(self, slots: Sequence[Slot]) -> np.ndarray:
-        """Orthonormal columns that span the directions in which the given slots vary."""
-        wanted = set(slots)
-        chosen = np.eye(len(self.slots))[:, [slot in wanted for slot in self.slots]]
-        if self.covariance is None:
-            return chosen
-        variances, axes = np.linalg.eigh(chosen.T @ self.covariance @ chosen)
-        varying = variances > _MIN_VARIANCE
-        return chosen @ axes[:, varying] if varying.any() else chosen
-
-    @staticmethod
-    def coordinates(basis: np.ndarray) -> Column:
-        """Each row in that basis, as the MLlib vector ``features``."""
-
-        def rotate(values: pa.Array) -> pa.Array:
-            return from_matrix(to_matrix(values) @ basis)
-
-        return array_to_vector(F.arrow_udf(rotate, "array<double>")("values")).alias("features")
-
-    def _covariance(self) -> np.ndarray:
-        """Summed here because MLlib's PCA fails when two threads use it at the same time."""
-
-        def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (np.insert(to_matrix(batch["values"]), 0, 1, axis=1) for batch in batches)
-            total = np.ravel(sum((matrix.T @ matrix for matrix in matrices), 0.0))
-            yield pa.record_batch({"cell": np.arange(len(total)), "product": total})
-
-        cells = self.rows.mapInArrow(products, "cell bigint, product double").groupBy("cell")
-        sums = cells.agg(F.sum("product").alias("sum")).toArrow().sort_by("cell")["sum"].to_numpy()
-        means = sums.reshape(len(self.slots) + 1, -1) / self.training.size
-        return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
-
-
-@dataclass(frozen=True)
-class Logistic:
-    """Minimises half the squared weights plus ``c`` times the weighted log loss of all rows."""
-
-    c: float = 1.0
-    balanced: bool = True
-    max_iterations: int = 1_000
-
-    def fit(self, training: TrainingSet, validation: DataFrame | None = None) -> LinearModel:
-        """Fit on all slots of the linear matrix."""
-        return self.fit_design(LinearDesign(training))
-
-    def fit_design(self, design: LinearDesign, slots: Sequence[Slot] | None = None) -> LinearModel:
-        """Fit on a matrix that other fits share, or on some of its ``slots``."""
-        slots, size = design.slots if slots is None else slots, design.training.size
-        basis = design.basis(slots)
-        weight = design.training.weight(self.balanced)
-        # MLlib averages the loss. A rare category's share of that average shrinks with the number
-        # of rows, so the tolerance has to shrink too.
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=1 / (self.c * size),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=2e-4 / math.sqrt(size),
-        ).fit(design.rows.select(design.coordinates(basis), LABEL, weight))
-        weights = dict(zip(design.slots, (basis @ fitted.coefficients.toArray()).tolist()))
-        return LinearModel(fitted.intercept, [(slot, weights[slot]) for slot in slots])
-
-    def shortened(self, steps: int) -> Logistic:
-        """The same learner, stopped after ``steps`` iterations."""
-        return replace(self, max_iterations=steps)

@@ -1,20 +1,21 @@
 """Evaluating and explaining trees on one Arrow batch of rows.
 
 As nested CASE expressions, a few thousand nodes exceed what Spark's code generation can compile.
-Here every distinct test is evaluated once for the whole batch, and the trees only combine results.
+Here every distinct split is evaluated once for the whole batch, and the trees only combine results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
-# Shapley values of a leaf are tabulated for all outcomes when its path tests this many features
-# or fewer, which bounds a table at 3 KB.
-_MAX_TABULATED_FEATURES = 6
+# The Shapley values of a piece of a tree are tabulated for all outcomes of up to eight splits, so
+# that a row only looks them up. A table has at most 16 KB.
+_SPLITS_PER_TABLE = 8
+_MAX_TABLES = 4_096
 
 
 class Split(NamedTuple):
@@ -24,6 +25,12 @@ class Split(NamedTuple):
     cut: float | None
     codes: tuple[int, ...]
 
+    def goes_left(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """1 or 0 for each row."""
+        values = features[self.feature]
+        left = np.isin(values, self.codes, kind="sort") if self.cut is None else values <= self.cut
+        return left.view(np.uint8)
+
 
 class Branch(NamedTuple):
     """An inner node. A child is a branch or a leaf's value, with a share of the training rows."""
@@ -40,11 +47,11 @@ class TreeKernel:
 
     splits: Sequence[Split]
     trees: Sequence[Branch | float]
-    _tables: dict[tuple, np.ndarray] = field(default_factory=dict)
+    _tables: dict[Branch, dict[int, np.ndarray]] = field(default_factory=dict)
 
     def leaf_values(self, features: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """Per tree, the value of the leaf that each row reaches."""
-        goes_left = self._outcomes(features)
+        goes_left = [split.goes_left(features) for split in self.splits]
 
         def leaf_number(node: Branch | float, values: list[float]) -> np.ndarray:
             if not isinstance(node, Branch):
@@ -56,34 +63,27 @@ class TreeKernel:
         for tree in self.trees:
             values: list[float] = []
             reached = leaf_number(tree, values)
-            yield np.broadcast_to(np.take(values, reached), len(features[0]))
+            yield np.array(values).take(reached) if reached.ndim else np.full(len(features[0]), tree)
 
     def shapley_values(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """Each feature's exact Shapley value for each row (Lundberg et al., 2018).
 
         A feature that is left out sends a row down both sides of its nodes, weighted by their
-        shares. What a leaf gives a row then depends only on which features on the leaf's path the
-        row disagrees with, kept here as one bit per feature.
+        shares. The values add up over leaves, and so over any pieces that the trees are cut into.
         """
-        goes_left = self._outcomes(features)
+        goes_left = dict(enumerate(split.goes_left(features) for split in self.splits))
         result = np.zeros((len(features), len(features[0])))
-
-        def visit(node: Branch | float, shares: dict[int, float], disagrees: np.ndarray) -> None:
-            if not isinstance(node, Branch):
-                parts = self._from_leaf(node, tuple(shares.values()), disagrees)
-                for feature, values in zip(shares, parts):
-                    result[feature] += values
-                return
-            feature, left = self.splits[node.split].feature, goes_left[node.split]
-            bit = _narrow(1 << [*shares, feature].index(feature))
-            sides = (node.left, node.left_share, left ^ 1), (node.right, 1 - node.left_share, left)
-            for child, share, goes_elsewhere in sides:
-                narrowed = {**shares, feature: shares.get(feature, 1.0) * share}
-                visit(child, narrowed, disagrees | goes_elsewhere * bit)
-
-        for tree in self.trees:
-            if isinstance(tree, Branch):
-                visit(tree, {}, _narrow(0))
+        for piece in (piece for tree in self.trees for piece in _pieces(tree)):
+            used = sorted(_splits_of(piece))
+            if len(used) <= _SPLITS_PER_TABLE and len(self._tables) < _MAX_TABLES:
+                self._tabulate(piece, used)
+            if used and (table := self._tables.get(piece)) is not None:
+                index = sum(goes_left[split] * (1 << n) for n, split in enumerate(used)).astype(int)
+                parts = ((feature, values.take(index)) for feature, values in table.items())
+            else:
+                parts = self._parts(piece, goes_left, {}, _narrow(0))
+            for feature, values in parts:
+                result[feature] += values
         return result
 
     def expected_value(self) -> float:
@@ -96,29 +96,65 @@ class TreeKernel:
 
         return sum(map(mean, self.trees))
 
-    def _outcomes(self, features: Sequence[np.ndarray]) -> list[np.ndarray]:
-        outcomes = (
-            np.isin(features[feature], codes, kind="sort") if cut is None else features[feature] <= cut
-            for feature, cut, codes in self.splits
-        )
-        return [outcome.view(np.uint8) for outcome in outcomes]
-
-    def _from_leaf(self, value: float, shares: tuple, disagrees: np.ndarray) -> np.ndarray:
-        if len(shares) > _MAX_TABULATED_FEATURES:
-            patterns, which = np.unique(disagrees, return_inverse=True)
-            return _leaf_shapley(value, shares, patterns).take(which, axis=1)
-        if (value, shares) not in self._tables:
-            self._tables[value, shares] = _leaf_shapley(value, shares, np.arange(1 << len(shares)))
-        return self._tables[value, shares].take(disagrees, axis=1)
+    def _tabulate(self, piece: Branch, used: Sequence[int]) -> None:
+        if piece not in self._tables:
+            index = np.arange(1 << len(used)).astype(np.uint8)
+            outcomes = {split: index >> n & 1 for n, split in enumerate(used)}
+            table = self._tables[piece] = {}
+            for feature, values in self._parts(piece, outcomes, {}, _narrow(0)):
+                table[feature] = table.get(feature, 0) + values
+
+    def _parts(
+        self,
+        node: Branch | float,
+        goes_left: Mapping[int, np.ndarray],
+        shares: dict[int, float],
+        disagrees: np.ndarray,
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """What each leaf gives each feature on its path, for each row.
+
+        That depends only on which of those features send the row elsewhere, one bit for each.
+        """
+        if isinstance(node, Branch):
+            feature, left = self.splits[node.split].feature, goes_left[node.split]
+            bit = _narrow(1 << [*shares, feature].index(feature))
+            sides = (node.left, node.left_share, left ^ 1), (node.right, 1 - node.left_share, left)
+            for child, share, goes_elsewhere in sides:
+                narrowed = {**shares, feature: shares.get(feature, 1.0) * share}
+                yield from self._parts(child, goes_left, narrowed, disagrees | goes_elsewhere * bit)
+        elif node and shares:
+            if 1 << len(shares) <= len(disagrees):
+                patterns, which = np.arange(1 << len(shares)), disagrees
+            else:
+                patterns, which = np.unique(disagrees, return_inverse=True)
+            values = node * _path_shapley(list(shares.values()), patterns)
+            yield from zip(shares, values.take(which, axis=1))
 
 
 def _narrow(number: int) -> np.unsignedinteger:
-    """A number in the smallest type that holds it, so that arrays made from it stay small too."""
-    return np.min_scalar_type(number).type(number)
+    """A number in one byte if it fits, so that arrays made from it stay small too."""
+    return np.uint8(number) if number < 256 else np.uint32(number)
+
 
+def _splits_of(node: Branch | float) -> set[int]:
+    if not isinstance(node, Branch):
+        return set()
+    return {node.split} | _splits_of(node.left) | _splits_of(node.right)
 
-def _leaf_shapley(value: float, shares: Sequence[float], patterns: np.ndarray) -> np.ndarray:
-    """One leaf's part of the Shapley values, per feature on its path and pattern of disagreement.
+
+def _pieces(node: Branch | float, above: frozenset[int] = frozenset()) -> Iterator[Branch | float]:
+    """Cut a tree into trees that add up to it, each with few splits unless its path is too long."""
+    is_small = len(above | _splits_of(node)) <= _SPLITS_PER_TABLE
+    if is_small or len(above) >= _SPLITS_PER_TABLE:
+        yield node
+        return
+    path = above | {node.split}
+    yield from (node._replace(left=piece, right=0.0) for piece in _pieces(node.left, path))
+    yield from (node._replace(left=0.0, right=piece) for piece in _pieces(node.right, path))
+
+
+def _path_shapley(shares: Sequence[float], patterns: np.ndarray) -> np.ndarray:
+    """The Shapley values of a leaf of value 1, per feature on its path and pattern of bits.
 
     The leaf's weight is a product with one factor per feature, which moves from the feature's share
     to 1 or 0 as the feature becomes known. A Shapley value is the integral of the product's partial
@@ -126,17 +162,10 @@ def _leaf_shapley(value: float, shares: Sequence[float], patterns: np.ndarray) -
     Gauss-Legendre quadrature gives it exactly.
     """
     unknown = np.array(shares)[:, None]
-    gains = 1 - (patterns.astype(np.int64) >> np.arange(len(shares))[:, None] & 1) - unknown
-    result = np.zeros_like(gains)
-    for point, weight in _QUADRATURE[(len(shares) + 1) // 2]:
-        factors = unknown + gains * point
-        result += weight * factors.prod(axis=0) / np.where(factors == 0, 1, factors)
-    return value * gains * result
-
-
-def _unit_quadrature(points: int) -> list[tuple[float, float]]:
-    nodes, weights = np.polynomial.legendre.leggauss(points)
-    return list(zip(((nodes + 1) / 2).tolist(), (weights / 2).tolist()))
+    gains = 1 - unknown - (patterns >> np.arange(len(shares))[:, None] & 1)
+    points, weights = _QUADRATURE[(len(shares) + 1) // 2]
+    factors = unknown[:, :, None] + gains[:, :, None] * ((points + 1) / 2)
+    return gains * (factors.prod(axis=0) / (factors + (factors == 0)) @ weights) / 2
 
 
-_QUADRATURE = {points: _unit_quadrature(points) for points in range(1, 17)}
+_QUADRATURE = {points: np.polynomial.legendre.leggauss(points) for points in range(1, 17)}

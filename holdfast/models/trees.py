@@ -9,14 +9,15 @@ from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions import sql
 from holdfast.functions.arrays import from_matrix
-from holdfast.models.base import with_margin
+from holdfast.models.base import with_probability
 from holdfast.models.tree_kernel import Branch, Split, TreeKernel
 from holdfast.operators.encoding import category_code
-from holdfast.schema import PREPARED
+from holdfast.schema import PREPARED, PREPARED_CATEGORICALS
 from holdfast.sources.store import Workspace
 
 # A model of this form is sent to every task, so its size is checked before it is loaded.
@@ -73,16 +74,16 @@ class TreeModel:
                 total += values
             return pa.array(total)
 
-        return with_margin(prepared, self._apply(margins, "double"))
+        return with_probability(self._with_output(prepared, "margin", "double", margins))
 
-    def staged_margins(self) -> Column:
-        """The array of a prepared row's margins after each tree."""
+    def with_staged_margins(self, prepared: DataFrame) -> DataFrame:
+        """Add ``margins``, the array of a row's margin after each tree."""
         kernel, intercept = self._kernel, self.intercept
 
         def stages(features: Sequence[np.ndarray]) -> pa.Array:
             return from_matrix(intercept + np.cumsum(list(kernel.leaf_values(features)), axis=0).T)
 
-        return self._apply(stages, "array<double>")
+        return self._with_output(prepared, "margins", "array<double>", stages)
 
     def explain(self, prepared: DataFrame, background: DataFrame) -> DataFrame:
         """Add exact Shapley values. The nodes' covers stand in for ``background``."""
@@ -91,23 +92,39 @@ class TreeModel:
         def shapley(features: Sequence[np.ndarray]) -> pa.Array:
             return from_matrix(kernel.shapley_values(features).T)
 
-        return prepared.withColumns(
-            {
-                "base_value": F.lit(self.intercept + kernel.expected_value()),
-                "contributions": self._apply(shapley, "array<double>"),
-            }
-        )
-
-    def _apply(self, function: Callable[[Sequence[np.ndarray]], pa.Array], dtype: str) -> Column:
-        """Call ``function`` on batches of features; categories cross to Python as small codes."""
+        based = prepared.withColumn("base_value", F.lit(self.intercept + kernel.expected_value()))
+        return self._with_output(based, "contributions", "array<double>", shapley)
+
+    def _with_output(
+        self,
+        prepared: DataFrame,
+        name: str,
+        dtype: str,
+        function: Callable[[Sequence[np.ndarray]], pa.Array],
+    ) -> DataFrame:
+        """Add the column that ``function`` computes from batches of features.
+
+        Every cell that crosses to Python costs about as much as twenty trees. So the categories
+        are turned into small codes beforehand, which share a few integers as bit fields.
+        """
+        numerics = [feature for feature in PREPARED if feature not in PREPARED_CATEGORICALS]
+        codes = {f: category_code(f, known, len(known)) for f, known in self._categories.items()}
+        bits = max(map(len, self._categories.values()), default=1).bit_length() or 1
+        places = {feature: divmod(index, 63 // bits) for index, feature in enumerate(codes)}
+        words = {"_codes_0": "0L"}
+        for feature, (word, place) in places.items():
+            field = f"shiftleft(bigint({codes[feature]}), {place * bits})"
+            words[f"_codes_{word}"] = f"{words.get(f'_codes_{word}', '0L')} | {field}"
 
         def on_batch(*columns: pa.Array) -> pa.Array:
-            return function([column.to_numpy(zero_copy_only=False) for column in columns])
-
-        tested = {node.feature for node in self.nodes}
-        inputs = {name: name if name in tested else "0Y" for name in PREPARED}
-        inputs |= {name: category_code(name, values) for name, values in self._categories.items()}
-        return F.arrow_udf(on_batch, dtype)(*map(F.expr, inputs.values()))
+            arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
+            features = dict(zip(numerics, arrays[len(words) :]))
+            for feature, (word, place) in places.items():
+                features[feature] = arrays[word] >> place * bits & (1 << bits) - 1
+            return function([features.get(feature, arrays[0]) for feature in PREPARED])
+
+        output = F.arrow_udf(on_batch, dtype)(*words, *numerics)
+        return sql.with_evaluated(prepared, words).withColumn(name, output).drop(*words)
 
     @cached_property
     def _categories(self) -> dict[str, list[str]]:

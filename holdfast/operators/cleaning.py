@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ IQR_FACTOR = 1.5
 MAX_Z_SCORE = 3.0
 # A value this close to a fence counts as on it, whatever rounding did to the fence.
 _FENCE_TOLERANCE = 1e-6
+_USUAL_TEXTS = {field.name: list(map(str, field.allowed)) for field in FIELDS if field.allowed}
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -37,33 +39,27 @@ def normalize_text(
     Stripping comes first so that padded tokens are recognised, and lower-casing afterwards so that
     it makes no token out of an ordinary value.
     """
-    df = normalize_nulls(sql.with_columns(df, {c: text.strip(c) for c in columns}), columns)
-    if lowercase:
-        df = sql.with_columns(df, {name: f"lower({name})" for name in columns})
-    if replace_special:
-        df = sql.with_columns(df, {name: text.replace_special(name) for name in columns})
-    return df
+    steps = [text.strip, text.null_if_missing]
+    steps += [text.lower] * lowercase + [text.replace_special] * replace_special
+    return sql.with_columns(df, {name: _apply_steps(name, steps) for name in columns})
 
 
 def text_column(field: Field) -> str:
     """The column in which :func:`read_raw_text` keeps a field's stripped text."""
-    return f"{field.name}_text"
+    return field.name if field.dtype == "string" else f"{field.name}_text"
 
 
 def read_raw_text(records: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Convert text cells to their fields' types, with null for missing and mistyped cells.
 
-    The stripped text stays beside each value, so later steps can tell the two cases apart, and the
+    The stripped text stays beside each number, so later steps can tell the two cases apart, and the
     struct ``raw`` keeps the cells as they were delivered.
     """
-    names = [field.name for field in fields]
-    stripped = normalize_text(records.withColumn("raw", F.struct(*names)), names)
-    texts = {text_column(field): field.name for field in fields}
+    stripped = {field.name: _apply_steps(field.name, [text.strip]) for field in fields}
     values = {field.name: text.parse(field.name, field.dtype) for field in fields}
-    return stripped.selectExpr(
-        *(sql.identifier(name) for name in stripped.columns if name not in names),
-        *sql.named({**values, **texts}),
-    )
+    texts = {text_column(field): text.null_if_missing(field.name) for field in fields}
+    raw = {"raw": f"struct({', '.join(stripped)})"}
+    return sql.with_columns(sql.with_columns(records, stripped | raw), values | texts)
 
 
 def fill_total_charges(df: DataFrame) -> DataFrame:
@@ -146,3 +142,13 @@ def within_z_scores(
         scores[f"{name}_z"] = deviation / row.stddev if row.stddev else F.abs(deviation) * 0.0
     beyond = " OR ".join(f"abs({name}) > {sql.literal(limit)}" for name in scores)
     return df.withColumns(scores).where(f"({beyond}) IS NOT TRUE")
+
+
+def _apply_steps(column: str, steps: Sequence[Callable[[str], str]]) -> str:
+    """Nearly all cells hold an allowed value, whose result Catalyst works out while planning."""
+
+    def cleaned(cell: str) -> str:
+        return reduce(lambda value, step: step(value), steps, cell)
+
+    usual = map(sql.literal, _USUAL_TEXTS.get(column, ()))
+    return sql.case(((f"{column} = {value}", cleaned(value)) for value in usual), cleaned(column))

@@ -92,18 +92,19 @@ def correlated_pairs(
 
     A pair is ``redundant`` beyond ``threshold``, and its later column is then to be dropped.
     """
-    pairs = []
-    for a, b in combinations(columns, 2):
-        spreads = f"sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b}))"
-        pairs.append(
-            {
-                "feature_a": sql.literal(a),
-                "feature_b": sql.literal(b),
-                "pairs": f"regr_count({a}, {b})",
-                "correlation": f"try_divide(regr_sxy({a}, {b}), {spreads})",
-            }
+    cells = (
+        {"feature_a": sql.literal(a), "feature_b": sql.literal(b), "a": f"double({a})", "b": f"double({b})"}
+        for a, b in combinations(columns, 2)
+    )
+    spreads = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    measured = (
+        df.selectExpr(sql.rows_of(cells))
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.regr_count("a", "b").alias("pairs"),
+            F.try_divide(F.regr_sxy("a", "b"), spreads).alias("correlation"),
         )
+    )
     redundant = F.expr(f"(abs(correlation) > {sql.literal(threshold)}) IS TRUE")
     dropped = F.bool_or("redundant").over(Window.partitionBy("feature_b"))
-    measured = df.selectExpr(sql.rows_of(pairs)).withColumn("redundant", redundant)
-    return measured.withColumn("feature_b_dropped", dropped)
+    return measured.withColumn("redundant", redundant).withColumn("feature_b_dropped", dropped)

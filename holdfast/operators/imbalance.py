@@ -32,10 +32,14 @@ def class_sizes(labelled: DataFrame) -> dict[int, int]:
     return {label: size for label, size in enumerate(sizes) if size}
 
 
+def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
+    """The weights under which every class weighs the same, and all rows as much as before."""
+    return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
+
+
 def balanced_weight(sizes: Mapping[int, int]) -> Column:
-    """The weight under which every class weighs the same, and all rows as much as before."""
-    weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
-    return F.expr(sql.translate(LABEL, weights, 1.0))
+    """Each row's weight under :func:`balanced_weights`."""
+    return F.expr(sql.translate(LABEL, balanced_weights(sizes), 1.0))
 
 
 def positive_weight(sizes: Mapping[int, int]) -> Column:

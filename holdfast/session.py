@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs. They also run on any other session."""
+"""The Spark settings that suit the jobs. A value that the session sets itself always wins."""
 
 from __future__ import annotations
 
@@ -6,15 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles methods above 8,000 bytes, which wide projections would exceed.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates the planning of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fitting repeats the same few hundred generated classes for every fold and trial.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+RUNTIME_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method above 8,000 bytes, which a rule on twenty columns exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Of a repeated JSON key, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The streams' state never expires, so it is kept on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -22,5 +33,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("holdfast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("holdfast").config(map=START_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Apply those ``RUNTIME_SETTINGS`` that a session leaves open. Reading a table does this."""
+    defaults, context = dict(RUNTIME_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -12,14 +12,14 @@ from holdfast.functions.times import parse_utc
 
 # The columns of a request event, with the log key and the JSON type that each is read from.
 _LOG_KEYS = {
-    "event_time": ("timestamp", documents.as_string),
-    "log_level": ("level", documents.as_string),
-    "environment": ("environment", documents.as_string),
-    "request_id": ("request_id", documents.as_string),
-    "http_method": ("method", documents.as_string),
-    "request_path": ("path", documents.as_string),
-    "status_code": ("status_code", documents.as_integer),
-    "latency_ms": ("latency_ms", documents.as_double),
+    "event_time": ("timestamp", documents.STRING),
+    "log_level": ("level", documents.STRING),
+    "environment": ("environment", documents.STRING),
+    "request_id": ("request_id", documents.STRING),
+    "http_method": ("method", documents.STRING),
+    "request_path": ("path", documents.STRING),
+    "status_code": ("status_code", documents.INTEGER),
+    "latency_ms": ("latency_ms", documents.NUMBER),
 }
 EVENT_COLUMNS = tuple(_LOG_KEYS)
 _REQUIRED = ("event_time", "request_path", "status_code")
@@ -31,18 +31,13 @@ def parse_lines(logs: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> Data
     A ``request`` is a JSON object with a valid timestamp, a path and an integer status. Any other
     object is ``other``, and the rest is ``malformed``; both have nulls in the event columns.
     """
-    values = {
-        name: read(documents.member("document", key))
-        for name, (key, read) in _LOG_KEYS.items()
-        if name in columns or name in _REQUIRED
-    }
-    values["_timestamp"] = values.pop("event_time")
-    values["_is_object"] = documents.is_object("document")
-    lines = sql.with_evaluated(documents.with_document(logs, "log_line"), values)
-    lines = sql.with_evaluated(lines, {"event_time": parse_utc("_timestamp")})
-    is_request = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)
-    kind = sql.case([(is_request, "'request'"), ("_is_object", "'other'")], "'malformed'")
-    event = {name: f"if({is_request}, {name}, NULL)" for name in columns}
+    read = {name: _LOG_KEYS[name] for name in (*_REQUIRED, *columns)}
+    lines = documents.with_object(logs, "log_line", documents.object_of(dict(read.values())), "doc")
+    values = {name: f"doc.{sql.identifier(key)}" for name, (key, _) in read.items()}
+    lines = sql.with_evaluated(lines, {"event_time": parse_utc(values.pop("event_time"))})
+    is_request = " AND ".join(f"{values.get(name, name)} IS NOT NULL" for name in _REQUIRED)
+    kind = sql.case([(is_request, "'request'"), ("doc IS NOT NULL", "'other'")], "'malformed'")
+    event = {name: f"if({is_request}, {values.get(name, name)}, NULL)" for name in columns}
     return lines.selectExpr(*logs.columns, *sql.named({"line_kind": kind, **event}))
 
 

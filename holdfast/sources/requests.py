@@ -20,10 +20,10 @@ ACCEPTED = 200
 # The service's error codes by HTTP status.
 ERROR_CODES = {400: "VALIDATION_ERROR", 422: "UNPROCESSABLE_ENTITY"}
 
-_READERS = {
-    "string": documents.as_string,
-    "int": documents.as_whole_number,
-    "double": documents.as_double,
+_JSON_TYPES = {
+    "string": documents.STRING,
+    "int": documents.WHOLE_NUMBER,
+    "double": documents.NUMBER,
 }
 
 
@@ -33,21 +33,20 @@ def parse_requests(requests: DataFrame, fields: Sequence[Field] = FEATURE_FIELDS
     The array is null for a *shapeless* payload: broken JSON, no object, or a batch without a
     ``records`` array.
     """
-    batch = documents.as_array(documents.member("document", "records"))
+    members = {field.header: _JSON_TYPES[field.dtype] for field in fields}
+    batch = documents.array_of(documents.object_of(members))
+    body = documents.object_of({**members, "records": batch})
+    single = sql.struct({key: f"body.{sql.identifier(key)}" for key in members})
     records = sql.case(
         [
-            (f"endpoint = {sql.literal(BATCH_ENDPOINT)}", batch),
-            (documents.is_object("document"), "array(document)"),
+            (f"endpoint = {sql.literal(BATCH_ENDPOINT)}", "body.records"),
+            ("body IS NOT NULL", f"array({single})"),
         ]
     )
-    members = ", ".join(f"{sql.identifier(field.header)}: variant" for field in fields)
-    picked = f"transform({records}, record -> try_cast(record AS struct<{members}>))"
-    typed = sql.struct(
-        {f.name: _READERS[f.dtype](f"record.{sql.identifier(f.header)}") for f in fields}
-    )
-    parsed = documents.with_document(requests, "payload")
-    customers = f"transform({picked}, record -> {typed})"
-    return sql.with_evaluated(parsed, {"customers": customers}).drop("document")
+    columns = ", ".join(f"{field.name}: {field.dtype}" for field in fields)
+    customers = f"cast({records} AS array<struct<{columns}>>)"
+    parsed = documents.with_object(requests, "payload", body, "body")
+    return sql.with_evaluated(parsed, {"customers": customers}).drop("body")
 
 
 def judge_requests(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,7 +30,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by its URI, as ``DataFrame.inputFiles`` gives it."""
+def parquet_layout(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The bytes and row groups of a Parquet file, named as ``DataFrame.inputFiles`` names it."""
     file_system, hadoop_path = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(hadoop_path).getLen()
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader_class.open(file_system.getConf(), hadoop_path)) as reader:
+        return file_system.getFileStatus(hadoop_path).getLen(), len(reader.getRowGroups())

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import encode_target
 from holdfast.schema import LABEL
+from holdfast.session import with_defaults
 from holdfast.sources import storage
 
-# Up to this size a file usually is a single row group, which only one task can read.
-_UNSPLITTABLE_BYTES = 128 * 1024 * 1024
+# Spark gives no task less of a file than this.
+_MIN_TASK_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,21 +23,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return with_defaults(spark).read.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input of few small files, ahead of costly work per row.
+    """Deal an input that only a few tasks can read out to all cores, ahead of costly work per row.
 
-    An input that fills the cluster by itself is returned as it is, without a shuffle.
+    Rows are dealt by their first column. An input that keeps the cores busy by itself, as any large
+    one does, is returned as it is and without a shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    is_small = 0 < len(files) < cores and all(
-        storage.file_size(spark, file) <= _UNSPLITTABLE_BYTES for file in files
-    )
-    return df.repartition(cores) if is_small else df
+    cores, readers = df.sparkSession.sparkContext.defaultParallelism, 0
+    for file in df.inputFiles():
+        size, row_groups = storage.parquet_layout(df.sparkSession, file)
+        readers += max(min(row_groups, math.ceil(size / _MIN_TASK_BYTES)), 1)
+        if 2 * readers >= cores:
+            return df
+    return df.repartition(cores, df.columns[0]) if readers else df
 
 
 def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
