@@ -63,7 +63,7 @@ class TreeKernel:
         for tree in self.trees:
             values: list[float] = []
             reached = leaf_number(tree, values)
-            yield np.array(values).take(reached) if reached.ndim else np.full(len(features[0]), tree)
+            yield np.take(values, reached) if reached.ndim else np.full(len(features[0]), tree)
 
     def shapley_values(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """Each feature's exact Shapley value for each row (Lundberg et al., 2018).

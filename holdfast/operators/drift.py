@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +39,8 @@ def category_drift(
     expected = (
         value_counts(baseline, columns)
         .withColumn("baseline_share", F.col("count") / baseline.agg(F.count("*")).scalar())
-        .selectExpr("struct(feature, value) AS bin", "baseline_share", f"{if_lacking} AS if_lacking")
+        .withColumn("if_lacking", F.expr(if_lacking))
+        .selectExpr("struct(feature, value) AS bin", "baseline_share", "if_lacking")
     )
     features = expected.groupBy("bin.feature").agg(
         F.sum("if_lacking").alias("if_all_lacking"),
@@ -82,11 +84,12 @@ def input_drift(
     """As :func:`category_drift`, with the numerics binned at the baseline's exact deciles."""
     cells = stack_columns(baseline, numerics, "double")
     positions = [f"({k} * value_count - 1) DIV {NUMERIC_BINS}" for k in range(1, NUMERIC_BINS)]
-    picked = order_statistics(cells, ["feature"], "value", magnitude_band(cells, "value"), positions)
+    band = magnitude_band(cells, "value")
+    picked = order_statistics(cells, ["feature"], "value", band, positions)
     deciles = ", ".join(f"picked[{position}]" for position in positions)
     cuts = dict(picked.selectExpr("feature", f"array({deciles})").collect())
     bins = {
-        name: " + ".join(f"int({name} > {sql.literal(cut)})" for cut in cuts.get(name, [float("inf")]))
+        name: " + ".join(f"int({name} > {sql.literal(cut)})" for cut in cuts.get(name, [math.inf]))
         for name in numerics
     }
     binned = (sql.with_columns(df, bins) for df in (current, baseline))
@@ -103,7 +106,7 @@ def score_shares(probability: str) -> Column:
 
 
 def summarize_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce each group's served scores, in a batch or a stream, to one row with their ``shares``."""
+    """Reduce each group's served scores, in a batch or a stream, to one row with ``shares``."""
     return (
         predictions.where(F.isnotnull("churn_probability"))
         .groupBy(*by)

@@ -101,7 +101,7 @@ def category_code(feature: str, vocabulary: Sequence[str], unknown: int = -1) ->
 
 
 def fit_vocabulary(fit_on: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The table ``(feature, value, code)`` that numbers each column's sorted values, of any size."""
+    """A table of any size that gives each ``feature``'s sorted values a ``code`` from 0."""
     categories = _categories(fit_on, columns)
     head = categories.take(MAX_MODEL_CATEGORIES + 1)
     if len(head) <= MAX_MODEL_CATEGORIES:

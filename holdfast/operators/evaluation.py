@@ -18,7 +18,8 @@ from holdfast.schema import LABEL
 
 DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 10
-METRICS = ("tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc", "brier", "log_loss")
+CONFUSION_MATRIX = ("tp", "fp", "fn", "tn")
+METRICS = (*CONFUSION_MATRIX, "accuracy", "precision", "recall", "f1", "auc", "brier", "log_loss")
 
 _SMALLEST_PROBABILITY = 1e-15
 _CLASS_COUNTS = {"positives": f"bigint({LABEL})", "negatives": f"bigint(1 - {LABEL})"}
@@ -172,7 +173,7 @@ def sketched_roc(scored: DataFrame, by: Sequence[str], knots: int = 2_000) -> Da
             "all_positives": F.sum("positives").over(group),
         }
     ).withColumn("auc", F.sum(F.expr("negatives * (tp + positives / 2)")).over(group) / knots**2)
-    # Each stretch of the curve answers for the percents in (its start, its end]; the first one for 0.
+    # A stretch of the curve gives the percents in (its start, its end], and the first one also 0.
     first, last = f"if(fp = 0, 0, 100 * fp DIV {knots} + 1)", f"100 * (fp + negatives) DIV {knots}"
     height = f"(tp + positives * (fpr_percent * {knots} / 100 - fp) / negatives) / {knots}"
     return (
@@ -192,8 +193,9 @@ def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = SCORE_BIN
 
 
 def best_threshold(scored: DataFrame, by: Sequence[str] = (), gates: Gates = Gates()) -> DataFrame:
-    """The ``feasible`` threshold with the best F1, or else the best of all; ties go to the higher."""
-    best = F.max(F.struct(gates.feasible.alias("feasible"), "f1", "threshold", "precision", "recall"))
+    """The ``feasible`` threshold with the best F1, else the best of all; ties go to the higher."""
+    feasible = gates.feasible.alias("feasible")
+    best = F.max(F.struct(feasible, "f1", "threshold", "precision", "recall"))
     chosen = roc_points(scored, by).groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
     return chosen.select(*by, "threshold", "feasible", "precision", "recall", "f1")
 

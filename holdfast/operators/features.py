@@ -43,7 +43,8 @@ def fold_dependent(
     """
     subscribed = ", ".join(f"if({child} = 'Yes', {sql.literal(child)}, NULL)" for child in children)
     bundle = f"if({parent} != 'No', concat_ws('+', {parent}, {subscribed}), {parent})"
-    plain = {child: f"if({child} = {sql.literal(placeholder)}, 'No', {child})" for child in children}
+    absent = sql.literal(placeholder)
+    plain = {child: f"if({child} = {absent}, 'No', {child})" for child in children}
     return sql.with_columns(df, {name: bundle, **plain})
 
 
@@ -93,7 +94,12 @@ def correlated_pairs(
     A pair is ``redundant`` beyond ``threshold``, and its later column is then to be dropped.
     """
     cells = (
-        {"feature_a": sql.literal(a), "feature_b": sql.literal(b), "a": f"double({a})", "b": f"double({b})"}
+        {
+            "feature_a": sql.literal(a),
+            "feature_b": sql.literal(b),
+            "a": f"double({a})",
+            "b": f"double({b})",
+        }
         for a, b in combinations(columns, 2)
     )
     spreads = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))

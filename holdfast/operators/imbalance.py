@@ -106,11 +106,14 @@ def adasyn_rows(
     classes = _Classes.of(training, columns)
 
     def count_rivals() -> DataFrame:
-        mixed = nearest_neighbours(classes.minority.select("id", "point"), classes.rows.drop("values"), k)
+        queries, everyone = classes.minority.select("id", "point"), classes.rows.drop("values")
+        mixed = nearest_neighbours(queries, everyone, k)
         rivals = f"size(filter(neighbours, row -> row.{LABEL} != {classes.minority_label}))"
         return materialize(mixed.selectExpr("id", f"{rivals} AS rivals"))
 
-    rivals, bases = concurrently(training.sparkSession, count_rivals, lambda: classes.with_fellows(k))
+    rivals, bases = concurrently(
+        training.sparkSession, count_rivals, lambda: classes.with_fellows(k)
+    )
     total = rivals.agg(F.sum("rivals")).first()[0] or 1
     rounded_share = f"({2 * classes.shortfall}L * rivals + {total}L) DIV {2 * total}L AS copies"
     return _interpolate(bases.join(rivals.selectExpr("id", rounded_share), "id"), columns, seed)

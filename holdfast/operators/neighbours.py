@@ -83,7 +83,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     details = F.struct("id", *(c for c in candidates.columns if c not in ("id", "point")))
     pool = materialize(kept.select("point", details.alias("candidate")))
     nearest = _nearest_to_points(queries.select("point").distinct(), pool, k + 1)
-    fields = ", ".join(f"found.candidate.{name}" for name in pool.schema["candidate"].dataType.names)
+    names = pool.schema["candidate"].dataType.names
+    fields = ", ".join(f"found.candidate.{name}" for name in names)
     neighbours = f"transform(nearest, found -> struct(found.squared_distance, {fields}))"
     others = f"slice(filter({neighbours}, neighbour -> neighbour.id != id), 1, {k})"
     return lookup_join(queries, nearest, ["point"]).select(

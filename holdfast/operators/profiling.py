@@ -88,7 +88,11 @@ def histograms(
 
     def bin_of(name: str, low: float, high: float) -> str:
         inner = f"least(floor(({name} - {low}) / {sql.literal((high - low) / bins)}), {bins - 1})"
-        branches = [(f"{name} < {low}", "-1"), (f"{name} <= {high}", inner), (f"{name} > {high}", bins)]
+        branches = [
+            (f"{name} < {low}", "-1"),
+            (f"{name} <= {high}", inner),
+            (f"{name} > {high}", str(bins)),
+        ]
         return f"int({sql.case(branches)})"
 
     cells = ({"feature": sql.literal(n), "bin_no": bin_of(n, *span)} for n, span in ranges.items())
@@ -107,13 +111,13 @@ def histograms(
 
 
 def by_segment(df: DataFrame, dimensions: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """Repeat each row for every ``dimension``, with the ``segment`` that its SQL expression gives."""
-    rows = ({"dimension": sql.literal(name), "segment": value} for name, value in dimensions.items())
+    """Repeat each row for every ``dimension``, whose SQL expression gives the ``segment``."""
+    rows = ({"dimension": sql.literal(name), "segment": dimensions[name]} for name in dimensions)
     return df.selectExpr(*keep, sql.rows_of(rows))
 
 
 def churn_by_segment(labelled: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
-    """The churn rate of every segment of every dimension, and its ``lift`` over the overall rate."""
+    """The churn rate of every segment of every dimension, and its ``lift`` over that of all."""
     overall = labelled.agg(F.avg(LABEL)).scalar()
     rates = (
         by_segment(labelled, dimensions, [LABEL])

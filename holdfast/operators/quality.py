@@ -15,7 +15,7 @@ from holdfast.functions.features import encode_target
 from holdfast.functions.text import is_disallowed, row_digest
 from holdfast.operators.cleaning import normalize_text, read_raw_text, text_column
 from holdfast.runtime import materialize
-from holdfast.schema import FIELD_NAMES, FIELDS, KEY, Field
+from holdfast.schema import FIELD_NAMES, FIELDS, KEY, LABEL, Field
 
 
 class DataQualityError(ValueError):
@@ -81,15 +81,14 @@ def require_columns(
 
 
 def quality_report(
-    records: DataFrame, by: str, limits: QualityLimits = QualityLimits()
+    records: DataFrame, by: Sequence[str] = (), limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Run all checks on the raw text of each delivery, named by column ``by``.
+    """Run all checks on the raw text of each delivery, which the columns ``by`` identify.
 
     There is one row per delivery and check, with ``observed``, ``passed``, the ``reason`` of a
     failure and the delivery's ``row_count``. The consistency check only warns, since prices change
     during a tenure; ``delivery_passed`` needs all the others.
     """
-    typed = read_raw_text(records)
     checks = _checks(limits)
     passed = {
         name: f"({name} BETWEEN {sql.literal(low)} AND {sql.literal(high)}) IS TRUE"
@@ -107,10 +106,9 @@ def quality_report(
     blocking = " AND ".join(test for name, test in passed.items() if name != "consistency")
     observed = {name: f"double({value})" for name, (value, _, _) in checks.items()}
     return (
-        _count_cells(typed, by, limits)
-        .join(_count_distinct(typed, by), by)
-        .selectExpr(by, "row_count", *sql.named(observed))
-        .selectExpr(by, sql.rows_of(rows), f"{blocking} AS delivery_passed", "row_count")
+        _counts(read_raw_text(records), by, limits)
+        .selectExpr(*by, "row_count", *sql.named(observed))
+        .selectExpr(*by, sql.rows_of(rows), f"{blocking} AS delivery_passed", "row_count")
     )
 
 
@@ -227,24 +225,31 @@ def _checks(limits: QualityLimits) -> dict[str, tuple[str, float, float]]:
     return checks
 
 
-def _count_cells(typed: DataFrame, by: str, limits: QualityLimits) -> DataFrame:
-    """All additive counts in one aggregation, which leaves each task as one row per delivery."""
+def _counts(typed: DataFrame, by: Sequence[str], limits: QualityLimits) -> DataFrame:
+    """All that the checks count, from one reading of the text.
+
+    A record is shuffled as its id, its digest and a few small numbers. Copies are merged before the
+    shuffle, and the digest spreads a large delivery or a much repeated id over all tasks.
+    """
     rules = [*cell_rules(), consistency_rule(limits)]
-    counts = {"row_count": "count(*)", "churn_share": f"avg({encode_target()})"}
-    for kind in dict.fromkeys(rule.rule for rule in rules):
-        broken = " + ".join(f"int({rule.broken})" for rule in rules if rule.rule == kind)
-        counts[f"broken_{kind}"] = f"sum({broken})"
-    for field in FIELDS:
-        counts[f"missing_{field.name}"] = f"count(*) - count({text_column(field)})"
-    return typed.groupBy(by).agg(*map(F.expr, sql.named(counts)))
-
-
-def _count_distinct(typed: DataFrame, by: str) -> DataFrame:
-    """Distinct rows and ids. Rows are shuffled as digests, which spread a large delivery out."""
-    digest = f"unhex({row_digest(map(text_column, FIELDS))}) AS digest"
-    return (
-        typed.selectExpr(by, KEY, digest)
-        .distinct()
-        .groupBy(by)
-        .agg(F.count("*").alias("distinct_rows"), F.count_distinct(KEY).alias("distinct_ids"))
-    )
+    broken = {
+        f"broken_{kind}": " + ".join(f"int({rule.broken})" for rule in rules if rule.rule == kind)
+        for kind in dict.fromkeys(rule.rule for rule in rules)
+    }
+    gap_bits = (f"if({text_column(f)} IS NULL, {1 << bit}, 0)" for bit, f in enumerate(FIELDS))
+    summary = {
+        "digest": f"unhex({row_digest(map(text_column, FIELDS))})",
+        "gaps": " + ".join(gap_bits),
+        LABEL: encode_target(),
+        **broken,
+    }
+    variants = typed.selectExpr(*by, KEY, *sql.named(summary)).groupBy(*by, KEY, *summary).count()
+    totals = {
+        "row_count": "sum(count)",
+        "distinct_rows": "count(*)",
+        "distinct_ids": f"count(DISTINCT {KEY})",
+        "churn_share": f"sum(count * {LABEL}) / sum(if({LABEL} IS NULL, NULL, count))",
+        **{name: f"sum(count * {name})" for name in broken},
+        **{f"missing_{f}": f"sum(count * getbit(gaps, {n}))" for n, f in enumerate(FIELD_NAMES)},
+    }
+    return variants.groupBy(*by).agg(*map(F.expr, sql.named(totals)))

@@ -48,7 +48,7 @@ class AlertRules:
 
 
 def status_counts(events: DataFrame, by: Sequence) -> DataFrame:
-    """Requests by class of status, and the error and invalid-input rates, in a batch or a stream."""
+    """Requests by class of status, with error and invalid-input rates, in a batch or a stream."""
     return events.groupBy(*by).agg(*map(F.expr, sql.named(_STATUS_COUNTS)))
 
 
@@ -68,7 +68,9 @@ def with_error_levels(periods: DataFrame, rules: AlertRules = AlertRules()) -> D
     return sql.with_columns(
         periods,
         {
-            "error_level": _level("error_rate", rules.error_rate_warning, rules.error_rate_critical),
+            "error_level": _level(
+                "error_rate", rules.error_rate_warning, rules.error_rate_critical
+            ),
             "input_level": _level("invalid_rate", rules.invalid_rate_warning),
             "availability_met": f"error_rate <= {sql.literal(rules.error_budget)}",
         },
@@ -140,4 +142,5 @@ def _timed_by_day(events: DataFrame):
 
 def _level(value: str, warning: float, critical: float | None = None) -> str:
     limits = (("critical", critical), ("warning", warning))
-    return sql.case(((f"{value} > {sql.literal(limit)}", f"'{name}'") for name, limit in limits), "'ok'")
+    exceeded = ((f"{value} > {sql.literal(limit)}", sql.literal(name)) for name, limit in limits)
+    return sql.case(exceeded, "'ok'")

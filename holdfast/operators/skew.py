@@ -47,4 +47,4 @@ def _hot_keys(facts: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces to split each key that overfills a shuffle partition."""
     rows, frequent = facts.selectExpr("count(*)", f"approx_top_k({key}, {_TRACKED_KEYS})").first()
     fair_share = max(rows / shuffle_partitions(facts.sparkSession), MIN_HOT_ROWS)
-    return {item: math.ceil(2 * count / fair_share) for item, count in frequent if count > fair_share}
+    return {item: math.ceil(2 * size / fair_share) for item, size in frequent if size > fair_share}

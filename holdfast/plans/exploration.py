@@ -1,4 +1,4 @@
-"""Jobs that describe the customer snapshot."""
+"""Jobs that check and describe the customer snapshot."""
 
 from __future__ import annotations
 
@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.features import segment_name, tenure_group
 from holdfast.operators import profiling
-from holdfast.schema import CATEGORICALS, NUMERIC_BOUNDS, NUMERICS, TARGET
+from holdfast.operators.quality import QualityLimits, quality_report, require_columns
+from holdfast.schema import CATEGORICALS, FIELD_NAMES, NUMERIC_BOUNDS, NUMERICS, TARGET
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_labelled, read_subscribers, read_table
 
 
+def validate_snapshot(
+    spark: SparkSession, data_dir: str, limits: QualityLimits = QualityLimits()
+) -> DataFrame:
+    """Hold the snapshot that training reads to the same rules as a delivery."""
+    customers = read_table(spark, data_dir, "subscribers")
+    require_columns(customers.columns, FIELD_NAMES)
+    as_text = spread(customers).selectExpr(*(f"string({name}) AS {name}" for name in FIELD_NAMES))
+    report = quality_report(as_text, limits=limits).drop("reason")
+    return report.withColumnRenamed("delivery_passed", "snapshot_passed")
+
+
 def profile_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every column: nulls, distinct values, the commonest category, moments and quartiles.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import file_checks
 from holdfast.operators.file_checks import checksum, csv_files, files_of, zip_files
-from holdfast.sources.archives import check_integrity, find_unsafe_members
+from holdfast.sources.archives import check_integrity, find_unsafe_members, inspect_archives
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_listing, read_table, spread
 
@@ -41,6 +41,14 @@ def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_of(read_listing(spark, data_dir)).select("file_path", "size_bytes", *digests)
 
 
+def zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files inside every sound archive with size and digest, without unpacking them."""
+    archives = inspect_archives(spread(zip_files(read_listing(spark, data_dir))), ["file_path"])
+    members = archives.selectExpr("*", "inline(members)").where("NOT is_folder")
+    is_first = "member_path <=> first_csv AS is_first_csv"
+    return members.selectExpr("file_path", "member_path", "size_bytes", "sha256", is_first)
+
+
 def zip_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every ZIP file and name its first damaged member."""
     return check_integrity(spread(zip_files(read_listing(spark, data_dir))))

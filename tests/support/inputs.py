@@ -305,7 +305,8 @@ def small_registry() -> list[dict]:
     """
     by_tenure = ("tenure", 24.0, ("tenure", 6.0, (2.5, 8), (1.5, 12)), (-0.25, 20))
     by_addons = ("num_addons", 1.0, (-0.5, 25), ("seniorcitizen", ["1"], (-1.0, 5), (-1.5, 30)))
-    by_price = ("avg_monthly_charge", 70.0, (0.25, 10), ("totalcharges", 900.0, (1.0, 9), (0.5, 11)))
+    by_total = ("totalcharges", 900.0, (1.0, 9), (0.5, 11))
+    by_price = ("avg_monthly_charge", 70.0, (0.25, 10), by_total)
     by_group = ("tenure_group", ["0-12", "13-24"], (0.25, 30), (-1.0, 40))
     trees = [
         ("contract", ["Month-to-month"], by_tenure, by_addons),

@@ -69,8 +69,8 @@ def odd_requests() -> list[dict]:
 
 
 def _extracts() -> list[dict]:
-    numbers = ["+7", "007", "7.0", "1234567890", "٣", "1e999", "NaN", "1d", ".5", "6.14e1", "5.", "-0"]
-    texts = [None, "", " NA　", "n/a", "\tYes\n", "yes", "É x-é", "x" * 5_000, "null"]
+    numbers = "+7 007 7.0 1234567890 ٣ 1e999 NaN 1d .5 6.14e1 5. -0".split()
+    texts = [None, "", "\u00a0NA\u3000", "n/a", "\tYes\n", "yes", "É x-é", "x" * 5_000, "null"]
     cells = [{"tenure": text} for text in numbers] + [{"monthlycharges": text} for text in numbers]
     cells += [{"partner": text, "paymentmethod": text} for text in texts]
     cells += [{"seniorcitizen": text} for text in ("01", "2", "one", None)]
@@ -98,11 +98,13 @@ def _log_lines() -> list[dict]:
     ]
     changes = [{"latency_ms": value} for value in (None, "12", True, 0, -4.0, 50, 1e4, 1e9)]
     changes += [{"status_code": value} for value in ("200", 200.5, None, 400, 422, 599, 600)]
-    changes += [{"path": value} for value in (7, None, "/Predict", "")] + [{"level": 3}]
+    changes += [{"path": value} for value in (7, "7", None, [], "[]", True, "")] + [{"level": 3}]
     rows = [log_line(number, time) for number, time in enumerate(times)]
     rows += [log_line(20 + number, times[0], **change) for number, change in enumerate(changes)]
     good = rows[0]["log_line"]
-    for number, text in enumerate([None, "", "restarted", "[1]", "null", "{}", good[:-2], good * 2]):
+    no_events = [None, "", "restarted", "[1]", "null", "{}", good[:-2], good * 2, f"{good},{good}"]
+    no_events += [good.replace('"', "'"), good.replace("20.0", "twenty"), f"[{good}]", f"{good}]"]
+    for number, text in enumerate(no_events):
         rows.append({**rows[0], "line_id": 50 + number, "log_line": text})
     for number in range(100, 400):
         probe = {"path": draw.choice(["/health", "/ready"]), "status_code": draw.choice([200, 503])}
@@ -138,7 +140,8 @@ def _files() -> dict[str, list[dict]]:
         "list": ["https://host.example/late.zip"],
     }
     keys = [*urls, "nested.0", "list.0", "Plain", "plain.more", "", None]
-    sources = [source(20 + n, url_key=key, url_config=json.dumps(urls)) for n, key in enumerate(keys)]
+    config = json.dumps(urls)
+    sources = [source(20 + n, url_key=key, url_config=config) for n, key in enumerate(keys)]
     sources += [
         source(1, required_files=["a.csv", "a", None, "A.csv", "A.csv"], expected_sha256="00"),
         source(2, min_file_size=4, required_files=["x"], url_key="plain", url_config="{"),
@@ -147,7 +150,7 @@ def _files() -> dict[str, list[dict]]:
         source(5, url_key="present", url_config=json.dumps(urls), do_overwrite=True),
     ]
     names = ["a.csv", "a/b.csv", "a-b.csv", ".hidden.csv", "X.CSV", "é.csv"]
-    files = {"site/d1/": None, "site/d1/a/": None, "site/d1/folder.csv/": None, "site/d10.csv": b"x"}
+    files = {**dict.fromkeys(["site/d1/", "site/d1/a/", "site/d1/dir.csv/"]), "site/d10.csv": b"x"}
     files |= {f"site/d1/{name}": name.encode() for name in names}
     files |= {"site/d1.zip": b"", "site/d2": b"abc", "site/d3": None}
     answers = [(urls["plain"], [503, 200]), (urls["query"], [404, 500, 200]), (urls["bare"], [200])]

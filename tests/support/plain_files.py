@@ -45,7 +45,7 @@ def first_csv(members: dict[str, bytes | None]) -> str | None:
 def parse_csv(content: bytes) -> list[list[str]] | None:
     """The header and records, or None if the file is unreadable."""
     try:
-        text = content.decode().removeprefix("﻿") + "\n"
+        text = content.decode().removeprefix("\ufeff") + "\n"
     except UnicodeDecodeError:
         return None
     records, record, position = [], [], 0

@@ -57,6 +57,21 @@ def test_global_importance(spark, customer_dir, shapley):
     assert sum(row.importance_share for row in result) == pytest.approx(1)
 
 
+def test_top_features(spark, customer_dir, shapley):
+    result = rows_of(explanation.top_features(spark, customer_dir).drop("churn_probability"))
+    tops = ({"customerid": c, **brute_force.top_feature_columns(v)} for c, v in shapley.items())
+    assert_same_rows(result, list(tops))
+
+
+def test_contribution_summary(spark, customer_dir, customers, shapley):
+    prepared = {c["customerid"]: brute_force.prepare(c, PRODUCTION["inputs"]) for c in customers}
+    result = explanation.contribution_summary(spark, customer_dir).collect()
+    assert sum(row.customers for row in result) == 17 * len(customers)
+    for feature, category, *figures in result:
+        values = [shapley[c][feature] for c, row in prepared.items() if row[feature] == category]
+        assert figures == pytest.approx([len(values), np.mean(values), min(values), max(values)])
+
+
 def test_outreach_list(spark, customer_dir, customers, shapley):
     expected, active = [], [row for row in customers if row["churn"] != "Yes"]
     for contract in {row["contract"] for row in active}:

@@ -24,13 +24,14 @@ from tests.support.inputs import (
     csv_bytes,
     customer,
     raw_files,
+    table_rows,
     zip_bytes,
 )
 
 HEADER = csv_bytes([])
 CSV_FILES = {
     "good.csv": csv_bytes([customer("a"), customer("a")]),
-    ".bom.csv": b"\xef\xbb\xbf\n" + csv_bytes([customer('x,"y"\r\n\r\nz')], HEADERS[::-1]) + b"\n\n",
+    ".bom.csv": b"\xef\xbb\xbf\n%b\n\n" % csv_bytes([customer('x,"y"\r\n\r\nz')], HEADERS[::-1]),
     "extra.csv": csv_bytes([customer(" NA", gender="NA")], [*HEADERS, "note", "", "gender"]),
     "short.csv": HEADER + b'only-id\n""',
     "header.csv": HEADER,
@@ -81,7 +82,7 @@ def test_csv_shapes(spark, inputs):
 def test_records_bind_by_name_and_refusals_are_reported(spark, inputs, out):
     data_dir = inputs.add(raw_files=raw_files(CSV_FILES))
     result = ingestion.read_customer_csv(spark, data_dir, out.root)
-    assert set(map(tuple, result.select("file_path", "row_no", "customerid", "gender").collect())) == {
+    assert set(result.select("file_path", "row_no", "customerid", "gender").collect()) == {
         ("good.csv", 1, "a", "Male"),
         ("good.csv", 2, "a", "Male"),
         (".bom.csv", 1, 'x,"y"\r\n\r\nz', "Male"),
@@ -127,6 +128,21 @@ def test_zip_integrity(spark, inputs):
     }
 
 
+def test_zip_members_agree_with_plain_unzipping(spark, inputs, larger_sample_dir):
+    inputs.add(raw_files=raw_files(ARCHIVES))
+    data_dir = inputs.add(raw_files=table_rows(larger_sample_dir, "raw_files"))
+    expected = set()
+    for path, content in plain_files.raw_zone(data_dir).items():
+        if not isinstance(members := plain_files.unzip(path, content), str):
+            first = plain_files.first_csv(members)
+            expected |= {
+                (path, name, len(data), hashlib.sha256(data).hexdigest(), name == first)
+                for name, data in members.items()
+                if data is not None
+            }
+    assert sorted(files.zip_members(spark, data_dir).collect()) == sorted(expected)
+
+
 def test_unsafe_members(spark, inputs):
     result = files.unsafe_members(spark, inputs.add(raw_files=raw_files(ARCHIVES)))
     assert keyed(result, "member_name", "file_path", "reason", "entries") == {
@@ -159,7 +175,8 @@ def test_segment_rates_from_archives_agree_with_plain_counting(spark, larger_sam
     groups = ["0-12"] * 12 + ["13-24"] * 12 + ["25-48"] * 24 + ["49-60"] * 12 + ["61+"]
     for path, (_, _, records) in loads.items():
         for record in records:
-            contract, tenure, churn = ((record[c] or "").strip() for c in ("contract", "tenure", "churn"))
+            cells = (record[name] or "" for name in ("contract", "tenure", "churn"))
+            contract, tenure, churn = map(str.strip, cells)
             is_number = tenure.isascii() and tenure.lstrip("+-").isdigit() and len(tenure) < 10
             group = groups[min(max(int(tenure), 0), 60)] if is_number else "(missing)"
             if churn in ("Yes", "No"):

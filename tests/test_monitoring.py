@@ -56,7 +56,7 @@ def test_sketched_roc_stays_near_the_exact_curve(spark, inputs):
     random = np.random.default_rng(0)
     labels = (random.random(30_000) < 0.05).astype(int)
     smooth = brute_force.sigmoid(random.normal(size=len(labels)) + 1.5 * labels)
-    models = {"smooth": smooth, "tied": smooth.round(1), "flat": smooth * 0, "perfect": labels * 1.0}
+    models = {"smooth": smooth, "tied": smooth.round(1), "flat": smooth * 0, "exact": labels * 1.0}
     cases = {name: (labels, scores) for name, scores in models.items()}
     cases |= {"tiny": ([0, 1, 0], [0.9, 0.5, 0.1]), "inverted": ([0, 1], [1.0, 0.0])}
     rows = [
@@ -95,7 +95,7 @@ def test_sketched_profile_keeps_its_error_bounds(spark, inputs):
 
 def test_sketched_latencies_keep_their_error_bounds(spark, inputs):
     latencies = np.random.default_rng(0).lognormal(3, 0.7, 20_000).tolist()
-    paths = {"/predict": latencies, "/health": [1.0, 20.0], "/metrics": [1.0], "/predict/batch": [None]}
+    paths = {"/predict": latencies, "/health": [1, 20], "/metrics": [1], "/predict/batch": [None]}
     events = [(path, latency) for path, values in paths.items() for latency in values]
     lines = [
         log_line(number, "2025-03-03T10:05:00Z", path=path, latency_ms=latency)

@@ -89,7 +89,8 @@ def test_synthetic_rows(spark, customer_dir, customers, out, job):
         assert row["neighbour_id"] in nearest(row["base_id"], minority)
         between = [base[n] + row["gap"] * (neighbour[n] - base[n]) for n in NUMERICS]
         assert [row[name] for name in NUMERICS] == pytest.approx(between)
-    assert np.quantile([row["gap"] for row in rows], [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.06)
+    gaps = np.quantile([row["gap"] for row in rows], [0, 0.5, 1])
+    assert gaps == pytest.approx([0, 0.5, 1], abs=0.06)
 
     copies, shortfall = Counter(row["base_id"] for row in rows), len(points) - 2 * len(minority)
     numbers = {(name, number + 1) for name, count in copies.items() for number in range(count)}

@@ -39,7 +39,7 @@ def test_accepted_requests_are_scored_and_explained(spark, inputs, out):
     assert {value for row in unanswered for value in row[4:]} == {None}
 
     responses, errors = (
-        {name: json.loads(text) for name, text in keyed(out.read(t), "request_id", "response").items()}
+        {row.request_id: json.loads(row.response) for row in out.read(t).collect()}
         for t in ("responses", "errors")
     )
     assert (responses.keys(), errors.keys()) == (ACCEPTED, payloads.keys() - ACCEPTED)
@@ -57,8 +57,8 @@ def test_validation_routes_requests_with_their_payloads(spark, inputs, out):
     requests = odd_requests()
     serving.validate_requests(spark, inputs.add(scoring_requests=requests), out.root)
     assert keyed(out.read("requests"), "request_id", "outcome", "payload") == {
-        r["request_id"]: ("accepted" if r["request_id"] in ACCEPTED else "quarantined", r["payload"])
-        for r in requests
+        name: ("accepted" if name in ACCEPTED else "quarantined", payload)
+        for name, payload in ((row["request_id"], row["payload"]) for row in requests)
     }
 
 

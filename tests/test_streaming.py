@@ -61,7 +61,8 @@ def test_archives_load_once_despite_a_stop(spark, inputs, out, larger_sample_dir
 def test_later_lines_withdraw_an_alert(spark, inputs, out):
     time = "2025-03-03T10:05:00Z"
     failure = log_line(0, time, status_code=500)
-    for lines, alerts in [([failure], 4), ([failure, *(log_line(n, time) for n in range(1, 1_000))], 0)]:
+    successes = [log_line(number, time) for number in range(1, 1_000)]
+    for lines, alerts in [([failure], 4), ([failure, *successes], 0)]:
         result = service_logs.stream_error_alerts(spark, inputs.add(service_logs=lines), out.root)
         assert result.count() == alerts
 
