@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules whose first arguments are ``(spark, data_dir)``."""
+    """The public functions of the job modules that need only ``(spark, data_dir)``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -31,5 +31,5 @@ def summary(job: Job) -> str:
 
 
 def _is_job(value: object) -> bool:
-    arguments = list(inspect.signature(value).parameters) if inspect.isfunction(value) else []
-    return arguments[:2] == ["spark", "data_dir"]
+    arguments = inspect.signature(value).parameters.values() if inspect.isfunction(value) else []
+    return [a.name for a in arguments if a.default is a.empty] == ["spark", "data_dir"]

@@ -87,13 +87,16 @@ class ForestModel:
     def _to_node(self, row: Row) -> Node:
         if row.leftChild < 0:
             return Node(row.tree_no, row.id, None, None, None, None, None, row.vote, row.rawCount)
-        feature, left = PREPARED[row.featureIndex], row.leftCategoriesOrThreshold
-        if feature in self.vocabularies:
-            codes = left if row.numCategories >= 0 else range(int(left[0]) + 1)
-            split = feature, None, [self.vocabularies[feature][int(code)] for code in codes]
-        else:
-            split = feature, left[0], None
-        return Node(row.tree_no, row.id, *split, row.leftChild, row.rightChild, None, row.rawCount)
+        feature, children = PREPARED[row.featureIndex], [row.leftChild, row.rightChild]
+        left, categories = row.leftCategoriesOrThreshold, self.vocabularies.get(feature)
+        if categories is None:
+            return Node(row.tree_no, row.id, feature, left[0], None, *children, None, row.rawCount)
+        codes = set(map(int, left)) if row.numCategories > 0 else set(range(int(left[0]) + 1))
+        if 2 * len(codes) > row.numCategories > 0:
+            # MLlib sends unknown categories to the side with more categories, a node to its right.
+            codes, children = set(range(row.numCategories)) - codes, children[::-1]
+        listed = [categories[code] for code in sorted(codes)]
+        return Node(row.tree_no, row.id, feature, None, listed, *children, None, row.rawCount)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from holdfast.operators import profiling
 from holdfast.operators.quality import QualityLimits, quality_report, require_columns
 from holdfast.schema import CATEGORICALS, FIELD_NAMES, NUMERIC_BOUNDS, NUMERICS, TARGET
 from holdfast.sources.store import Workspace
-from holdfast.sources.tables import read_labelled, read_subscribers, read_table
+from holdfast.sources.tables import read_labelled, read_subscribers, read_table, spread
 
 
 def validate_snapshot(
