@@ -1,102 +1,96 @@
-"""Random forests, fitted and applied by MLlib."""
+"""Random forests: fitted by MLlib, then kept as a table of nodes and applied as flat arrays.
+
+MLlib's own models are graphs of objects that every scoring task would have to deserialize anew. A
+deep forest has millions of them, whereas its arrays take 20 bytes per node.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from typing import Any, ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from holdfast.models.training_set import TrainingSet, tree_vector
-from holdfast.models.trees import MAX_MODEL_NODES, Node, TreeModel
-from holdfast.runtime import map_concurrently, new_shared_path, small_frame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions import sql
+from holdfast.models.training_set import TrainingSet
+from holdfast.models.tree_kernel import FlatTrees
+from holdfast.models.trees import MAX_MODEL_NODES, FeatureCodes, Node, TreeModel
+from holdfast.operators.encoding import category_code
+from holdfast.runtime import map_concurrently, materialize, new_shared_path
 from holdfast.schema import LABEL, PREPARED, SEED
-from holdfast.sources.store import Workspace
+from holdfast.sources.store import StoredTable, Workspace
+
+# 300 complete trees of depth 16 have just under this many nodes.
+MAX_FOREST_NODES = 40_000_000
 
 _MAX_BINS = 32
 _GROVES = 8
+_CONDITION = ("feature", "cut", "categories")
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The mean of all trees of several *groves*. Its margin is the probability itself."""
+    """Trees whose leaf values add up to a probability, which is also the model's margin."""
 
-    groves: Sequence[RandomForestClassificationModel]
-    vocabularies: Mapping[str, Sequence[str]]
+    nodes: DataFrame
     kind: ClassVar[str] = "forest"
 
     @classmethod
     def from_record(cls, spark: SparkSession, record: Mapping[str, Any]) -> ForestModel:
         """Load the model that a registry row points to."""
-        folder = Workspace(spark, record["artifact_path"])
-        names, vocabularies = folder.read("contents").first()
-        load = RandomForestClassificationModel.load
-        return cls(map_concurrently(spark, load, map(folder.path, names)), vocabularies)
+        return cls(StoredTable(spark, record["artifact_path"]).read())
 
     def to_record(self, workspace: Workspace) -> dict[str, Any]:
-        """Write the trees, which are too many for a registry row, and point to them."""
-        spark, folder = workspace.spark, workspace.below(f"forest-{uuid.uuid4().hex[:8]}")
-        groves = {f"grove-{number}": grove for number, grove in enumerate(self.groves)}
-        map_concurrently(spark, lambda name: groves[name].save(folder.path(name)), groves)
-        contents = [(list(groves), list(self.vocabularies.items()))]
-        columns = "groves array<string>, vocabularies map<string, array<string>>"
-        folder.publish("contents", small_frame(spark, contents, columns))
-        return {"artifact_path": folder.root}
-
-    @property
-    def tree_count(self) -> int:
-        """The number of trees."""
-        return sum(grove.getNumTrees for grove in self.groves)
-
-    @property
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the split gain, averaged over the trees."""
-        gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return dict(zip(PREPARED, (gains / (gains.sum() or 1.0)).tolist()))
+        """Write the nodes, which are too many for a registry row, and point to them."""
+        table = workspace.table(f"forest-{uuid.uuid4().hex[:8]}")
+        table.replace(self.nodes)
+        return {"artifact_path": table.path}
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability``."""
-        voted = prepared.select("*", tree_vector(self.vocabularies, _MAX_BINS))
-        votes = [f"_votes_{number}" for number in range(len(self.groves))]
-        for grove, name in zip(self.groves, votes):
-            unused = {grove.probabilityCol: "", grove.predictionCol: ""}
-            voted = grove.transform(voted, {grove.rawPredictionCol: name, **unused})
-        mean = sum(vector_to_array(voted[name])[1] for name in votes) / self.tree_count
-        return voted.select(*prepared.columns, mean.alias("margin"), mean.alias("probability"))
+        codes, trees = self._flattened
+
+        def votes(features: Sequence[np.ndarray]) -> pa.Array:
+            return pa.array(trees.total(features).clip(0, 1))
+
+        scored = codes.with_output(prepared, "margin", "double", votes)
+        return scored.withColumn("probability", F.col("margin"))
 
     def explain(self, prepared: DataFrame, background: DataFrame) -> DataFrame:
         """Add exact Shapley values of the probability."""
-        if sum(grove.totalNumNodes for grove in self.groves) > MAX_MODEL_NODES:
-            raise ValueError(f"A forest of over {MAX_MODEL_NODES} nodes is too large to explain")
-        spark, nodes, first_tree_no = prepared.sparkSession, [], 1
-        for grove in self.groves:
-            # MLlib shows the structure of its trees only in the Parquet files that it saves.
-            grove.save(path := new_shared_path(spark, "grove"))
-            saved = spark.read.parquet(f"{path}/data").selectExpr(
-                f"treeID + {first_tree_no} AS tree_no", "nodeData.*", "nodeData.split.*"
-            )
-            vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.tree_count}"
-            nodes += map(self._to_node, saved.selectExpr("*", f"{vote} AS vote").collect())
-            first_tree_no += grove.getNumTrees
+        nodes = [Node(*row) for row in self._at_most(MAX_MODEL_NODES).collect()]
         return TreeModel(0.0, nodes).explain(prepared, background)
 
-    def _to_node(self, row: Row) -> Node:
-        if row.leftChild < 0:
-            return Node(row.tree_no, row.id, None, None, None, None, None, row.vote, row.rawCount)
-        feature, children = PREPARED[row.featureIndex], [row.leftChild, row.rightChild]
-        left, categories = row.leftCategoriesOrThreshold, self.vocabularies.get(feature)
-        if categories is None:
-            return Node(row.tree_no, row.id, feature, left[0], None, *children, None, row.rawCount)
-        codes = set(map(int, left)) if row.numCategories > 0 else set(range(int(left[0]) + 1))
-        if 2 * len(codes) > row.numCategories > 0:
-            # MLlib sends unknown categories to the side with more categories, a node to its right.
-            codes, children = set(range(row.numCategories)) - codes, children[::-1]
-        listed = [categories[code] for code in sorted(codes)]
-        return Node(row.tree_no, row.id, feature, None, listed, *children, None, row.rawCount)
+    @cached_property
+    def _flattened(self) -> tuple[FeatureCodes, FlatTrees]:
+        nodes = self._at_most(MAX_FOREST_NODES).withColumn("key", F.xxhash64(*_CONDITION))
+        inner = nodes.where(F.isnotnull("feature")).select("key", *_CONDITION).distinct()
+        conditions = sorted(inner.collect(), key=lambda row: row.key)
+        table = nodes.drop(*_CONDITION, "cover").fillna(0).toArrow()
+        table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        node_no, left, right, values, keys = (column.to_numpy() for column in table.columns[1:])
+        children = np.where(left > 0, [right, left], node_no) + np.arange(len(table)) - node_no
+        codes = FeatureCodes.listed_in(conditions)
+        return codes, FlatTrees(
+            splits=list(map(codes.split, conditions)),
+            roots=np.flatnonzero(node_no == 0),
+            split_of=np.int32(np.searchsorted([row.key for row in conditions], keys) * (left > 0)),
+            children=np.int32(children.T.ravel()),
+            values=values,
+        )
+
+    def _at_most(self, limit: int) -> DataFrame:
+        if self.nodes.count() > limit:
+            raise ValueError(f"The forest has over {limit} nodes, too many to send to the tasks")
+        return self.nodes
 
 
 @dataclass(frozen=True)
@@ -110,12 +104,38 @@ class Forest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet, validation: DataFrame | None = None) -> ForestModel:
-        """Fit the forest as several groves side by side, each on all the rows.
+        """Fit the forest."""
+        spark, groves = training.rows.sparkSession, self._fit_groves(training)
+
+        def saved_nodes(number: int) -> DataFrame:
+            # MLlib shows the structure of its trees only in the Parquet files that it saves.
+            groves[number].save(path := new_shared_path(spark, "grove"))
+            tree_no = f"treeID * {len(groves)} + {number + 1} AS tree_no"
+            saved = spark.read.parquet(f"{path}/data")
+            return saved.selectExpr(tree_no, "nodeData.*", "nodeData.split.*")
+
+        saved = reduce(DataFrame.union, map_concurrently(spark, saved_nodes, range(len(groves))))
+        nodes = _as_nodes(saved, training.encoding.vocabularies, self.trees)
+        return ForestModel(StoredTable(spark, new_shared_path(spark, "forest")).replace(nodes))
+
+    def importances(self, training: TrainingSet) -> dict[str, float]:
+        """Fit the forest only to learn each feature's share of its trees' split gain."""
+        groves = self._fit_groves(training)
+        gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
+        return dict(zip(PREPARED, (gains / (gains.sum() or 1.0)).tolist()))
+
+    def shortened(self, steps: int) -> Forest:
+        """The same learner with ``steps`` trees."""
+        return replace(self, trees=steps)
+
+    def _fit_groves(self, training: TrainingSet) -> list[RandomForestClassificationModel]:
+        """Fit the forest as several smaller ones side by side, each on all the rows.
 
         MLlib sends all unfinished trees along with each of its jobs, and needs more jobs the more
         nodes there are. Its time thus grows much faster than the number of deep trees in one fit.
         """
-        rows = training.for_trees(_MAX_BINS, self.balanced)
+        features = _feature_vector(training.encoding.vocabularies)
+        rows = materialize(training.rows.select(features, LABEL, training.weight(self.balanced)))
         count = min(_GROVES, self.trees)
 
         def fit_grove(number: int) -> RandomForestClassificationModel:
@@ -131,9 +151,49 @@ class Forest:
                 seed=self.seed + (number << 32),
             ).fit(rows)
 
-        groves = map_concurrently(rows.sparkSession, fit_grove, range(count))
-        return ForestModel(groves, training.encoding.vocabularies)
-
-    def shortened(self, steps: int) -> Forest:
-        """The same learner with ``steps`` trees."""
-        return replace(self, trees=steps)
+        return map_concurrently(rows.sparkSession, fit_grove, range(count))
+
+
+def _feature_vector(vocabularies: Mapping[str, Sequence[str]]) -> Column:
+    """The prepared features as the MLlib vector ``features``, unscaled and with coded categories.
+
+    Categories are declared nominal, so trees split on sets of them. MLlib allows that only for as
+    many categories as it has bins; a feature with more is split on ranges of its codes.
+    """
+    values, attributes = [], {"numeric": [], "nominal": []}
+    for index, name in enumerate(PREPARED):
+        known = vocabularies.get(name)
+        values.append(f"coalesce({name}, 0)" if known is None else category_code(name, known))
+        if known and len(known) <= _MAX_BINS:
+            attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(known)})
+        else:
+            attributes["numeric"].append({"idx": index, "name": name})
+    vector = array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)"))
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(values)}}
+    return vector.alias("features", metadata=metadata)
+
+
+def _as_nodes(saved: DataFrame, vocabularies: Mapping[str, Sequence[str]], trees: int) -> DataFrame:
+    """MLlib's saved nodes in the form of :class:`Node`, with categories instead of their codes."""
+    known = (
+        (f"feature = {sql.literal(name)}", f"array({sql.literals(categories)})")
+        for name, categories in vocabularies.items()
+    )
+    left = "leftCategoriesOrThreshold"
+    goes_left = f"if(numCategories > 0, array_contains({left}, code), code <= {left}[0])"
+    vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {trees}"
+    return (
+        saved.withColumn("feature", F.get(F.lit(list(PREPARED)), "featureIndex"))
+        .withColumn("known", F.expr(sql.case(known)))
+        .selectExpr(
+            "tree_no",
+            "id AS node_no",
+            "feature",
+            f"if(known IS NULL, get({left}, 0), NULL) AS cut",
+            f"filter(known, (category, code) -> {goes_left}) AS categories",
+            "nullif(leftChild, -1) AS left_no",
+            "nullif(rightChild, -1) AS right_no",
+            f"if(feature IS NULL, {vote}, NULL) AS leaf_value",
+            "rawCount AS cover",
+        )
+    )

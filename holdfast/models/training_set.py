@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.encoding import Encoding, category_code
+from holdfast.operators.encoding import Encoding
 from holdfast.operators.imbalance import balanced_weight, class_sizes
 from holdfast.operators.preparation import Preparation
 from holdfast.runtime import concurrently, materialize
 from holdfast.schema import KEY, LABEL, PREPARED
 
-# MLlib runs hundreds of short jobs over these rows, so tasks should be neither tiny nor huge.
+# A fit runs hundreds of short jobs over these rows, so tasks should be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -58,34 +57,6 @@ class TrainingSet:
         """The column ``weight``, which sums to the number of rows either way."""
         return (balanced_weight(self.class_sizes) if balanced else F.lit(1.0)).alias("weight")
 
-    def for_trees(self, max_bins: int, balanced: bool) -> DataFrame:
-        """The ``features``, label and ``weight`` that MLlib's tree learners read."""
-        features = tree_vector(self.encoding.vocabularies, max_bins)
-        return materialize(self.rows.select(features, LABEL, self.weight(balanced)))
-
-
-def tree_vector(vocabularies: Mapping[str, Sequence[str]], max_bins: int) -> Column:
-    """The prepared features as the MLlib vector ``features``, unscaled and with coded categories.
-
-    Categories are declared nominal, so trees split on sets of them. MLlib allows that only up to
-    ``max_bins`` categories; a feature with more is split on ranges of its codes. An unknown
-    category has the code after the last.
-    """
-    values, attributes = [], {"numeric": [], "nominal": []}
-    for index, name in enumerate(PREPARED):
-        categories = vocabularies.get(name)
-        if categories is None:
-            values.append(f"coalesce({name}, 0)")
-        else:
-            values.append(category_code(name, categories, unknown=len(categories)))
-        if categories and len(categories) <= max_bins:
-            attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(categories)})
-        else:
-            attributes["numeric"].append({"idx": index, "name": name})
-    vector = array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)"))
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(values)}}
-    return vector.alias("features", metadata=metadata)
-
 
 def _lay_out(prepared: DataFrame, size: int) -> DataFrame:
     """Place rows by their key, so that MLlib's seeded sampling ignores the order of the input."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
@@ -38,6 +38,59 @@ class Node(NamedTuple):
     cover: int
 
 
+@dataclass(frozen=True)
+class FeatureCodes:
+    """Numbers the categories that some trees list, and hands prepared rows to those trees."""
+
+    categories: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def listed_in(cls, nodes: Iterable[Node]) -> FeatureCodes:
+        """Gather the categories of all nodes."""
+        listed: dict[str, set[str]] = {}
+        for node in nodes:
+            if node.feature is not None and node.cut is None:
+                listed.setdefault(node.feature, set()).update(node.categories)
+        return cls({name: sorted(values) for name, values in listed.items()})
+
+    def split(self, node: Node) -> Split:
+        """An inner node's condition, on feature numbers and codes."""
+        known = self.categories.get(node.feature, [])
+        codes = tuple(sorted(map(known.index, node.categories or ())))
+        return Split(PREPARED.index(node.feature), node.cut, codes)
+
+    def with_output(
+        self,
+        prepared: DataFrame,
+        name: str,
+        dtype: str,
+        function: Callable[[Sequence[np.ndarray]], pa.Array],
+    ) -> DataFrame:
+        """Add the column that ``function`` computes from batches of features.
+
+        Every cell that crosses to Python costs about as much as twenty trees. So the codes of the
+        categorical features share a few integers, as bit fields.
+        """
+        numerics = [feature for feature in PREPARED if feature not in PREPARED_CATEGORICALS]
+        codes = {f: category_code(f, known, len(known)) for f, known in self.categories.items()}
+        bits = max([1, *map(len, self.categories.values())]).bit_length()
+        places = {feature: divmod(index, 63 // bits) for index, feature in enumerate(codes)}
+        words = {"_codes_0": "0L"}
+        for feature, (word, place) in places.items():
+            field = f"shiftleft(bigint({codes[feature]}), {place * bits})"
+            words[f"_codes_{word}"] = f"{words.get(f'_codes_{word}', '0L')} | {field}"
+
+        def on_batch(*columns: pa.Array) -> pa.Array:
+            arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
+            features = dict(zip(numerics, arrays[len(words) :]))
+            for feature, (word, place) in places.items():
+                features[feature] = (arrays[word] >> (place * bits)) % (1 << bits)
+            return function([features.get(feature, arrays[0]) for feature in PREPARED])
+
+        output = F.arrow_udf(on_batch, dtype)(*words, *numerics)
+        return sql.with_evaluated(prepared, words).withColumn(name, output).drop(*words)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """An intercept plus one leaf value from each tree. Trees count from 1 and start at node 0."""
@@ -74,7 +127,7 @@ class TreeModel:
                 total += values
             return pa.array(total)
 
-        return with_probability(self._with_output(prepared, "margin", "double", margins))
+        return with_probability(self._codes.with_output(prepared, "margin", "double", margins))
 
     def with_staged_margins(self, prepared: DataFrame) -> DataFrame:
         """Add ``margins``, the array of a row's margin after each tree."""
@@ -83,7 +136,7 @@ class TreeModel:
         def stages(features: Sequence[np.ndarray]) -> pa.Array:
             return from_matrix(intercept + np.cumsum(list(kernel.leaf_values(features)), axis=0).T)
 
-        return self._with_output(prepared, "margins", "array<double>", stages)
+        return self._codes.with_output(prepared, "margins", "array<double>", stages)
 
     def explain(self, prepared: DataFrame, background: DataFrame) -> DataFrame:
         """Add exact Shapley values. The nodes' covers stand in for ``background``."""
@@ -93,46 +146,11 @@ class TreeModel:
             return from_matrix(kernel.shapley_values(features).T)
 
         based = prepared.withColumn("base_value", F.lit(self.intercept + kernel.expected_value()))
-        return self._with_output(based, "contributions", "array<double>", shapley)
-
-    def _with_output(
-        self,
-        prepared: DataFrame,
-        name: str,
-        dtype: str,
-        function: Callable[[Sequence[np.ndarray]], pa.Array],
-    ) -> DataFrame:
-        """Add the column that ``function`` computes from batches of features.
-
-        Every cell that crosses to Python costs about as much as twenty trees. So the categories
-        are turned into small codes beforehand, which share a few integers as bit fields.
-        """
-        numerics = [feature for feature in PREPARED if feature not in PREPARED_CATEGORICALS]
-        codes = {f: category_code(f, known, len(known)) for f, known in self._categories.items()}
-        bits = max(map(len, self._categories.values()), default=1).bit_length() or 1
-        places = {feature: divmod(index, 63 // bits) for index, feature in enumerate(codes)}
-        words = {"_codes_0": "0L"}
-        for feature, (word, place) in places.items():
-            field = f"shiftleft(bigint({codes[feature]}), {place * bits})"
-            words[f"_codes_{word}"] = f"{words.get(f'_codes_{word}', '0L')} | {field}"
-
-        def on_batch(*columns: pa.Array) -> pa.Array:
-            arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
-            features = dict(zip(numerics, arrays[len(words) :]))
-            for feature, (word, place) in places.items():
-                features[feature] = arrays[word] >> place * bits & (1 << bits) - 1
-            return function([features.get(feature, arrays[0]) for feature in PREPARED])
-
-        output = F.arrow_udf(on_batch, dtype)(*words, *numerics)
-        return sql.with_evaluated(prepared, words).withColumn(name, output).drop(*words)
+        return self._codes.with_output(based, "contributions", "array<double>", shapley)
 
     @cached_property
-    def _categories(self) -> dict[str, list[str]]:
-        listed: dict[str, set[str]] = {}
-        for node in self.nodes:
-            if node.feature is not None and node.cut is None:
-                listed.setdefault(node.feature, set()).update(node.categories)
-        return {name: sorted(values) for name, values in listed.items()}
+    def _codes(self) -> FeatureCodes:
+        return FeatureCodes.listed_in(self.nodes)
 
     @cached_property
     def _kernel(self) -> TreeKernel:
@@ -142,10 +160,7 @@ class TreeModel:
         def build(node: Node) -> Branch | float:
             if node.feature is None:
                 return node.leaf_value
-            known = self._categories.get(node.feature, [])
-            codes = tuple(sorted(map(known.index, node.categories or ())))
-            split = Split(PREPARED.index(node.feature), node.cut, codes)
-            number = splits.setdefault(split, len(splits))
+            number = splits.setdefault(self._codes.split(node), len(splits))
             left, right = nodes[node.tree_no, node.left_no], nodes[node.tree_no, node.right_no]
             cover = left.cover + right.cover
             return Branch(number, build(left), build(right), left.cover / cover if cover else 0.5)

@@ -130,11 +130,8 @@ def with_synthetic_rows(
 
 def _interpolate(bases: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Make each base's ``copies``, each at a random spot between it and a random neighbour."""
-    lots = (
-        bases.where("copies > 0")
-        .withColumn("first", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_LOT}L))"))
-        .repartition("id", "first")
-    )
+    firsts = F.expr(f"explode(sequence(1L, greatest(copies, 1), {_COPIES_PER_LOT}L))")
+    lots = bases.where("copies > 0").withColumn("first", firsts).repartition("id", "first")
     numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_LOT - 1}, copies)))")
     choice = F.pmod(seeded_hash(seed, "neighbour", "id", "copy_no"), F.size("neighbours"))
     drawn = lots.withColumn("copy_no", numbers).withColumns(

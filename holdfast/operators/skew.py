@@ -24,10 +24,10 @@ def lookup_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``facts`` to one ``lookup`` row per key, splitting hot keys over several tasks.
+    """Join many ``facts`` to few ``lookup`` rows per key, splitting hot keys over several tasks.
 
     One pass over the keys finds the frequent ones with a fixed-size sketch. Each is salted in
-    proportion to its share, and only its lookup row is repeated. The sketch affects the balance,
+    proportion to its share, and only its lookup rows are repeated. The sketch affects the balance,
     never the result. ``keys_like`` is a cheaper frame to sketch, with keys like those of ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):

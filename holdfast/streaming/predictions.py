@@ -87,7 +87,7 @@ def stream_label_predictions(
 
     def relabel(batch: DataFrame, batch_no: int) -> None:
         # Sorted files let the filter on months skip the history that this batch cannot concern.
-        with cached(batch.sortWithinPartitions("month_start")) as rows:
+        with cached(batch.distinct().sortWithinPartitions("month_start")) as rows:
             new_predictions = rows.where(F.isnotnull("prediction_id")).select(predictions.columns)
             new_reports = rows.where(F.isnotnull("outcome_id")).select(reports.columns)
             concerned = F.col("month_start").isin(rows.agg(F.collect_set("month_start")).first()[0])

@@ -107,10 +107,18 @@ def test_synthetic_rows(spark, customer_dir, customers, out, job):
     assert all(row["contract"] == by_id[row["customerid"]]["contract"] for row in stored)
 
 
-@pytest.mark.parametrize("stayers, expected", [(0, 0), (1, 0), (2, 7)])
-def test_smote_needs_two_minority_rows(spark, inputs, stayers, expected):
+@pytest.mark.parametrize(
+    "job, stayers, expected",
+    [
+        (sampling.smote, 0, 0),
+        (sampling.smote, 1, 0),
+        (sampling.smote, 2, 7),
+        (sampling.adasyn, 9, 0),
+    ],
+)
+def test_tiny_or_even_minorities(spark, inputs, job, stayers, expected):
     rows = [customer(str(n), churn="No" if n < stayers else "Yes") for n in range(9 + stayers)]
-    result = sampling.smote(spark, inputs.add(subscribers=rows))
+    result = job(spark, inputs.add(subscribers=rows))
     assert [row.churned for row in result.collect()] == [0] * expected
 
 
