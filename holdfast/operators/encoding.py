@@ -87,7 +87,11 @@ class Encoding:
 
 def linear_matrix(prepared: DataFrame, slots: Sequence[Slot], keep: Sequence[str]) -> DataFrame:
     """The standardised numerics, the flags and the array ``one_hot``; unknown values give zeros."""
-    numerics = {slot.feature: slot.value for slot in slots if slot.feature in PREPARED_NUMERICS}
+    numerics = {
+        slot.feature: scaled(slot.feature, slot.center, slot.spread)
+        for slot in slots
+        if slot.feature in PREPARED_NUMERICS
+    }
     one_hot = ", ".join(f"int({slot.value})" for slot in slots if slot.category is not None)
     return prepared.selectExpr(
         *keep, *sql.named(numerics), *FLAGS, f"cast(array({one_hot}) AS array<int>) AS one_hot"
