@@ -23,24 +23,32 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    heavy_rows: bool = False,
 ) -> DataFrame:
     """Join many ``facts`` to few ``lookup`` rows per key, splitting hot keys over several tasks.
 
     One pass over the keys finds the frequent ones with a fixed-size sketch. Each is salted in
     proportion to its share, and only its lookup rows are repeated. The sketch affects the balance,
     never the result. ``keys_like`` is a cheaper frame to sketch, with keys like those of ``facts``.
+
+    ``heavy_rows`` says that each joined row stands for a whole file. Spark cannot see that in the
+    rows' size, so it is then kept from broadcasting them or merging them into few tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     key = f"xxhash64({', '.join(map(sql.identifier, on))})"
-    pieces_by_key = _hot_keys(facts if keys_like is None else keys_like, key)
-    if not pieces_by_key:
-        return facts.join(lookup, list(on), how)
-    pieces = F.expr(sql.translate(key, pieces_by_key, 1))
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), pieces))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    # Repartitioning keeps the repeats apart even if Spark chooses to broadcast the facts.
-    return salted.join(repeated.repartition(*on, _SALT), [*on, _SALT], how).drop(_SALT)
+    keys = list(on)
+    if pieces_by_key := _hot_keys(facts if keys_like is None else keys_like, key):
+        keys.append(_SALT)
+        pieces = F.expr(sql.translate(key, pieces_by_key, 1))
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), pieces))
+        # Repartitioning keeps the repeats apart even if Spark chooses to broadcast the facts.
+        salts = F.explode(F.sequence(F.lit(0), pieces - 1))
+        lookup = lookup.withColumn(_SALT, salts).repartition(*keys)
+    if heavy_rows:
+        width = shuffle_partitions(facts.sparkSession)
+        facts = facts.repartition(width, *keys).hint("shuffle_hash")
+    return facts.join(lookup, keys, how).drop(_SALT)
 
 
 def _hot_keys(facts: DataFrame, key: str) -> dict[int, int]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import file_checks
-from holdfast.operators.file_checks import checksum, csv_files, files_of, zip_files
 from holdfast.sources.archives import check_integrity, find_unsafe_members, inspect_archives
+from holdfast.sources.files import checksum, csv_files, files_of, zip_files
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_listing, read_table, spread
 
@@ -37,7 +37,7 @@ def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and the SHA-256, SHA-1 and MD5 digests of every file."""
-    digests = (checksum("file_bytes", name).alias(name) for name in ("sha256", "sha1", "md5"))
+    digests = (checksum(name).alias(name) for name in ("sha256", "sha1", "md5"))
     return files_of(read_listing(spark, data_dir)).select("file_path", "size_bytes", *digests)
 
 

@@ -11,6 +11,7 @@ from holdfast.functions.features import encode_target
 from holdfast.schema import LABEL
 from holdfast.session import with_defaults
 from holdfast.sources import storage
+from holdfast.sources.files import as_listing
 
 # Spark gives no task less of a file than this.
 _MIN_TASK_BYTES = 4 * 1024 * 1024
@@ -68,17 +69,6 @@ def read_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.where(f"{LABEL} IS NOT NULL AND probability IS NOT NULL").distinct()
 
 
-def as_listing(raw_files: DataFrame) -> DataFrame:
-    """Bring a table of files into the form ``(file_path, is_dir, size_bytes, file_bytes)``.
-
-    Folders have neither size nor bytes, and a file without bytes is empty.
-    """
-    content = "if(is_dir, NULL, coalesce(file_bytes, X''))"
-    return raw_files.selectExpr(
-        "file_path", "is_dir", f"bigint(length({content})) AS size_bytes", f"{content} file_bytes"
-    )
-
-
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and folders of the raw zone."""
     return as_listing(read_table(spark, data_dir, "raw_files"))

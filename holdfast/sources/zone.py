@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import errno
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.runtime import materialize, shuffle_partitions, small_frame
@@ -31,6 +32,35 @@ class UnwritablePath(Exception):
     """A path leads outside the zone, or no file or folder can have it."""
 
 
+class StorageError(Exception):
+    """The storage failed to deliver bytes, which says nothing about the file."""
+
+
+class _Reader(io.RawIOBase):
+    """Keeps a failing storage apart from a damaged file, for which codecs also raise OSError."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._file.tell(), self._file.size())[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "Cannot seek before the start of a file")
+        return self._file.seek(min(position, self._file.size()))
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
 def read_chunks(stream: BinaryIO) -> Iterator[bytes]:
     """Read a stream to its end in pieces of bounded size."""
     return iter(lambda: stream.read(_CHUNK_BYTES), b"")
@@ -63,7 +93,7 @@ class FileZone:
 
     def exists(self) -> bool:
         """Whether the zone's folder has been made."""
-        system, root = self._open()
+        system, root = self._connect()
         return system.get_file_info(root).type == fs.FileType.Directory
 
     def write(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
@@ -72,7 +102,7 @@ class FileZone:
         The file gets its name only when it is complete. So of tasks that race or are retried, one
         whole copy wins, and a stopped one leaves nothing under that name.
         """
-        system, root = self._open()
+        system, root = self._connect()
         staged = f"{root}/{_STAGING_FOLDER}/{uuid.uuid4().hex}"
         digest, size = hashlib.sha256(), 0
         with self._inside(path) as target:
@@ -93,22 +123,15 @@ class FileZone:
     def make_folder(self, path: str) -> None:
         """Make a folder and its parents."""
         with self._inside(path) as target:
-            self._open()[0].create_dir(target)
-
-    def file_bytes(self, path: Column | str) -> Column:
-        """The content of the file at each non-null path, read only if the column is used."""
-
-        def read(relative: str) -> bytes:
-            with self._inside(relative) as source, self._open()[0].open_input_file(source) as file:
-                return file.read()
-
-        def read_all(paths: pa.Array) -> pa.Array:
-            return pa.array([name and read(name) for name in paths.to_pylist()], pa.binary())
+            self._connect()[0].create_dir(target)
 
-        return F.arrow_udf(read_all, "binary")(path)
+    def open(self, path: str) -> BinaryIO:
+        """A seekable stream of a file."""
+        system, root = self._connect()
+        return io.BufferedReader(_Reader(system.open_input_file(f"{root}/{resolve_path(path)}")))
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """List the zone as ``(file_path, is_dir, size_bytes, file_bytes)``.
+        """The zone's files and folders, as a listing in the sense of ``sources.files``.
 
         Tasks list one level of the tree at a time. Spark's ``binaryFile`` source would not do,
         because it leaves out folders, empty files and hidden names.
@@ -122,17 +145,17 @@ class FileZone:
             levels.append(materialize(level))
             folders = levels[-1].where("is_dir").select(F.col("file_path").alias("folder"))
         entries = reduce(DataFrame.union, levels).repartition(width, "file_path")
-        file_path = F.when(~F.col("is_dir"), F.col("file_path"))
-        return entries.withColumn("file_bytes", self.file_bytes(file_path))
+        root = F.when(~F.col("is_dir"), self.root)
+        return entries.withColumns({"file_bytes": F.lit(None).cast("binary"), "zone_root": root})
 
     def _children(self, folder: str) -> Iterator[tuple[str, bool, int | None]]:
-        system, root = self._open()
+        system, root = self._connect()
         for info in system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True)):
             path = f"{folder}/{info.base_name}".removeprefix("/")
             if path != _STAGING_FOLDER:
                 yield path, info.type == fs.FileType.Directory, info.size
 
-    def _open(self) -> tuple[fs.FileSystem, str]:
+    def _connect(self) -> tuple[fs.FileSystem, str]:
         if "://" in self.root:
             return fs.FileSystem.from_uri(self.root)
         return fs.LocalFileSystem(), self.root
@@ -143,7 +166,7 @@ class FileZone:
         if not resolved or "\0" in resolved:
             raise UnwritablePath(f"{path!r} is not a path inside the zone")
         try:
-            yield f"{self._open()[1]}/{resolved}"
+            yield f"{self._connect()[1]}/{resolved}"
         except OSError as error:
             if error.errno in _PATH_ERRORS:
                 raise UnwritablePath(f"{path!r}: {errno.errorcode[error.errno]}") from error

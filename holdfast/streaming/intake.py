@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import strip
 from holdfast.models.registry import production_model
-from holdfast.operators.file_checks import zip_files
 from holdfast.schema import TARGET
 from holdfast.sources.csv_files import load_first_csv, records_of
+from holdfast.sources.files import as_listing, zip_files
 from holdfast.sources.requests import ACCEPTED, explode_records, judge_requests
 from holdfast.sources.store import Workspace
-from holdfast.sources.tables import as_listing, read_table
+from holdfast.sources.tables import read_table
 from holdfast.streaming.runner import Pace, cached, read_stream, run_stream
 
 _LOGGED = (

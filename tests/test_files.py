@@ -11,11 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from holdfast.functions.text import MISSING_TOKENS
-from holdfast.operators.file_checks import checksum
 from holdfast.plans import end_to_end, files, ingestion
-from holdfast.runtime import small_frame
-from holdfast.sources.archives import Archive
-from holdfast.sources.csv_files import read_records
+from holdfast.sources.archives import Archive, check_integrity
+from holdfast.sources.csv_files import describe_csv, load_csv, load_first_csv, read_records
+from holdfast.sources.files import ListedFile, checksum
+from holdfast.sources.tables import read_listing
+from holdfast.sources.zone import FileZone
 from tests.support import plain_files
 from tests.support.compare import assert_same_rows, keyed, rows_of
 from tests.support.inputs import (
@@ -112,7 +113,7 @@ def test_csv_round_trip(records):
 def test_a_flipped_byte_gives_a_fault_or_the_same_content(position, flip):
     content = bytearray(zip_bytes(("a.csv", b"abc" * 99), compression=zipfile.ZIP_DEFLATED))
     content[position % len(content)] ^= flip
-    archive = Archive("a.zip", bytes(content))
+    archive = Archive(ListedFile("a.zip", bytes(content)))
     assert archive.fault or all(archive.open(name).read() == b"abc" * 99 for name in archive.files)
 
 
@@ -153,10 +154,21 @@ def test_unsafe_members(spark, inputs):
 
 
 @pytest.mark.parametrize("algorithm", ["sha512", "blake2b"])
-def test_other_digest_algorithms(spark, algorithm):
-    contents = small_frame(spark, [(b"abc",), (b"",), (None,)], "content binary")
-    digests = [row[0] for row in contents.select(checksum("content", algorithm)).collect()]
-    assert digests == [*(hashlib.new(algorithm, data).hexdigest() for data in (b"abc", b"")), None]
+def test_other_digest_algorithms(spark, inputs, algorithm):
+    data_dir = inputs.add(raw_files=raw_files({"a": b"a", "": None, "d/": None}))
+    digests = read_listing(spark, data_dir).select("file_path", checksum(algorithm))
+    expected = {name: hashlib.new(algorithm, name.encode()).hexdigest() for name in ("a", "")}
+    assert dict(digests.collect()) == {"d": None, **expected}
+
+
+@pytest.mark.parametrize("check", [check_integrity, describe_csv, load_csv, load_first_csv])
+def test_a_real_folder_reads_like_a_table_of_files(spark, inputs, tmp_path, check):
+    contents = {**CSV_FILES, **ARCHIVES, "c.zip": zip_bytes(("c.csv", CSV_FILES[".bom.csv"]))}
+    zone = FileZone(str(tmp_path / "zone"))
+    for path, content in contents.items():
+        zone.make_folder(path) if path.endswith("/") else zone.write(path, [content or b""])
+    table = read_listing(spark, inputs.add(raw_files=raw_files(contents)))
+    assert_same_rows(rows_of(check(zone.listing(spark))), rows_of(check(table)))
 
 
 def test_sample_csv_files_agree_with_a_plain_parser(spark, larger_sample_dir):

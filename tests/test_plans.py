@@ -54,7 +54,7 @@ def test_rows_are_not_shuffled(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["delivery_drift", "roc_curve", "latency_buckets", "segment_rates"]
+    "name", ["delivery_drift", "roc_curve", "latency_buckets", "file_checksums", "verify_checksums"]
 )
 def test_no_python_is_involved(plan, name):
     assert not re.search("Arrow|Python", plan(name))

@@ -1,5 +1,6 @@
 """Output tables and the file zone."""
 
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.runtime import small_frame
 from holdfast.sources import store
+from holdfast.sources.files import checksum
 from holdfast.sources.zone import FileZone, UnwritablePath
 from tests.support.compare import keyed
 
@@ -64,9 +66,10 @@ def test_zone_lists_folders_and_empty_and_hidden_files(spark, tmp_path):
     for path, content in files.items():
         zone.write(path, [content])
     zone.make_folder("bare")
-    expected = {path: (False, len(content), content) for path, content in files.items()}
+    expected = {path: (False, len(data), md5(data).hexdigest()) for path, data in files.items()}
     expected |= dict.fromkeys(["a", "a/b", "bare"], (True, None, None))
-    assert keyed(zone.listing(spark), "file_path", "is_dir", "size_bytes", "file_bytes") == expected
+    listing = zone.listing(spark).withColumn("md5", checksum("md5"))
+    assert keyed(listing, "file_path", "is_dir", "size_bytes", "md5") == expected
 
 
 def test_interrupted_file_never_appears(tmp_path):
