@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 # Quotes, backslashes, control characters, and the dollar sign that starts a SQL variable.
 _NEEDS_ESCAPE = re.compile(r"[\\'$\x00-\x1f]")
+_MAX_BRANCHES = 64
 
 
 def literal(value: str | float | int | datetime | None) -> str:
@@ -46,7 +47,10 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
 
 
 def translate(value: str, mapping: Mapping, default: str | float | int | None = None) -> str:
-    """Look ``value`` up in a small Python mapping."""
+    """Look ``value`` up in a Python mapping that is small enough to be part of a plan."""
+    if len(mapping) > _MAX_BRANCHES:
+        table = f"map_from_arrays(array({literals(mapping)}), array({literals(mapping.values())}))"
+        return f"coalesce(try_element_at({table}, {value}), {literal(default)})"
     branches = ((f"{value} = {literal(key)}", literal(result)) for key, result in mapping.items())
     return case(branches, literal(default))
 

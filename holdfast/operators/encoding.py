@@ -92,10 +92,18 @@ def linear_matrix(prepared: DataFrame, slots: Sequence[Slot], keep: Sequence[str
         for slot in slots
         if slot.feature in PREPARED_NUMERICS
     }
-    one_hot = ", ".join(f"int({slot.value})" for slot in slots if slot.category is not None)
-    return prepared.selectExpr(
-        *keep, *sql.named(numerics), *FLAGS, f"cast(array({one_hot}) AS array<int>) AS one_hot"
-    )
+    indicators = (_indicators(*item) for item in indicated_categories(slots).items())
+    one_hot = f"concat({', '.join(['cast(array() AS array<int>)', *indicators])}) AS one_hot"
+    return prepared.selectExpr(*keep, *sql.named(numerics), *FLAGS, one_hot)
+
+
+def indicated_categories(slots: Sequence[Slot]) -> dict[str, list[str]]:
+    """Per categorical feature, the categories that have one of the slots."""
+    categories: dict[str, list[str]] = {}
+    for slot in slots:
+        if slot.category is not None:
+            categories.setdefault(slot.feature, []).append(slot.category)
+    return categories
 
 
 def category_code(feature: str, vocabulary: Sequence[str], unknown: int = -1) -> str:
@@ -138,6 +146,15 @@ def label_encode(df: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -
     return encoded
 
 
+def _indicators(feature: str, categories: Sequence[str]) -> str:
+    if len(categories) <= MAX_INLINE_CATEGORIES:
+        tests = (f"int(string({feature}) <=> {sql.literal(value)})" for value in categories)
+        return f"array({', '.join(tests)})"
+    width = len(categories)
+    leading_zeros = f"array_repeat(0, {category_code(feature, categories, unknown=width)})"
+    return f"slice(concat({leading_zeros}, array(1), array_repeat(0, {width})), 1, {width})"
+
+
 def _categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return value_counts(df, columns).where(F.isnotnull("value")).select("feature", "value")
 

@@ -136,7 +136,7 @@ def screen(records: DataFrame, rules: Sequence[CellRule]) -> tuple[DataFrame, Da
     """
     broken = ", ".join(f"if({rule.broken}, '{rule.field}: {rule.rule}', NULL)" for rule in rules)
     others = [name for name in records.columns if name not in FIELD_NAMES]
-    judged = sql.with_evaluated(read_raw_text(records), {"reason": f"concat_ws('; ', {broken})"})
+    judged = read_raw_text(records).withColumn("reason", F.expr(f"concat_ws('; ', {broken})"))
     judged = materialize(
         judged.selectExpr(*others, *FIELD_NAMES, "reason", "if(reason != '', raw, NULL) AS raw")
     )

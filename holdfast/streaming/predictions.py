@@ -11,7 +11,7 @@ from holdfast.operators.drift import score_shares, summarize_scores, with_score_
 from holdfast.operators.outcomes import OUTCOME_KEY, OUTCOME_RECENCY, as_reports
 from holdfast.operators.skew import lookup_join
 from holdfast.operators.snapshots import latest_per_key
-from holdfast.runtime import concurrently
+from holdfast.runtime import concurrently, materialize
 from holdfast.schema import KEY, LABEL
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_table
@@ -85,36 +85,48 @@ def stream_label_predictions(
     )
     reports = as_reports(read_stream(spark, data_dir, "churn_outcomes", pace))
 
-    def relabel(batch: DataFrame, batch_no: int) -> None:
-        # Sorted files let the filter on months skip the history that this batch cannot concern.
+    def relabel(served_now: DataFrame, reported_now: DataFrame, batch_no: int) -> None:
+        affected = served_now, reported_now
+        if batch_no > 0:
+            history = (table.read(as_of=batch_no - 1) for table in (served, reported))
+            affected = _with_history(served_now, reported_now, *history)
+        labels.upsert(_labels(*affected), batch_no, remove=F.isnull(LABEL))
+
+    def absorb(batch: DataFrame, batch_no: int) -> None:
+        # Sorted files let later batches skip the months that they do not concern.
         with cached(batch.distinct().sortWithinPartitions("month_start")) as rows:
-            new_predictions = rows.where(F.isnotnull("prediction_id")).select(predictions.columns)
-            new_reports = rows.where(F.isnotnull("outcome_id")).select(reports.columns)
-            concerned = F.col("month_start").isin(rows.agg(F.collect_set("month_start")).first()[0])
+            served_now = rows.where(F.isnotnull("prediction_id")).select(predictions.columns)
+            reported_now = rows.where(F.isnotnull("outcome_id")).select(reports.columns)
             concurrently(
                 batch.sparkSession,
-                lambda: served.append(new_predictions, batch_no),
-                lambda: reported.append(new_reports, batch_no),
+                lambda: served.append(served_now, batch_no),
+                lambda: reported.append(reported_now, batch_no),
+                lambda: relabel(served_now, reported_now, batch_no),
             )
-            history = (table.read(batch_no).where(concerned) for table in (served, reported))
-            changed = _changed_labels(new_predictions, new_reports, *history)
-            labels.upsert(changed, batch_no, remove=F.isnull(LABEL))
 
-    run_stream(predictions.unionByName(reports, allowMissingColumns=True), relabel, workspace, pace)
+    run_stream(predictions.unionByName(reports, allowMissingColumns=True), absorb, workspace, pace)
     return labels.read()
 
 
-def _changed_labels(
-    new_predictions: DataFrame, new_reports: DataFrame, predictions: DataFrame, reports: DataFrame
-) -> DataFrame:
-    """Label the new predictions and those with a new report; an undecided outcome gives null."""
+def _with_history(
+    served_now: DataFrame, reported_now: DataFrame, served: DataFrame, reported: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add the earlier predictions that a new report concerns, and the earlier reports on either."""
     key = list(OUTCOME_KEY)
-    reported_keys = new_reports.select(key).distinct()
-    revised = lookup_join(predictions, reported_keys, key, "left_semi")
-    affected = revised.unionByName(new_predictions).distinct()
-    touched_keys = reported_keys.union(new_predictions.select(key)).distinct()
-    in_force = latest_per_key(reports.join(touched_keys, key, "left_semi"), key, OUTCOME_RECENCY)
+    reported_keys = reported_now.select(key).distinct()
+    touched_keys = reported_keys.union(served_now.select(key)).distinct()
+    in_months = F.col("month_start").isin(touched_keys.agg(F.collect_set("month_start")).first()[0])
+    revised = lookup_join(served.where(in_months), reported_keys, key, "left_semi")
+    return (
+        materialize(revised.unionByName(served_now).distinct()),
+        reported.where(in_months).join(touched_keys, key, "left_semi").unionByName(reported_now),
+    )
+
+
+def _labels(predictions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Label predictions by their latest report; one that is undecided gives a null label."""
+    in_force = latest_per_key(reports, OUTCOME_KEY, OUTCOME_RECENCY)
     cell = f"if(churn_prediction, if({LABEL} = 1, 'tp', 'fp'), if({LABEL} = 1, 'fn', 'tn'))"
-    return lookup_join(affected, in_force, key, keys_like=predictions).selectExpr(
+    return lookup_join(predictions, in_force, OUTCOME_KEY).selectExpr(
         "prediction_id", KEY, "outcome_id", LABEL, f"{cell} AS confusion_cell"
     )

@@ -62,6 +62,13 @@ def test_large_vocabularies_are_joined_instead_of_inlined(spark, inputs, monkeyp
         features.linear_feature_matrix(spark, data_dir)
 
 
+def test_one_hot_of_a_wide_feature(spark, inputs):
+    rows = [customer(str(n), paymentmethod=f"method {n:03}") for n in range(100)]
+    data_dir = inputs.add(subscribers=[*rows, customer("-1", churn=None)])
+    one_hot = keyed(features.linear_feature_matrix(spark, data_dir), "customerid", "one_hot")
+    assert one_hot == {str(n): [int(n == slot) for slot in range(1, 100)] for n in range(-1, 100)}
+
+
 def test_training_sets_are_prepared_from_the_training_split(spark, customer_dir, customers, out):
     result = keyed(features.build_training_sets(spark, customer_dir, out.root), "customerid")
     labelled = brute_force.only_labelled(customers)
