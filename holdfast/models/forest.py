@@ -6,6 +6,7 @@ deep forest has millions of them, whereas its arrays take 20 bytes per node.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -14,7 +15,7 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,42 +105,35 @@ class Forest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet, validation: DataFrame | None = None) -> ForestModel:
-        """Fit the forest."""
-        spark, groves = training.rows.sparkSession, self._fit_groves(training)
-
-        def saved_nodes(number: int) -> DataFrame:
-            # MLlib shows the structure of its trees only in the Parquet files that it saves.
-            groves[number].save(path := new_shared_path(spark, "grove"))
-            tree_no = f"treeID * {len(groves)} + {number + 1} AS tree_no"
-            saved = spark.read.parquet(f"{path}/data")
-            return saved.selectExpr(tree_no, "nodeData.*", "nodeData.split.*")
-
-        saved = reduce(DataFrame.union, map_concurrently(spark, saved_nodes, range(len(groves))))
-        nodes = _as_nodes(saved, training.encoding.vocabularies, self.trees)
+        """Fit the forest, and keep its nodes on shared storage."""
+        spark = training.rows.sparkSession
+        nodes = _as_nodes(self._fit_groves(training), training.encoding.vocabularies, self.trees)
         return ForestModel(StoredTable(spark, new_shared_path(spark, "forest")).replace(nodes))
 
     def importances(self, training: TrainingSet) -> dict[str, float]:
-        """Fit the forest only to learn each feature's share of its trees' split gain."""
-        groves = self._fit_groves(training)
-        gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
-        return dict(zip(PREPARED, (gains / (gains.sum() or 1.0)).tolist()))
+        """Fit the forest only to learn each feature's share of the total split gain."""
+        gain = F.expr("sum(gain * (impurityStats[0] + impurityStats[1]))")
+        splits = self._fit_groves(training).where("featureIndex >= 0")
+        gains = dict(splits.groupBy("featureIndex").agg(gain).collect())
+        total = math.fsum(gains.values()) or 1.0
+        return {name: gains.get(index, 0.0) / total for index, name in enumerate(PREPARED)}
 
     def shortened(self, steps: int) -> Forest:
         """The same learner with ``steps`` trees."""
         return replace(self, trees=steps)
 
-    def _fit_groves(self, training: TrainingSet) -> list[RandomForestClassificationModel]:
-        """Fit the forest as several smaller ones side by side, each on all the rows.
+    def _fit_groves(self, training: TrainingSet) -> DataFrame:
+        """Fit the forest as several smaller ones side by side, and return all their nodes.
 
         MLlib sends all unfinished trees along with each of its jobs, and needs more jobs the more
         nodes there are. Its time thus grows much faster than the number of deep trees in one fit.
         """
         features = _feature_vector(training.encoding.vocabularies)
         rows = materialize(training.rows.select(features, LABEL, training.weight(self.balanced)))
-        count = min(_GROVES, self.trees)
+        spark, count = rows.sparkSession, min(_GROVES, self.trees)
 
-        def fit_grove(number: int) -> RandomForestClassificationModel:
-            return RandomForestClassifier(
+        def fit_grove(number: int) -> DataFrame:
+            grove = RandomForestClassifier(
                 labelCol=LABEL,
                 weightCol="weight",
                 numTrees=len(range(number, self.trees, count)),
@@ -150,8 +144,13 @@ class Forest:
                 cacheNodeIds=True,
                 seed=self.seed + (number << 32),
             ).fit(rows)
+            # MLlib shows the structure of its trees only in the Parquet files that it saves.
+            grove.save(path := new_shared_path(spark, "grove"))
+            tree_no = f"treeID * {count} + {number + 1} AS tree_no"
+            saved = spark.read.parquet(f"{path}/data")
+            return saved.selectExpr(tree_no, "nodeData.*", "nodeData.split.*")
 
-        return map_concurrently(rows.sparkSession, fit_grove, range(count))
+        return reduce(DataFrame.union, map_concurrently(spark, fit_grove, range(count)))
 
 
 def _feature_vector(vocabularies: Mapping[str, Sequence[str]]) -> Column:

@@ -31,6 +31,7 @@ class QualityLimits:
     missing_share_overall: float = 0.05
     churn_share: tuple[float, float] = (0.15, 0.50)
     total_charges_tolerance: float = 1.0
+    total_charges_relative_tolerance: float = 0.0
     expected_rows: int | None = None
 
 
@@ -61,8 +62,9 @@ def cell_rules(fields: Sequence[Field] = FIELDS) -> list[CellRule]:
 def consistency_rule(limits: QualityLimits = QualityLimits()) -> CellRule:
     """The total should be close to tenure times the monthly charge, to the cent."""
     gap = "round(abs(totalcharges - tenure * monthlycharges), 2)"
-    broken = f"(({gap} > {sql.literal(limits.total_charges_tolerance)}) IS TRUE)"
-    return CellRule("totalcharges", "consistency", broken)
+    relative = f"{sql.literal(limits.total_charges_relative_tolerance)} * abs(totalcharges)"
+    tolerance = f"greatest({sql.literal(limits.total_charges_tolerance)}, {relative})"
+    return CellRule("totalcharges", "consistency", f"(({gap} > {tolerance}) IS TRUE)")
 
 
 def require_columns(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql
@@ -135,7 +135,7 @@ def find_outages(probes: DataFrame, min_failures: int = 3) -> DataFrame:
     return outages.select("first_line_id", *by, "started_at", "failed_probes", "recovered_at")
 
 
-def _timed_by_day(events: DataFrame):
+def _timed_by_day(events: DataFrame) -> GroupedData:
     timed = events.where(F.isnotnull("latency_ms"))
     return timed.groupBy(F.to_date("event_time").alias("event_day"), "request_path")
 

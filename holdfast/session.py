@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # These can only be set when the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop its own checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the planning of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Fitting repeats the same few hundred generated classes for every fold and trial.

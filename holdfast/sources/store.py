@@ -7,6 +7,7 @@ nothing. Folders before the latest snapshot are not read again and may be expire
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,6 +24,8 @@ CHANGES_PER_SNAPSHOT = 32
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _VERSION, _REMOVED = "_version", "_removed"
 
+_log = logging.getLogger(__name__)
+
 
 class _Write(NamedTuple):
     version: int
@@ -128,6 +131,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_shared_path(spark, "run")
+        if not root:
+            _log.info("No output folder was given; writing to %s", self.root)
 
     def path(self, name: str) -> str:
         """The path of an output."""

@@ -27,19 +27,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_defaults(spark).read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal an input that only a few tasks can read out to all cores, ahead of costly work per row.
-
-    Rows are dealt by their first column. An input that keeps the cores busy by itself, as any large
-    one does, is returned as it is and without a shuffle.
-    """
+def has_few_readers(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` have too few row groups to keep half of the cores busy."""
     cores, readers = df.sparkSession.sparkContext.defaultParallelism, 0
     for file in df.inputFiles():
         size, row_groups = storage.parquet_layout(df.sparkSession, file)
         readers += max(min(row_groups, math.ceil(size / _MIN_TASK_BYTES)), 1)
         if 2 * readers >= cores:
-            return df
-    return df.repartition(cores, df.columns[0]) if readers else df
+            return False
+    return readers > 0
+
+
+def spread(df: DataFrame, files_like: DataFrame | None = None) -> DataFrame:
+    """Deal an input that only a few tasks can read out to all cores, ahead of costly work per row.
+
+    Rows are dealt by their first column. An input that keeps the cores busy by itself, as any large
+    one does, is returned without a shuffle. A stream is judged by the table ``files_like``.
+    """
+    if has_few_readers(df if files_like is None else files_like):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, df.columns[0])
+    return df
 
 
 def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

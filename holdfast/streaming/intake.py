@@ -45,8 +45,8 @@ def stream_ingest_archives(
             )
             archives.append(summary, batch_no)
 
-    arriving = zip_files(as_listing(read_stream(spark, data_dir, "raw_files", pace)))
-    run_stream(arriving, load, workspace, pace)
+    arriving = read_stream(spark, data_dir, "raw_files", pace, costly_rows=True)
+    run_stream(zip_files(as_listing(arriving)), load, workspace, pace)
     return archives.read()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import storage
 from holdfast.sources.store import StoredTable, Workspace
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import read_table, spread, table_path
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -32,14 +32,21 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """Read a table as a stream of its files. A table that is a single file is a stream of one."""
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, pace: Pace, costly_rows: bool = False
+) -> DataFrame:
+    """Read a table as a stream of its files. A table that is a single file is a stream of one.
+
+    ``costly_rows`` are spread over the cores if the table's files are too few to do that.
+    """
     path = storage.escape_glob(table_path(data_dir, name))
     if not storage.is_folder(spark, table_path(data_dir, name)):
         # A file source takes only folders and patterns, so the file's name is made a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    table = read_table(spark, data_dir, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    stream = reader.schema(table.schema).parquet(path)
+    return spread(stream, files_like=table) if costly_rows else stream
 
 
 def run_stream(stream: DataFrame, sink: Sink, workspace: Workspace, pace: Pace) -> None:

@@ -24,7 +24,8 @@ def stream_request_counters(
     Upserts into ``request_counters``.
     """
     workspace, by = Workspace(spark, out_dir), ["request_path", "status_code"]
-    events = request_events(read_stream(spark, data_dir, "service_logs", pace), *by, "latency_ms")
+    logs = read_stream(spark, data_dir, "service_logs", pace, costly_rows=True)
+    events = request_events(logs, *by, "latency_ms")
     counters = (
         events.withColumn("window_start", F.window("event_time", "5 minutes")["start"])
         .groupBy("window_start", *by)
@@ -50,7 +51,7 @@ def stream_error_alerts(
     Upserts into ``alerts``, and withdraws an alert when later lines bring its rates back down.
     """
     workspace = Workspace(spark, out_dir)
-    logs = read_stream(spark, data_dir, "service_logs", pace)
+    logs = read_stream(spark, data_dir, "service_logs", pace, costly_rows=True)
     events = request_events(logs, "status_code", paths=SCORING_PATHS).withColumn(
         "window_start", F.window("event_time", "1 hour", "15 minutes")["start"]
     )
