@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,59 +18,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.functions.arrays import to_lists, to_matrix
+from holdfast.functions.cells import DISTANCE_DECIMALS, Cells, nearest_points
 from holdfast.operators.ordering import top_per_group
 from holdfast.operators.skew import lookup_join
 from holdfast.runtime import materialize, shuffle_partitions
 
-# Distances that agree to this many decimals are ties, which go to the smaller id.
-DISTANCE_DECIMALS = 12
-
 _POINTS_PER_CELL = 200_000
-_POINTS_PER_LEAF = 64
-_QUERIES_PER_STEP = 20_000
 _SAMPLE_PER_CELL = 32
 _MAX_CELLS = 2**16
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """A k-d partition of space in heap order: node ``i`` splits into ``2i`` and ``2i + 1``."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, per_cell: int, at_least: int) -> _Cells:
-        """Halve at medians down to about ``per_cell`` points, leaving ``at_least`` on each side."""
-        count = 2 ** max(math.ceil(math.log2(max(len(points), 1) / per_cell)), 0)
-        axes, cuts = np.zeros(count, np.intp), np.full(count, np.inf)
-        pending = {1: points}
-        for node in range(1, count):
-            members = pending.pop(node)
-            if len(members):
-                for axis in np.argsort(-members.std(axis=0)):
-                    cut = np.median(members[:, axis])
-                    if at_least <= np.sum(members[:, axis] > cut) <= len(members) - at_least:
-                        axes[node], cuts[node] = axis, cut
-                        break
-            right = members[:, axes[node]] > cuts[node]
-            pending[2 * node], pending[2 * node + 1] = members[~right], members[right]
-        return cls(axes, cuts)
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a point's index and a cell that its ball may touch."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
-        for _ in range(len(self.cuts).bit_length() - 1):
-            cuts = self.cuts[nodes]
-            offsets = points[rows, self.axes[nodes]] - cuts
-            left, right = offsets <= radii[rows], (offsets > -radii[rows]) & np.isfinite(cuts)
-            rows = np.concatenate([rows[left], rows[right]])
-            nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
-        return rows, nodes
-
-
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Find each query's ``k`` nearest candidates other than itself.
+    """Find each query's ``k`` nearest candidates other than itself; ties go to the smaller id.
 
     Both inputs have a unique string ``id`` and a ``point``, an array of doubles. The result is the
     queries with ``neighbours``, nearest first: structs of the ``squared_distance`` and the
@@ -116,17 +73,17 @@ def _nearest_to_points(points: DataFrame, pool: DataFrame, k: int) -> DataFrame:
     return found.groupBy("point").agg(merged.alias("nearest"))
 
 
-def _fit_cells(pool: DataFrame, k: int) -> _Cells:
+def _fit_cells(pool: DataFrame, k: int) -> Cells:
     """Cut space by a bounded sample. The sample decides the balance only, never the result."""
     size = pool.count()
     wanted = max(shuffle_partitions(pool.sparkSession), size / _POINTS_PER_CELL)
     per_cell = max(_SAMPLE_PER_CELL, 4 * k)
     share = min(1.0, min(wanted, _MAX_CELLS) * per_cell / max(size, 1))
     sample = pool.select("point").sample(share, seed=0).toArrow()
-    return _Cells.fit(to_matrix(sample["point"]), per_cell, k)
+    return Cells.fit(to_matrix(sample["point"]), per_cell, k)
 
 
-def _with_cells(df: DataFrame, cells: _Cells) -> DataFrame:
+def _with_cells(df: DataFrame, cells: Cells) -> DataFrame:
     """Repeat each row for every ``cell`` within ``radius`` of its ``point``."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,48 +95,12 @@ def _with_cells(df: DataFrame, cells: _Cells) -> DataFrame:
 
 
 def _search_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
-    """Search one cell in the same two steps as the whole space, over leaves of a few points."""
     residents = residents.take(pc.sort_indices(pc.struct_field(residents["candidate"], "id")))
     queries, points = to_matrix(visitors["point"]), to_matrix(residents["point"])
-    k = min(k, len(points))
-    distances, picks = np.empty((len(queries), k)), np.empty((len(queries), k), np.intp)
-    if k and len(queries):
-        leaves = _Cells.fit(points, max(_POINTS_PER_LEAF, 4 * k), k)
-        members = dict(_grouped(*leaves.within(points, np.zeros(len(points)))))
-        for start in range(0, len(queries), _QUERIES_PER_STEP):
-            step = slice(start, start + _QUERIES_PER_STEP)
-            radii = np.zeros(len(queries[step]))
-            for _ in ("own leaf", "leaves within reach"):
-                visits = _grouped(*leaves.within(queries[step], radii))
-                distances[step], picks[step] = _scan(queries[step], points, visits, members, k)
-                radii = np.sqrt(distances[step, -1] + 10.0**-DISTANCE_DECIMALS)
+    distances, picks = nearest_points(queries, points, min(k, len(points)))
     found = pa.StructArray.from_arrays(
         [pa.array(distances.ravel()), residents["candidate"].combine_chunks().take(picks.ravel())],
         ["squared_distance", "candidate"],
     )
-    nearest = to_lists(found, len(queries), k)
+    nearest = to_lists(found, *picks.shape)
     return pa.table({"point": visitors["point"], "searched": visitors["cell"], "nearest": nearest})
-
-
-def _scan(
-    queries: np.ndarray,
-    points: np.ndarray,
-    visits: Iterable[tuple[int, np.ndarray]],
-    members: dict[int, np.ndarray],
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The squared distances and indexes of each query's nearest points in the leaves it visits."""
-    # Complex numbers sort by their real part and then their imaginary part: distance, then index.
-    best = np.full((len(queries), k), complex(np.inf, 0))
-    for leaf, rows in visits:
-        gaps = queries[rows, None, :] - points[members[leaf]]
-        ranked = np.einsum("ijk,ijk->ij", gaps, gaps).round(DISTANCE_DECIMALS) + 1j * members[leaf]
-        best[rows] = np.partition(np.hstack([best[rows], ranked]), k - 1, axis=1)[:, :k]
-    best.sort(axis=1)
-    return best.real, best.imag.astype(np.intp)
-
-
-def _grouped(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(cells)
-    names, starts = np.unique(cells[order], return_index=True)
-    return zip(names, np.split(rows[order], starts[1:]))

@@ -13,7 +13,7 @@ from holdfast.runtime import shuffle_partitions
 
 # Keys with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS = 256
-_TRACKED_KEYS = 256
+_TRACKED_KEYS = 1_024
 _SALT = "_salt"
 
 
@@ -53,6 +53,7 @@ def lookup_join(
 
 def _hot_keys(facts: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces to split each key that overfills a shuffle partition."""
-    rows, frequent = facts.selectExpr("count(*)", f"approx_top_k({key}, {_TRACKED_KEYS})").first()
+    sketch = f"approx_top_k({key}, {_TRACKED_KEYS}, {_TRACKED_KEYS})"
+    rows, frequent = facts.selectExpr("count(*)", sketch).first()
     fair_share = max(rows / shuffle_partitions(facts.sparkSession), MIN_HOT_ROWS)
     return {item: math.ceil(2 * size / fair_share) for item, size in frequent if size > fair_share}
