@@ -18,6 +18,8 @@ START_SETTINGS = {
 }
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Customer rows compress so well that a megabyte of them is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a method above 8,000 bytes, which a rule on twenty columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Of a repeated JSON key, the last value counts.
