@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -23,13 +24,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     if options.command == "describe":
         print(inspect.getdoc(job))
+        for argument in list(inspect.signature(job).parameters.values())[2:]:
+            print(f"  {argument.name} = {argument.default!r}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.out) if writes else job(spark, options.data)
+    arguments = {name: _value(text) for name, text in options.set}
+    if "out_dir" in inspect.signature(job).parameters:
+        arguments["out_dir"] = options.out
+    result = job(spark, options.data, **arguments)
     if options.out:
         result = Workspace(spark, options.out).publish("result", result)
     result.show(options.rows, truncate=40)
@@ -46,7 +51,9 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--out", help="the folder for the job's outputs and its result")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    run.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    pair = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+    run.add_argument("--conf", help="a Spark setting", **pair)
+    run.add_argument("--set", help="an argument of the job, as JSON or plain text", **pair)
     run.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     return parser
 
@@ -56,3 +63,10 @@ def _setting(text: str) -> tuple[str, str]:
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
     return key, value
+
+
+def _value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text

@@ -9,14 +9,14 @@ from holdfast.operators import profiling
 from holdfast.operators.quality import QualityLimits, quality_report, require_columns
 from holdfast.schema import CATEGORICALS, FIELD_NAMES, NUMERIC_BOUNDS, NUMERICS, TARGET
 from holdfast.sources.store import Workspace
-from holdfast.sources.tables import read_labelled, read_subscribers, read_table, spread
+from holdfast.sources.tables import read_labelled, read_snapshot, read_subscribers, spread
 
 
 def validate_snapshot(
     spark: SparkSession, data_dir: str, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """Hold the snapshot that training reads to the same rules as a delivery."""
-    customers = read_table(spark, data_dir, "subscribers")
+    customers = read_snapshot(spark, data_dir)
     require_columns(customers.columns, FIELD_NAMES)
     as_text = spread(customers).selectExpr(*(f"string({name}) AS {name}" for name in FIELD_NAMES))
     report = quality_report(as_text, limits=limits).drop("reason")
@@ -28,7 +28,7 @@ def profile_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the report to ``column_profile``.
     """
-    customers = read_table(spark, data_dir, "subscribers")
+    customers = read_snapshot(spark, data_dir)
     report = profiling.profile(customers, NUMERICS, [*CATEGORICALS, TARGET])
     return Workspace(spark, out_dir).publish("column_profile", report)
 

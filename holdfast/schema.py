@@ -53,6 +53,8 @@ TARGET = "churn"
 LABEL = "churned"
 SEED = 42
 MISSING_SEGMENT = "(missing)"
+# What a refreshed snapshot remembers about where each row came from.
+SNAPSHOT_HISTORY = ("change_kind", "exported_at", "record_id")
 
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 FEATURE_FIELDS = tuple(field for field in FIELDS if field.name not in (KEY, TARGET))

@@ -1,4 +1,8 @@
-"""The input tables: one Parquet file or folder per table, named ``<data_dir>/<table>.parquet``."""
+"""The input tables: one Parquet file or folder per table, named ``<data_dir>/<table>.parquet``.
+
+A table of the same name that a job has published in that folder takes precedence. So jobs can be
+chained by letting them write to the folder that they read from.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import encode_target
-from holdfast.schema import LABEL
+from holdfast.schema import LABEL, SNAPSHOT_HISTORY
 from holdfast.session import with_defaults
 from holdfast.sources import storage
 from holdfast.sources.files import as_listing
+from holdfast.sources.store import Workspace
 
 # Spark gives no task less of a file than this.
 _MIN_TASK_BYTES = 4 * 1024 * 1024
@@ -24,7 +29,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
-    return with_defaults(spark).read.parquet(table_path(data_dir, name))
+    published = Workspace(with_defaults(spark), data_dir).table(name)
+    if published.exists():
+        return published.read()
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table."""
+    plain = storage.glob(spark, storage.escape_glob(table_path(data_dir, name)))
+    return bool(plain) or Workspace(spark, data_dir).table(name).exists()
 
 
 def has_few_readers(df: DataFrame) -> bool:
@@ -49,9 +63,14 @@ def spread(df: DataFrame, files_like: DataFrame | None = None) -> DataFrame:
     return df
 
 
+def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer snapshot, without the columns in which a refreshed one keeps its history."""
+    return read_table(spark, data_dir, "subscribers").drop(*SNAPSHOT_HISTORY)
+
+
 def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer snapshot, with the target encoded as ``churned`` (null while unknown)."""
-    return read_table(spark, data_dir, "subscribers").withColumn(LABEL, F.expr(encode_target()))
+    return read_snapshot(spark, data_dir).withColumn(LABEL, F.expr(encode_target()))
 
 
 def labelled(customers: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def test_run_stores_the_result(spark, customer_dir, customers, out, job):
     assert out.read("result").count() == len(customers)
 
 
+def test_run_passes_arguments_to_the_job(spark, customer_dir, out):
+    groups = 'groups=["demographic"]'
+    main(["run", "select_features", "--data", customer_dir, "--out", out.root, "--set", groups])
+    assert out.read("result").columns[1:-1] == ["gender", "seniorcitizen", "partner", "dependents"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
