@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import sql
 from holdfast.functions.features import DERIVED_FORMULAS
-from holdfast.operators.statistics import column_moments, column_quartiles
+from holdfast.operators.statistics import column_moments, column_quartiles, is_constant
 from holdfast.runtime import concurrently
 from holdfast.schema import FEATURE_GROUPS, INTERNET_SERVICES, KEY, LABEL, NO_INTERNET
 
@@ -102,7 +102,9 @@ def correlated_pairs(
         }
         for a, b in combinations(columns, 2)
     )
-    spreads = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    is_pair = F.isnotnull("a") & F.isnotnull("b")
+    flat_a, flat_b = (is_constant(F.when(is_pair, F.col(side))) for side in ("a", "b"))
+    spreads = F.when(~(flat_a | flat_b), F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b")))
     measured = (
         df.selectExpr(sql.rows_of(cells))
         .groupBy("feature_a", "feature_b")

@@ -18,6 +18,7 @@ from holdfast.functions.numbers import seeded_hash, seeded_uniform
 from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.operators.ordering import banded_rank, hash_band
 from holdfast.operators.skew import lookup_join
+from holdfast.operators.statistics import column_moments
 from holdfast.runtime import concurrently, materialize
 from holdfast.schema import KEY, LABEL, NUMERICS, SEED
 
@@ -55,8 +56,8 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = NUMERICS) -> DataFrame
 def with_point(df: DataFrame, columns: Sequence[str] = NUMERICS) -> DataFrame:
     """The rows that have all ``columns``, with these as a ``point`` in standard deviations."""
     complete = complete_rows(df, columns)
-    deviations = complete.select(*map(F.stddev_pop, columns)).first()
-    scaled = (F.col(name) / (deviation or 1.0) for name, deviation in zip(columns, deviations))
+    deviations = {name: row.stddev for name, row in column_moments(complete, columns).items()}
+    scaled = (F.col(name) / (deviations.get(name) or 1.0) for name in columns)
     return complete.withColumn("point", F.array(*scaled))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql
@@ -74,11 +74,16 @@ def column_quartiles(
     return {row.feature: row for row in quartiles.collect()}
 
 
+def is_constant(value: Column | str) -> Column:
+    """An aggregate. A spread of 0 is no such test, as merging the tasks' sums adds rounding."""
+    return F.min(value) == F.max(value)
+
+
 def moments(cells: DataFrame) -> DataFrame:
     """``mean``, population ``stddev``, ``minimum`` and ``maximum`` of stacked columns."""
     return cells.groupBy("feature").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("stddev"),
+        F.when(is_constant("value"), F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(is_constant("value"), 0.0).otherwise(F.stddev_pop("value")).alias("stddev"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import documents, sql
 from holdfast.functions.times import parse_utc
+from holdfast.sources.copies import drop_copies
 
 # The columns of a request event, with the log key and the JSON type that each is read from.
 _LOG_KEYS = {
@@ -53,5 +54,4 @@ def request_events(
     events = parse_lines(logs, wanted).where(F.col("line_kind") == "request")
     if paths is not None:
         events = events.where(F.col("request_path").isin(*paths))
-    events = events.select("line_id", "event_time", *columns)
-    return events.dropDuplicates(["line_id"]) if events.isStreaming else events.distinct()
+    return drop_copies(events.select("line_id", "event_time", *columns), "line_id")

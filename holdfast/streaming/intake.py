@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import strip
 from holdfast.models.registry import production_model
 from holdfast.schema import TARGET
+from holdfast.sources.copies import drop_copies
 from holdfast.sources.csv_files import load_first_csv, records_of
 from holdfast.sources.files import as_listing, zip_files
 from holdfast.sources.requests import ACCEPTED, explode_records, judge_requests
@@ -70,5 +71,5 @@ def stream_score_requests(
             quarantine.append(rejected, batch_no)
 
     requests = read_stream(spark, data_dir, "scoring_requests", pace)
-    run_stream(requests.dropDuplicates(["request_id"]), answer, workspace, pace)
+    run_stream(drop_copies(requests, "request_id"), answer, workspace, pace)
     return log.read()

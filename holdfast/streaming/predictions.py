@@ -13,6 +13,7 @@ from holdfast.operators.skew import lookup_join
 from holdfast.operators.snapshots import latest_per_key
 from holdfast.runtime import concurrently, materialize
 from holdfast.schema import KEY, LABEL
+from holdfast.sources.copies import drop_copies
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_table
 from holdfast.streaming.runner import Pace, cached, keep_current, read_stream, run_stream
@@ -54,12 +55,9 @@ def stream_prediction_drift(
     )
     scores = validation.where(F.isnotnull("probability")).select(KEY, "probability").distinct()
     baseline = [share or 0.0 for share in scores.agg(score_shares("probability")).first()[0]]
-    predictions = (
-        read_stream(spark, data_dir, "prediction_log", pace)
-        .withColumn("score_day", F.to_date("scored_at"))
-        .select("prediction_id", "score_day", "churn_probability", "threshold")
-        .dropDuplicates(["prediction_id"])
-    )
+    log = read_stream(spark, data_dir, "prediction_log", pace)
+    columns = ["prediction_id", "date(scored_at) AS score_day", "churn_probability", "threshold"]
+    predictions = drop_copies(log.selectExpr(*columns), "prediction_id")
     days = with_score_psi(summarize_scores(predictions, ["score_day"]), F.lit(baseline)).selectExpr(
         "score_day", "predictions", "flagged_rate", "psi", "drifted AS shift_warning"
     )

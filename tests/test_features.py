@@ -52,6 +52,16 @@ def test_columns_without_training_values_or_spread(spark, inputs):
     assert keyed(clipped, *clipped.columns)["new"] == (5.0, 0.1, 500.0, True)
 
 
+def test_a_constant_stays_constant_across_tasks(spark, inputs):
+    for size in (3, 7, 11, 49):
+        rows = [customer(f"{size}-{n}", tenure=n, monthlycharges=0.1) for n in range(size)]
+        data_dir = inputs.add(subscribers=rows)
+    z_scores = keyed(features.outliers_zscore(spark, data_dir), "customerid", "monthlycharges_z")
+    assert list(z_scores.values()) == [0.0] * 70
+    pairs = features.correlation_filter(spark, data_dir).where("feature_a = 'monthlycharges'")
+    assert set(keyed(pairs, "feature_b", "correlation").values()) == {None}
+
+
 def test_large_vocabularies_are_joined_instead_of_inlined(spark, inputs, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_MODEL_CATEGORIES", 50)
     rows = [customer(f"c{n}", paymentmethod=f"method {min(n, 199):03}") for n in range(600)]
