@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that tasks do not mistake a shared folder for a local one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself when it is used as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.runtime import map_concurrently, new_shared_path
 from holdfast.sources import storage
+from holdfast.sources.zone import FileZone
 
 # A keyed table is rewritten as a snapshot after this many changes, which bounds the cost of a read.
 CHANGES_PER_SNAPSHOT = 32
@@ -146,6 +147,10 @@ class Workspace:
         """An output table, which need not exist yet."""
         return StoredTable(self.spark, self.path(name), key)
 
+    def zone(self, name: str) -> FileZone:
+        """A folder for plain files, which need not exist yet."""
+        return FileZone(storage.qualified(self.spark, self.path(name)))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of an output table."""
         return self.table(name).read()

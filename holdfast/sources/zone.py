@@ -27,6 +27,8 @@ _STAGING_FOLDER = "_partial"
 # Errors that the path itself causes. Any other one may pass, and is left to Spark's task retries.
 _PATH_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENOTEMPTY, errno.ENAMETOOLONG}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 class UnwritablePath(Exception):
     """A path leads outside the zone, or no file or folder can have it."""
@@ -156,9 +158,11 @@ class FileZone:
                 yield path, info.type == fs.FileType.Directory, info.size
 
     def _connect(self) -> tuple[fs.FileSystem, str]:
-        if "://" in self.root:
-            return fs.FileSystem.from_uri(self.root)
-        return fs.LocalFileSystem(), self.root
+        if "://" not in self.root:
+            return fs.LocalFileSystem(), self.root
+        if self.root not in _connections:
+            _connections[self.root] = fs.FileSystem.from_uri(self.root)
+        return _connections[self.root]
 
     @contextlib.contextmanager
     def _inside(self, path: str) -> Iterator[str]:
