@@ -7,6 +7,7 @@ deep forest has millions of them, whereas its arrays take 20 bytes per node.
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -36,6 +37,9 @@ _MAX_BINS = 32
 _GROVES = 8
 _CONDITION = ("feature", "cut", "categories")
 
+# Every running fit caches its own copy of the rows, however many folds or trials ask for forests.
+_running_groves = threading.BoundedSemaphore(_GROVES)
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -133,7 +137,7 @@ class Forest:
         spark, count = rows.sparkSession, min(_GROVES, self.trees)
 
         def fit_grove(number: int) -> DataFrame:
-            grove = RandomForestClassifier(
+            estimator = RandomForestClassifier(
                 labelCol=LABEL,
                 weightCol="weight",
                 numTrees=len(range(number, self.trees, count)),
@@ -143,9 +147,11 @@ class Forest:
                 minInstancesPerNode=self.min_leaf_rows,
                 cacheNodeIds=True,
                 seed=self.seed + (number << 32),
-            ).fit(rows)
+            )
             # MLlib shows the structure of its trees only in the Parquet files that it saves.
-            grove.save(path := new_shared_path(spark, "grove"))
+            path = new_shared_path(spark, "grove")
+            with _running_groves:
+                estimator.fit(rows).save(path)
             tree_no = f"treeID * {count} + {number + 1} AS tree_no"
             saved = spark.read.parquet(f"{path}/data")
             return saved.selectExpr(tree_no, "nodeData.*", "nodeData.split.*")
