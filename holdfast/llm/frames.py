@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.runtime import new_shared_path
 
@@ -51,6 +54,11 @@ def concat_bytes(pieces: Column) -> Column:
     return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of DDL columns, for a task that builds batches of them."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``df`` does not have."""
     taken = {column.lower() for column in df.columns}

@@ -5,16 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, quality_rules, simhash, suffix_dedup
+from holdfast.llm import bpe, quality_rules, simhash, suffix_dedup, warc
+from holdfast.llm.capture_index import CaptureIndex
+from holdfast.llm.decontamination import flag_contaminated
 from holdfast.llm.frames import text_of
+from holdfast.llm.html_examples import example_pages
+from holdfast.llm.main_text import extract_main_text, fit_block_tree
+from holdfast.llm.toxicity import fit_toxicity
+from holdfast.llm.url_examples import example_urls
+from holdfast.llm.url_filter import Rule, fit_url_classifier, judge_urls
+from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_table, spread
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+# One document in this many keeps its label from the toxicity model.
+HOLD_OUT_ONE_IN = 5
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and texts of ``documents``."""
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, URLs and markup of ``pages``."""
+    return spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of either form."""
     vocabulary, ids = bpe.Vocabulary.load(rank_file), F.col("token_ids")
@@ -58,3 +81,47 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the held-out labels."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_ONE_IN).eqNullSafe(0)
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of ``benchmark``, and of how many items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_documents(spark, data_dir), benchmark).select(
+        "doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "fewest_edits"
+    )
+
+
+def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. The words of the pages themselves split the host names."""
+    pages = read_pages(spark, data_dir)
+    prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    judged = judge_urls(pages, fit_url_classifier(example_urls(spark), prose), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def archive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive and index all pages, then look every URL up and describe the records read back.
+
+    Writes the folder ``archives`` and the capture index.
+    """
+    out, pages = Workspace(spark, out_dir), read_pages(spark, data_dir)
+    archives = out.zone("archives")
+    index = CaptureIndex(out).build(warc.write_archives(pages, archives))
+    records = warc.read_records(index.lookup(pages), archives)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    extracted = extract_main_text(read_pages(spark, data_dir), fit_block_tree(example_pages(spark)))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
