@@ -5,11 +5,13 @@ text. Variants know each value's JSON type, but cost several times as much. So :
 takes the result of ``from_json`` where that is beyond doubt, and a variant for the other rows.
 
 Both parsers ignore whatever follows the first value. To notice such text, they are given it inside
-a frame whose end they must reach.
+a frame that must come out with just its own two keys. The keys are random, so no text can forge the
+frame's end or overwrite its content.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -22,6 +24,7 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
     'columnNameOfCorruptRecord', 'error')"""
 # What ``from_json`` makes of an array, an object, a boolean or a number in place of a string.
 _LIKE_NO_STRING = r"(?m)^(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*+)$)"
+_VALUE_KEY, _END_KEY = (f"k{secrets.token_hex(8)}" for _ in range(2))
 
 
 class JsonType(NamedTuple):
@@ -88,11 +91,13 @@ def array_of(item: JsonType) -> JsonType:
 
 def with_object(df: DataFrame, text: str, kind: JsonType, name: str) -> DataFrame:
     """Add the JSON object in column ``text`` as the struct ``name``; null for any other text."""
-    frame = f"value array<{kind.dtype}>, complete boolean, error string"
-    parsed = with_evaluated(df, {"_fast": f"from_json({_framed(text)}, '{frame}', {_STRICT})"})
-    is_certain = f"""_fast.error IS NULL AND _fast.complete AND size(_fast.value) = 1
-        AND {kind.witness("get(_fast.value, 0)")} NOT RLIKE {literal(_LIKE_NO_STRING)}"""
-    value = f"if({is_certain}, get(_fast.value, 0), {kind.read(_variant(text))})"
+    schema = f"{_VALUE_KEY} map<string, array<{kind.dtype}>>, error string"
+    document = f"""concat('{{"{_VALUE_KEY}": ', {_framed(text)}, '}}')"""
+    parsed = with_evaluated(df, {"_fast": f"from_json({document}, '{schema}', {_STRICT})"})
+    is_whole, content = _unframe(f"_fast.{_VALUE_KEY}")
+    is_certain = f"""_fast.error IS NULL AND {is_whole}
+        AND {kind.witness(content)} NOT RLIKE {literal(_LIKE_NO_STRING)}"""
+    value = f"if({is_certain}, {content}, {kind.read(_variant(text))})"
     return with_evaluated(parsed, {name: value}).drop("_fast")
 
 
@@ -104,13 +109,20 @@ def string_at(text: str, dotted_key: str) -> str:
 
 
 def _framed(text: str) -> str:
-    return f"""concat('{{"value": [', {text}, '], "complete": true}}')"""
+    return f"""concat('{{"{_VALUE_KEY}": [', {text}, '], "{_END_KEY}": []}}')"""
+
+
+def _unframe(frame: str) -> tuple[str, str]:
+    """Whether a frame, parsed as a map, held exactly one value; and that value."""
+    values = f"try_element_at({frame}, '{_VALUE_KEY}')"
+    has_ended = f"size({frame}) = 2 AND map_contains_key({frame}, '{_END_KEY}')"
+    return f"{has_ended} AND size({values}) = 1", f"get({values}, 0)"
 
 
 def _variant(text: str) -> str:
-    frame = "struct<value: array<variant>, complete: boolean>"
-    parsed = f"try_cast(try_parse_json({_framed(text)}) AS {frame})"
-    return _let(parsed, "if(it.complete AND size(it.value) = 1, it.value[0], NULL)")
+    parsed = f"try_cast(try_parse_json({_framed(text)}) AS map<string, array<variant>>)"
+    is_whole, content = _unframe("it")
+    return _let(parsed, f"if({is_whole}, {content}, NULL)")
 
 
 def _let(value: str, body: str) -> str:
