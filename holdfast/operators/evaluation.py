@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql
-from holdfast.operators.ordering import log_odds_band, probability_band, running_totals
+from holdfast.operators.ordering import in_ranges, running_totals, with_range_band
 from holdfast.schema import LABEL
 
 DEFAULT_THRESHOLD = 0.5
@@ -65,11 +65,11 @@ def exact_auc(
 ) -> DataFrame:
     """The share of churner and non-churner pairs that ``score`` orders rightly, ties counting half.
 
-    ``score`` is ``probability`` or a column of log-odds. Pairs within a narrow band of scores are
-    counted by the task that holds the band, and pairs across bands from the bands' totals. The SQL
-    expressions in ``sums``, which must include ``positives`` and ``negatives``, are totalled too.
+    ``score`` is ``probability`` or a column of log-odds. The distinct scores are cut into bands of
+    equal size. Pairs within a band are counted by its task, and pairs across bands from the bands'
+    totals. The SQL expressions in ``sums``, which must include ``positives`` and ``negatives``, are
+    totalled too.
     """
-    band = (probability_band if score == "probability" else log_odds_band)(scored, score)
     totals = [F.expr(f"sum({name}) AS {name}") for name in sums]
 
     def merge(parts: DataFrame, into: Sequence[str], order: str) -> DataFrame:
@@ -82,9 +82,9 @@ def exact_auc(
         scored.selectExpr(*by, score, *sql.named(sums))
         .groupBy(*by, score)
         .agg(*totals)
-        .withColumns({"wins": F.expr("0.5D * positives * negatives"), "band": band})
+        .withColumn("wins", F.expr("0.5D * positives * negatives"))
     )
-    groups = merge(merge(ties, [*by, "band"], score), by, "band")
+    groups = merge(merge(in_ranges(ties, [*by, score], "band"), [*by, "band"], score), by, "band")
     return groups.selectExpr(*by, *sums, "try_divide(wins, double(positives) * negatives) AS auc")
 
 
@@ -134,8 +134,8 @@ def roc_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *(F.expr(f"sum({count}) AS {name}") for name, count in _CLASS_COUNTS.items())
     )
     amounts = {"point_no": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")}
-    band = -probability_band(scored, "threshold")
-    points = running_totals(counts, by, [F.desc("threshold")], band, amounts)
+    ranged = with_range_band(counts, [*by, F.desc("threshold")], "band")
+    points = running_totals(ranged, by, [F.desc("threshold")], F.col("band"), amounts)
     return points.withColumn("positives", F.col("tp_total")).selectExpr(
         *by,
         "point_no",

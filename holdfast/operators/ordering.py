@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from holdfast.functions import sql
 from holdfast.runtime import materialize, shuffle_partitions, try_broadcast
 
+# A band with more values than this is sorted by several tasks.
+MAX_BAND_VALUES = 250_000
+
 _BAND = "_band"
 
 
@@ -30,30 +33,24 @@ def magnitude_band(df: DataFrame, value: str) -> Column:
     return F.expr(f"if({value} = 0, 0, bigint(signum({value})) * {steps})")
 
 
-def log_odds_band(df: DataFrame, log_odds: str) -> Column:
-    """Bands of equal width, for model margins."""
-    return F.expr(f"floor(greatest(least({log_odds}, 750), -750) * {_resolution(df)})")
-
-
-def probability_band(df: DataFrame, probability: str) -> Column:
-    """Bands of equal width in log-odds, which stay narrow where scores crowd near 0 and 1."""
-    ends = [(f"{probability} <= 0", "-750"), (f"{probability} >= 1", "750")]
-    return log_odds_band(df, sql.case(ends, f"ln({probability} / (1 - {probability}))"))
-
-
 def hash_band(df: DataFrame, draw: Column | str) -> Column:
     """Bands of equal width, for 64-bit hashes."""
     return F.shiftright(draw, 64 - (_resolution(df) - 1).bit_length())
 
 
-def with_range_band(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def in_ranges(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add bands of equal size for an order of any type, found by Spark's range partitioning.
 
-    The bounds come from a sample, so the result is materialized to pin them. Each of its partitions
-    is one band, sorted. ``df`` is evaluated twice.
+    Each partition of the result is one band. The bounds come from a sample and may differ between
+    evaluations, so a plan may read the result only once. ``df`` is evaluated twice.
     """
     ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
-    return materialize(ranges.sortWithinPartitions(*order).withColumn(name, F.spark_partition_id()))
+    return ranges.sortWithinPartitions(*order).withColumn(name, F.spark_partition_id())
+
+
+def with_range_band(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """As :func:`in_ranges`, but materialized, which pins the bounds."""
+    return materialize(in_ranges(df, order, name))
 
 
 def running_totals(
@@ -118,7 +115,7 @@ def order_statistics(
     ``positions`` are SQL expressions over the group's ``value_count`` and ``null_count``. The
     result has these two columns and ``picked``, a map from position to value, for each group in
     which some position exists. A first pass counts the bands, and a second one sorts only the
-    distinct values of the bands that hold a wanted position.
+    distinct values of the bands that hold a wanted position, cutting crowded ones into ranges.
     """
     banded = df.select(_band_key(by, band).alias(_BAND), F.col(value).alias("_value"))
     earlier_bands, all_bands = _across_bands(by)
@@ -136,17 +133,27 @@ def order_statistics(
         .selectExpr(
             _BAND,
             "_before",
+            "_values",
             "value_count",
             "null_count",
             f"explode(filter(array_distinct(array({', '.join(positions)})), {in_band})) _position",
         )
     )
+    is_crowded = True
     if (few := try_broadcast(wanted)) is not None:
         wanted, banded = few, banded.join(few, _BAND, "left_semi")
+        is_crowded = not few.where(F.col("_values") > MAX_BAND_VALUES).isEmpty()
     counts = banded.where(F.isnotnull("_value")).groupBy(_BAND, "_value").count()
+    if is_crowded:
+        renamed = counts.withColumnRenamed(_BAND, "_of")
+        ranged = with_range_band(renamed, ["_of", "_value"], "_range")
+        amounts = {"_through": F.col("count")}
+        counts = running_totals(ranged, ["_of"], ["_value"], F.col("_range"), amounts)
+        counts = counts.withColumnRenamed("_of", _BAND)
+    else:
+        counts = counts.withColumn("_through", F.sum("count").over(_within_band(["_value"])))
     return (
-        counts.withColumn("_through", F.sum("count").over(_within_band(["_value"])))
-        .join(wanted, _BAND)
+        counts.join(wanted, _BAND)
         .where("_position - _before BETWEEN _through - count AND _through - 1")
         .groupBy(*(F.col(_BAND)[name].alias(name) for name in by), "value_count", "null_count")
         .agg(F.expr("map_from_entries(collect_list(struct(_position, _value)))").alias("picked"))

@@ -4,14 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.operators import ordering
+from holdfast.operators.evaluation import exact_auc, roc_points
 from holdfast.operators.skew import lookup_join
-from holdfast.operators.statistics import exact_quantiles
-from holdfast.runtime import small_frame
+from holdfast.operators.statistics import column_quartiles, exact_quantiles
+from holdfast.runtime import materialize, small_frame
 from tests.support.compare import assert_same_rows, keyed, rows_of
 
 LEVELS = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
@@ -83,3 +85,23 @@ def test_salted_join_spreads_the_hot_key(spark):
     joined = lookup_join(facts, session.range(30_000).toDF("key"), ["key"])
     sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < 10_000
+
+
+def test_scores_in_a_narrow_range_are_spread_and_exact(spark):
+    dice, size = np.random.default_rng(0), 1_000_000
+    scores = 0.5 + 1e-4 * (1 + dice.permutation(size)) / size
+    labels = np.int32(dice.random(size) < (scores - 0.5) * 1e4)
+    table = pa.table({"churned": labels, "probability": scores})
+    scored = materialize(spark.createDataFrame(table))
+
+    ranged = ordering.in_ranges(scored, ["probability"], "band")
+    bands = keyed(ranged.groupBy("band").count(), "band", "count").values()
+    assert len(bands) == 8 and max(bands) < 1.5 * size / 8
+    in_order = labels[np.argsort(scores)]
+    wins = np.cumsum(1 - in_order, dtype=np.int64) @ in_order
+    expected = wins / labels.sum() / (size - labels.sum())
+    assert exact_auc(scored, []).first().auc == pytest.approx(expected, abs=1e-12)
+    curve = roc_points(scored).select("point_no", "tp").toArrow().sort_by("point_no")
+    assert np.array_equal(curve["tp"], np.cumsum(in_order[::-1]))
+    median = column_quartiles(scored, ["probability"])["probability"].median
+    assert median == pytest.approx(np.median(scores), abs=1e-15)
