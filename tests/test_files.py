@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from holdfast.functions.text import MISSING_TOKENS
 from holdfast.plans import end_to_end, files, ingestion
 from holdfast.sources.archives import Archive, check_integrity
-from holdfast.sources.csv_files import describe_csv, load_csv, load_first_csv, read_records
+from holdfast.sources.csv_files import describe_csv, load_csv, load_first_csv
+from holdfast.sources.csv_parsing import read_records
 from holdfast.sources.files import ListedFile, checksum
 from holdfast.sources.tables import read_listing
 from holdfast.sources.zone import FileZone
