@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,19 +29,34 @@ Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder below ``spark.checkpoint.dir``.
+    """Return this application's folder below ``spark.checkpoint.dir``, or else in the warehouse.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may name neither. It gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _in_warehouse(spark, "_checkpoints")
+        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdfast-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="holdfast-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+def new_output_path(spark: SparkSession) -> str:
+    """Name an unused folder for a job's outputs: in the warehouse, if the session has set one."""
+    return _in_warehouse(spark, f"run-{uuid.uuid4().hex}") or new_shared_path(spark, "run")
+
+
+def _in_warehouse(spark: SparkSession, name: str) -> str | None:
+    """None for Spark's default warehouse, which lies in one machine's working directory."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "").rstrip("/")
+    is_default = unquote(warehouse) in ("", f"file:{os.path.abspath('spark-warehouse')}")
+    return None if is_default else f"{warehouse}/holdfast/{name}"
+
+
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
     """Name a folder on shared storage that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.runtime import map_concurrently, new_shared_path
+from holdfast.runtime import map_concurrently, new_output_path
 from holdfast.sources import storage
 from holdfast.sources.zone import FileZone
 
@@ -131,7 +131,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_shared_path(spark, "run")
+        self.root = str(root).rstrip("/") if root else new_output_path(spark)
         if not root:
             _log.info("No output folder was given; writing to %s", self.root)
 
