@@ -1,4 +1,8 @@
-"""Jobs that check the files of the raw zone without changing them."""
+"""Jobs that check the files of the raw zone without changing them.
+
+Each reads the real ``folder`` that it is given, such as the one that an ingestion has just filled,
+or else the table ``raw_files``.
+"""
 
 from __future__ import annotations
 
@@ -11,63 +15,69 @@ from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_listing, read_table, spread
 
 
-def validate_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_datasets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Judge whether each dataset exists, is large enough and holds its required files.
 
     Writes the verdicts with their reasons to ``dataset_verdicts``.
     """
-    verdicts = file_checks.dataset_verdicts(*_settings_and_listing(spark, data_dir))
+    verdicts = file_checks.dataset_verdicts(*_settings_and_listing(spark, data_dir, folder))
     return Workspace(spark, out_dir).publish("dataset_verdicts", verdicts).drop("reason")
 
 
-def required_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_files_check(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Check that each file that a dataset requires exists and reaches the minimum size."""
-    return file_checks.check_required_files(*_settings_and_listing(spark, data_dir))
+    return file_checks.check_required_files(*_settings_and_listing(spark, data_dir, folder))
 
 
-def discover_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the CSV files below each dataset's folder in path order, and the datasets with none."""
-    return file_checks.find_csv_files(*_settings_and_listing(spark, data_dir))
+    return file_checks.find_csv_files(*_settings_and_listing(spark, data_dir, folder))
 
 
-def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_checksums(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compare each downloaded archive with the SHA-256 that its publisher claims."""
-    return file_checks.verify_archives(*_settings_and_listing(spark, data_dir))
+    return file_checks.verify_archives(*_settings_and_listing(spark, data_dir, folder))
 
 
-def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_checksums(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Give the size and the SHA-256, SHA-1 and MD5 digests of every file."""
     digests = (checksum(name).alias(name) for name in ("sha256", "sha1", "md5"))
-    return files_of(read_listing(spark, data_dir)).select("file_path", "size_bytes", *digests)
+    files = files_of(read_listing(spark, data_dir, folder))
+    return files.select("file_path", "size_bytes", *digests)
 
 
-def zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_members(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the files inside every sound archive with size and digest, without unpacking them."""
-    archives = inspect_archives(spread(zip_files(read_listing(spark, data_dir))), ["file_path"])
-    members = archives.selectExpr("*", "inline(members)").where("NOT is_folder")
-    is_first = "member_path <=> first_csv AS is_first_csv"
-    return members.selectExpr("file_path", "member_path", "size_bytes", "sha256", is_first)
+    members = inspect_archives(spread(zip_files(read_listing(spark, data_dir, folder))))
+    files = members.where("NOT is_folder")
+    return files.select("file_path", "member_path", "size_bytes", "sha256", "is_first_csv")
 
 
-def zip_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_integrity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Test every ZIP file and name its first damaged member."""
-    return check_integrity(spread(zip_files(read_listing(spark, data_dir))))
+    return check_integrity(spread(zip_files(read_listing(spark, data_dir, folder))))
 
 
-def unsafe_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsafe_members(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Find the archive members whose names would escape the folder that they are unpacked into."""
-    return find_unsafe_members(zip_files(read_listing(spark, data_dir)))
+    return find_unsafe_members(zip_files(read_listing(spark, data_dir, folder)))
 
 
-def csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check that every CSV file parses, has data and carries the customer fields."""
-    return file_checks.check_csv_content(spread(csv_files(read_listing(spark, data_dir))))
+    return file_checks.check_csv_content(spread(csv_files(read_listing(spark, data_dir, folder))))
 
 
-def shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def shape_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hold every readable CSV file to the strict schema: the customer fields and nothing else."""
-    return file_checks.check_csv_shape(spread(csv_files(read_listing(spark, data_dir))))
+    return file_checks.check_csv_shape(spread(csv_files(read_listing(spark, data_dir, folder))))
 
 
-def _settings_and_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "dataset_sources"), read_listing(spark, data_dir)
+def _settings_and_listing(
+    spark: SparkSession, data_dir: str, folder: str | None
+) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "dataset_sources"), read_listing(spark, data_dir, folder)

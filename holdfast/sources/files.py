@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import paths
+from holdfast.runtime import materialize
 from holdfast.sources.rows import expand_rows
-from holdfast.sources.zone import FileZone
+from holdfast.sources.zone import FileZone, UnwritablePath, read_chunks
 
 _BUILT_IN_DIGESTS = {
     "md5": F.md5,
@@ -84,6 +85,23 @@ def expand_files(
     return expand_rows(files, with_file, [*ListedFile._fields, *arguments], columns, keep)
 
 
+def lay_out(listing: DataFrame, zone: FileZone) -> DataFrame:
+    """Write the entries that a zone lacks into it. Returns those that no folder can hold."""
+
+    def write(file: ListedFile, is_dir: bool) -> Iterable[tuple]:
+        try:
+            if is_dir:
+                zone.make_folder(file.file_path)
+            else:
+                zone.write(file.file_path, read_chunks(file.open()))
+        except UnwritablePath as error:
+            yield (str(error),)
+
+    if zone.exists():
+        listing = listing.join(zone.listing(listing.sparkSession), "file_path", "left_anti")
+    return materialize(expand_files(listing, write, "error string", arguments=["is_dir"]))
+
+
 def checksum(algorithm: str = "sha256") -> Column:
     """A listed file's digest in lower-case hex, by any fixed-length algorithm of ``hashlib``."""
     if not hashlib.new(algorithm).digest_size:

@@ -17,6 +17,7 @@ from holdfast.session import with_defaults
 from holdfast.sources import storage
 from holdfast.sources.files import as_listing
 from holdfast.sources.store import Workspace
+from holdfast.sources.zone import FileZone
 
 # Spark gives no task less of a file than this.
 _MIN_TASK_BYTES = 4 * 1024 * 1024
@@ -95,6 +96,8 @@ def read_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.where(f"{LABEL} IS NOT NULL AND probability IS NOT NULL").distinct()
 
 
-def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and folders of the raw zone."""
+def read_listing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The files and folders of the raw zone: a real ``folder``, or else the table ``raw_files``."""
+    if folder is not None:
+        return FileZone(storage.qualified(spark, folder)).listing(spark)
     return as_listing(read_table(spark, data_dir, "raw_files"))

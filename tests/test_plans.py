@@ -71,3 +71,9 @@ def test_top_customers_are_cut_before_the_shuffle(plan):
 
 def test_json_is_parsed_once_despite_filters(plan):
     assert plan("latency_targets_approx").count("from_json(") == 1
+
+
+def test_only_wanted_files_are_hashed(plan):
+    steps = plan("verify_checksums")
+    assert steps.index("Join type: LeftSemi") < steps.index("sha2(")
+    assert not re.search(r"\) Exchange\nInput.*file_bytes", steps)
