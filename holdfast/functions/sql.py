@@ -6,7 +6,9 @@ one call per column as text. Values from data enter that text only through :func
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
@@ -47,10 +49,18 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
 
 
 def translate(value: str, mapping: Mapping, default: str | float | int | None = None) -> str:
-    """Look ``value`` up in a Python mapping that is small enough to be part of a plan."""
+    """Look a string or an integer up in a Python mapping that is part of the plan.
+
+    Spark scans a map from its start, so a large one is split into many, chosen by a hash.
+    """
     if len(mapping) > _MAX_BRANCHES:
-        table = f"map_from_arrays(array({literals(mapping)}), array({literals(mapping.values())}))"
-        return f"coalesce(try_element_at({table}, {value}), {literal(default)})"
+        maps = [{} for _ in range(len(mapping) // 4 + 1)]
+        for key, result in mapping.items():
+            maps[zlib.crc32(str(key).encode()) % len(maps)][key] = result
+        dtype = {str: "string", float: "double", int: "int"}[type(result)]
+        table = f"from_json({literal(json.dumps(maps))}, 'array<map<string, {dtype}>>')"
+        chosen = f"{table}[crc32(string({value})) % {len(maps)}]"
+        return f"coalesce(try_element_at({chosen}, string({value})), {literal(default)})"
     branches = ((f"{value} = {literal(key)}", literal(result)) for key, result in mapping.items())
     return case(branches, literal(default))
 

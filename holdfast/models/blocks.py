@@ -1,49 +1,38 @@
-"""Training rows packed as blocks: one Arrow batch of records in a single binary cell.
+"""Training rows as an RDD of NumPy blocks, for fits that read them hundreds of times.
 
-A fit reads its rows many times, and a block crosses between the JVM and Python without any work per
-row. Spark partitions, checkpoints and caches the blocks like any other rows.
+Spark caches, checkpoints and aggregates the blocks, and no pass does any work per row in Python.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-BLOCK_COLUMNS = "block binary"
+Block = TypeVar("Block")
 
-_FAN_IN = 32
+_FAN_IN = 16
 
 
-def pack(records: np.ndarray) -> pa.RecordBatch:
-    """Records as a batch of one block."""
-    return pa.record_batch({"block": [records.tobytes()]})
+def as_blocks(rows: DataFrame, convert: Callable[[pa.RecordBatch], Block]) -> RDD[Block]:
+    """Convert each Arrow batch of materialized rows, and cache the results."""
 
+    def converted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(convert(batch))]}) for batch in batches)
 
-def unpack(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
-    """The read-only records of each block."""
-    for batch in batches:
-        yield from (np.frombuffer(block.as_buffer(), record) for block in batch["block"])
+    blocks = rows.mapInArrow(converted, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def sum_over(
-    blocks: DataFrame, record: np.dtype, statistic: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Add up a vector that is computed per block of a materialized frame.
-
-    The tasks' sums are merged in levels, so that no step receives more than a few dozen of them.
-    """
-    sums = blocks.mapInArrow(lambda b: _add(map(statistic, unpack(b, record))), BLOCK_COLUMNS)
-    tasks = blocks.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        sums = sums.repartition(tasks).mapInArrow(lambda b: _add(unpack(b, float)), BLOCK_COLUMNS)
-    return sum(np.frombuffer(row.block) for row in sums.collect())
-
-
-def _add(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if (first := next(vectors, None)) is not None:
-        yield pack(sum(vectors, first))
+    blocks: RDD[Block], statistics: Callable[[Block], Sequence[np.ndarray]]
+) -> Sequence[np.ndarray]:
+    """Add up arrays that are computed per block, by Spark's tree aggregation."""
+    depth = 1 + int(math.log(blocks.getNumPartitions(), _FAN_IN))
+    return blocks.map(statistics).treeReduce(lambda a, b: list(map(np.add, a, b)), depth)

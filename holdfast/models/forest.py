@@ -1,7 +1,11 @@
-"""Random forests: fitted by MLlib, then kept as a table of nodes and applied as flat arrays.
+"""Random forests: fitted by MLlib, kept as files of nodes, and applied one file at a time.
 
-MLlib's own models are graphs of objects that every scoring task would have to deserialize anew. A
-deep forest has millions of them, whereas its arrays take 20 bytes per node.
+MLlib's own models are graphs of objects that every scoring task would have to hold whole. Here a
+task reads a bounded group of trees from shared storage, adds up its votes and goes on to the next,
+so a forest may have any size and never passes through the driver again.
+
+Categories are ordered once by their churn rate and then split like numbers (Wright and König,
+2019). That needs no bin per category, so vocabularies of every size are treated alike.
 """
 
 from __future__ import annotations
@@ -9,33 +13,37 @@ from __future__ import annotations
 import math
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Any, ClassVar
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql
+from holdfast.functions.arrays import from_matrix
 from holdfast.models.training_set import TrainingSet
-from holdfast.models.tree_kernel import FlatTrees
-from holdfast.models.trees import MAX_MODEL_NODES, FeatureCodes, Node, TreeModel
+from holdfast.models.trees import FeatureCodes, Node, kernel_of
 from holdfast.operators.encoding import category_code
-from holdfast.runtime import map_concurrently, materialize, new_shared_path
-from holdfast.schema import LABEL, PREPARED, SEED
-from holdfast.sources.store import StoredTable, Workspace
+from holdfast.runtime import map_concurrently, materialize, new_shared_path, small_frame
+from holdfast.schema import LABEL, PREPARED, PREPARED_CATEGORICALS, SEED
+from holdfast.sources.store import Workspace
+from holdfast.sources.zone import FileZone
 
-# 300 complete trees of depth 16 have just under this many nodes.
-MAX_FOREST_NODES = 40_000_000
+# About this many nodes, in whole trees, make one file.
+NODES_PER_GROUP = 250_000
 
-_MAX_BINS = 32
 _GROVES = 8
-_CONDITION = ("feature", "cut", "categories")
+# A category with fewer rows is placed as if it churned like everyone.
+_MIN_RATE_ROWS = 5
 
 # Every running fit caches its own copy of the rows, however many folds or trials ask for forests.
 _running_groves = threading.BoundedSemaphore(_GROVES)
@@ -43,59 +51,69 @@ _running_groves = threading.BoundedSemaphore(_GROVES)
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Trees whose leaf values add up to a probability, which is also the model's margin."""
+    """Trees whose leaf values add up to a probability, which is also the model's margin.
+
+    The folder holds their ``nodes`` and the ``categories`` in the order that their cuts refer to.
+    """
 
-    nodes: DataFrame
+    folder: Workspace
     kind: ClassVar[str] = "forest"
 
+    @classmethod
+    def store(cls, folder: Workspace, nodes: DataFrame, categories: DataFrame) -> ForestModel:
+        """Write a forest in groups of whole trees."""
+        groups = nodes.repartition(nodes.count() // NODES_PER_GROUP + 1, "tree_no")
+        in_order = groups.sortWithinPartitions("tree_no", "node_no")
+        folder.publish_all(nodes=in_order, categories=categories)
+        return cls(folder)
+
     @classmethod
     def from_record(cls, spark: SparkSession, record: Mapping[str, Any]) -> ForestModel:
-        """Load the model that a registry row points to."""
-        return cls(StoredTable(spark, record["artifact_path"]).read())
+        """The model that a registry row points to."""
+        return cls(Workspace(spark, record["artifact_path"]))
 
     def to_record(self, workspace: Workspace) -> dict[str, Any]:
-        """Write the nodes, which are too many for a registry row, and point to them."""
-        table = workspace.table(f"forest-{uuid.uuid4().hex[:8]}")
-        table.replace(self.nodes)
-        return {"artifact_path": table.path}
+        """Copy the nodes, which are too many for a registry row, and point to them."""
+        folder = workspace.below(f"forest-{uuid.uuid4().hex[:8]}")
+        self.store(folder, self.folder.read("nodes"), self.folder.read("categories"))
+        return {"artifact_path": folder.root}
 
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability``."""
-        codes, trees = self._flattened
+        files = self._files
 
         def votes(features: Sequence[np.ndarray]) -> pa.Array:
-            return pa.array(trees.total(features).clip(0, 1))
+            rows = np.column_stack(features)
+            return pa.array(sum(_votes(group, rows) for group in _groups(files)).clip(0, 1))
 
-        scored = codes.with_output(prepared, "margin", "double", votes)
+        scored = self._codes.with_output(prepared, "margin", "double", votes)
         return scored.withColumn("probability", F.col("margin"))
 
     def explain(self, prepared: DataFrame, background: DataFrame) -> DataFrame:
-        """Add exact Shapley values of the probability."""
-        nodes = [Node(*row) for row in self._at_most(MAX_MODEL_NODES).collect()]
-        return TreeModel(0.0, nodes).explain(prepared, background)
+        """Add exact Shapley values of the probability, which add up over the groups of trees."""
+        files = self._files
+
+        def shapley(features: Sequence[np.ndarray]) -> pa.Array:
+            parts = np.zeros((1 + len(features), len(features[0])))
+            for group in _groups(files):
+                kernel = kernel_of([Node(**node) for node in group.to_pylist()], FeatureCodes({}))
+                parts[0] += kernel.expected_value()
+                parts[1:] += kernel.shapley_values(features)
+            return from_matrix(parts.T)
+
+        explained = self._codes.with_output(prepared, "contributions", "array<double>", shapley)
+        parts = F.col("contributions")
+        return explained.withColumns(
+            {"base_value": parts[0], "contributions": F.slice(parts, 2, len(PREPARED))}
+        )
 
     @cached_property
-    def _flattened(self) -> tuple[FeatureCodes, FlatTrees]:
-        nodes = self._at_most(MAX_FOREST_NODES).withColumn("key", F.xxhash64(*_CONDITION))
-        inner = nodes.where(F.isnotnull("feature")).select("key", *_CONDITION).distinct()
-        conditions = sorted(inner.collect(), key=lambda row: row.key)
-        table = nodes.drop(*_CONDITION, "cover").fillna(0).toArrow()
-        table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        node_no, left, right, values, keys = (column.to_numpy() for column in table.columns[1:])
-        children = np.where(left > 0, [right, left], node_no) + np.arange(len(table)) - node_no
-        codes = FeatureCodes.listed_in(conditions)
-        return codes, FlatTrees(
-            splits=list(map(codes.split, conditions)),
-            roots=np.flatnonzero(node_no == 0),
-            split_of=np.int32(np.searchsorted([row.key for row in conditions], keys) * (left > 0)),
-            children=np.int32(children.T.ravel()),
-            values=values,
-        )
+    def _files(self) -> list[str]:
+        return sorted(map(unquote, self.folder.read("nodes").inputFiles()))
 
-    def _at_most(self, limit: int) -> DataFrame:
-        if self.nodes.count() > limit:
-            raise ValueError(f"The forest has over {limit} nodes, too many to send to the tasks")
-        return self.nodes
+    @cached_property
+    def _codes(self) -> FeatureCodes:
+        return FeatureCodes(dict(sorted(self.folder.read("categories").collect())))
 
 
 @dataclass(frozen=True)
@@ -111,16 +129,29 @@ class Forest:
     def fit(self, training: TrainingSet, validation: DataFrame | None = None) -> ForestModel:
         """Fit the forest, and keep its nodes on shared storage."""
         spark = training.rows.sparkSession
-        nodes = _as_nodes(self._fit_groves(training), training.encoding.vocabularies, self.trees)
-        return ForestModel(StoredTable(spark, new_shared_path(spark, "forest")).replace(nodes))
+        vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {self.trees}"
+        nodes = self._fit_groves(training).selectExpr(
+            "tree_no",
+            "id AS node_no",
+            "feature",
+            "get(leftCategoriesOrThreshold, 0) AS cut",
+            "cast(NULL AS array<string>) AS categories",
+            "nullif(leftChild, -1) AS left_no",
+            "nullif(rightChild, -1) AS right_no",
+            f"if(feature IS NULL, {vote}, NULL) AS leaf_value",
+            "rawCount AS cover",
+        )
+        columns = "feature string, values array<string>"
+        orders = small_frame(spark, _orders(training).items(), columns)
+        return ForestModel.store(Workspace(spark, new_shared_path(spark, "forest")), nodes, orders)
 
     def importances(self, training: TrainingSet) -> dict[str, float]:
         """Fit the forest only to learn each feature's share of the total split gain."""
         gain = F.expr("sum(gain * (impurityStats[0] + impurityStats[1]))")
-        splits = self._fit_groves(training).where("featureIndex >= 0")
-        gains = dict(splits.groupBy("featureIndex").agg(gain).collect())
+        splits = self._fit_groves(training).where(F.isnotnull("feature"))
+        gains = dict(splits.groupBy("feature").agg(gain).collect())
         total = math.fsum(gains.values()) or 1.0
-        return {name: gains.get(index, 0.0) / total for index, name in enumerate(PREPARED)}
+        return {name: gains.get(name, 0.0) / total for name in training.features}
 
     def shortened(self, steps: int) -> Forest:
         """The same learner with ``steps`` trees."""
@@ -132,8 +163,8 @@ class Forest:
         MLlib sends all unfinished trees along with each of its jobs, and needs more jobs the more
         nodes there are. Its time thus grows much faster than the number of deep trees in one fit.
         """
-        features = _feature_vector(training.encoding.vocabularies)
-        rows = materialize(training.rows.select(features, LABEL, training.weight(self.balanced)))
+        vectors = training.shared("vectors", lambda: _feature_vectors(training))
+        rows = vectors.select("*", training.weight(self.balanced))
         spark, count = rows.sparkSession, min(_GROVES, self.trees)
 
         def fit_grove(number: int) -> DataFrame:
@@ -143,7 +174,6 @@ class Forest:
                 numTrees=len(range(number, self.trees, count)),
                 featureSubsetStrategy="sqrt",
                 maxDepth=self.max_depth,
-                maxBins=_MAX_BINS,
                 minInstancesPerNode=self.min_leaf_rows,
                 cacheNodeIds=True,
                 seed=self.seed + (number << 32),
@@ -156,49 +186,60 @@ class Forest:
             saved = spark.read.parquet(f"{path}/data")
             return saved.selectExpr(tree_no, "nodeData.*", "nodeData.split.*")
 
-        return reduce(DataFrame.union, map_concurrently(spark, fit_grove, range(count)))
-
+        nodes = reduce(DataFrame.union, map_concurrently(spark, fit_grove, range(count)))
+        return nodes.withColumn("feature", F.get(F.lit(list(training.features)), "featureIndex"))
 
-def _feature_vector(vocabularies: Mapping[str, Sequence[str]]) -> Column:
-    """The prepared features as the MLlib vector ``features``, unscaled and with coded categories.
 
-    Categories are declared nominal, so trees split on sets of them. MLlib allows that only for as
-    many categories as it has bins; a feature with more is split on ranges of its codes.
-    """
-    values, attributes = [], {"numeric": [], "nominal": []}
-    for index, name in enumerate(PREPARED):
-        known = vocabularies.get(name)
-        values.append(f"coalesce({name}, 0)" if known is None else category_code(name, known))
-        if known and len(known) <= _MAX_BINS:
-            attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(known)})
-        else:
-            attributes["numeric"].append({"idx": index, "name": name})
-    vector = array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)"))
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(values)}}
-    return vector.alias("features", metadata=metadata)
+def _orders(training: TrainingSet) -> Mapping[str, Sequence[str]]:
+    """Each feature's categories by falling churn rate. An unknown one will follow the last."""
 
-
-def _as_nodes(saved: DataFrame, vocabularies: Mapping[str, Sequence[str]], trees: int) -> DataFrame:
-    """MLlib's saved nodes in the form of :class:`Node`, with categories instead of their codes."""
-    known = (
-        (f"feature = {sql.literal(name)}", f"array({sql.literals(categories)})")
-        for name, categories in vocabularies.items()
-    )
-    left = "leftCategoriesOrThreshold"
-    goes_left = f"if(numCategories > 0, array_contains({left}, code), code <= {left}[0])"
-    vote = f"impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {trees}"
-    return (
-        saved.withColumn("feature", F.get(F.lit(list(PREPARED)), "featureIndex"))
-        .withColumn("known", F.expr(sql.case(known)))
-        .selectExpr(
-            "tree_no",
-            "id AS node_no",
-            "feature",
-            f"if(known IS NULL, get({left}, 0), NULL) AS cut",
-            f"filter(known, (category, code) -> {goes_left}) AS categories",
-            "nullif(leftChild, -1) AS left_no",
-            "nullif(rightChild, -1) AS right_no",
-            f"if(feature IS NULL, {vote}, NULL) AS leaf_value",
-            "rawCount AS cover",
+    def learn() -> dict[str, list[str]]:
+        cells = sql.rows_of(
+            {"feature": sql.literal(name), "value": f"string({name})"}
+            for name in PREPARED_CATEGORICALS
         )
+        overall = training.class_sizes[1] / training.size
+        rate = F.when(F.count("*") >= _MIN_RATE_ROWS, F.avg(LABEL)).otherwise(overall)
+        known = training.rows.selectExpr(LABEL, cells).dropna()
+        rates = known.groupBy("feature", "value").agg(rate)
+        orders = {name: [] for name in PREPARED_CATEGORICALS}
+        for feature, value, _ in sorted(rates.collect(), key=lambda row: (-row[2], row[1])):
+            orders[feature].append(value)
+        return orders
+
+    return training.shared("category orders", learn)
+
+
+def _feature_vectors(training: TrainingSet) -> DataFrame:
+    """The label and the MLlib vector ``features``, unscaled and with coded categories."""
+    orders = _orders(training)
+    values = (
+        category_code(name, orders[name]) if name in orders else f"coalesce({name}, 0)"
+        for name in training.features
     )
+    vector = array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)"))
+    return materialize(training.rows.select(vector.alias("features"), LABEL))
+
+
+def _groups(files: Sequence[str]) -> Iterator[pa.Table]:
+    for folder, _, name in (file.rpartition("/") for file in files):
+        with FileZone(folder).open(name) as stream:
+            yield pq.ParquetFile(pa.BufferReader(stream.read())).read(use_threads=False)
+
+
+def _votes(group: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """The sum of the leaf values that each row reaches in a group of trees."""
+    names = ("node_no", "cut", "left_no", "right_no", "leaf_value")
+    node_no, cuts, left, right, values = (group[name].fill_null(0).to_numpy() for name in names)
+    tested = pc.index_in(group["feature"], pa.array(PREPARED)).fill_null(0).to_numpy()
+    # Each node's right and then its left child, as positions in the group. A leaf leads to itself.
+    tree_starts = np.arange(len(group)) - node_no
+    children = (tree_starts + np.where(left > 0, [right, left], node_no)).T.ravel()
+    row_starts, total = np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))
+    for root in np.flatnonzero(node_no == 0):
+        before, nodes = None, np.full(len(rows), root)
+        while not np.array_equal(before, nodes):
+            goes_left = rows.take(row_starts + tested.take(nodes)) <= cuts.take(nodes)
+            before, nodes = nodes, children.take(2 * nodes + goes_left)
+        total += values.take(nodes)
+    return total

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.models.bundle import Bundle
-from holdfast.models.trees import MAX_MODEL_NODES
 from holdfast.operators.evaluation import Gates, evaluate
 from holdfast.schema import LABEL
+from holdfast.sources.store import Workspace
+from holdfast.sources.tables import has_table, read_table
 
 STAGING, PRODUCTION, ARCHIVED = "Staging", "Production", "Archived"
 
@@ -34,7 +35,7 @@ def evaluate_versions(registry: DataFrame, labelled: DataFrame) -> DataFrame:
     columns = ["model_version", LABEL, "margin", "probability", "threshold"]
     scores = (
         Bundle.from_record(registry.sparkSession, row.asDict()).predict(labelled).select(columns)
-        for row in _checked(registry).toLocalIterator()
+        for row in registry.toLocalIterator()
     )
     return evaluate(reduce(DataFrame.union, scores), ["model_version"], "threshold", "margin")
 
@@ -89,15 +90,15 @@ def with_registered(registry: DataFrame | None, record: DataFrame, stage: str) -
     return others.unionByName(entry, allowMissingColumns=True)
 
 
-def _checked(registry: DataFrame) -> DataFrame:
-    """Make the scan fail on an oversized model, before it can be collected."""
-    fits = F.size("nodes") + F.size("terms") <= MAX_MODEL_NODES
-    error = F.raise_error(f"A registered model has more than {MAX_MODEL_NODES} nodes or terms")
-    return registry.withColumn("nodes", F.when(fits, F.col("nodes")).otherwise(error))
+def register(workspace: Workspace, record: DataFrame, stage: str) -> DataFrame:
+    """Add a saved bundle to a workspace's ``model_registry``, and return that table."""
+    place = workspace.spark, workspace.root, "model_registry"
+    registry = read_table(*place) if has_table(*place) else None
+    return workspace.publish("model_registry", with_registered(registry, record, stage))
 
 
 def _load_one(registry: DataFrame, condition: Column, described: str) -> Bundle:
-    rows = _checked(registry.where(condition)).take(2)
+    rows = registry.where(condition).take(2)
     if len(rows) != 1:
         amount = "more than one model" if rows else "no model"
         raise ModelNotFoundError(f"The registry has {amount} {described}")

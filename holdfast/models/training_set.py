@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+import threading
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.encoding import Encoding
-from holdfast.operators.imbalance import balanced_weight, class_sizes
+from holdfast.operators.imbalance import balanced_weight, balanced_weights, class_sizes
 from holdfast.operators.preparation import Preparation
 from holdfast.runtime import concurrently, materialize
 from holdfast.schema import KEY, LABEL, PREPARED
 
 # A fit runs hundreds of short jobs over these rows, so tasks should be neither tiny nor huge.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_TASKS = 2
+_MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+Form = TypeVar("Form")
+
 
 class SingleClassError(ValueError):
     """The training rows do not hold both churners and non-churners."""
@@ -25,12 +31,18 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared labelled rows, materialized so that any number of fits can share them."""
+    """Prepared labelled rows, materialized so that any number of fits can share them.
+
+    A model that is fitted on them reads only the ``features``.
+    """
 
     rows: DataFrame
     preparation: Preparation
     encoding: Encoding
     class_sizes: Mapping[int, int]
+    features: Sequence[str] = PREPARED
+    _forms: dict[Hashable, Any] = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> TrainingSet:
@@ -38,9 +50,16 @@ class TrainingSet:
         preparation, sizes = concurrently(
             labelled.sparkSession, lambda: Preparation.fit(labelled), lambda: class_sizes(labelled)
         )
-        if len(sizes) < 2:
+        return cls.of(preparation.apply(labelled), preparation, sizes)
+
+    @classmethod
+    def of(
+        cls, prepared: DataFrame, preparation: Preparation, sizes: Mapping[int, int] | None = None
+    ) -> TrainingSet:
+        """Fit the encoding on rows that ``preparation`` has made. Their ``sizes`` may be known."""
+        if len(sizes := sizes or class_sizes(prepared)) < 2:
             raise SingleClassError("Training needs both churners and non-churners")
-        rows = _lay_out(preparation.apply(labelled), sum(sizes.values()))
+        rows = _lay_out(prepared, sum(sizes.values()))
         return cls(rows, preparation, Encoding.fit(rows), sizes)
 
     @property
@@ -53,6 +72,18 @@ class TrainingSet:
         sizes = class_sizes(prepared)
         return replace(self, rows=_lay_out(prepared, sum(sizes.values())), class_sizes=sizes)
 
+    def shared(self, name: Hashable, build: Callable[[], Form]) -> Form:
+        """A form of the rows, such as their bins, that is built once for all trials and fits."""
+        with self._lock:
+            if name not in self._forms:
+                self._forms[name] = build()
+            return self._forms[name]
+
+    def class_weights(self, balanced: bool) -> np.ndarray:
+        """The weight of a non-churner and that of a churner."""
+        weights = balanced_weights(self.class_sizes)
+        return np.array([weights[0], weights[1]]) if balanced else np.ones(2)
+
     def weight(self, balanced: bool) -> Column:
         """The column ``weight``, which sums to the number of rows either way."""
         return (balanced_weight(self.class_sizes) if balanced else F.lit(1.0)).alias("weight")
@@ -61,6 +92,6 @@ class TrainingSet:
 def _lay_out(prepared: DataFrame, size: int) -> DataFrame:
     """Place rows by their key, so that MLlib's seeded sampling ignores the order of the input."""
     cores = prepared.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, size // _MIN_ROWS_PER_TASK), size // _MAX_ROWS_PER_TASK)
+    tasks = max(_MIN_TASKS, min(cores, size // _MIN_ROWS_PER_TASK), size // _MAX_ROWS_PER_TASK)
     rows = prepared.select(KEY, LABEL, *PREPARED)
     return materialize(rows.repartition(tasks, KEY).sortWithinPartitions(KEY))

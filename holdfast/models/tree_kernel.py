@@ -41,33 +41,6 @@ class Branch(NamedTuple):
     left_share: float
 
 
-class FlatTrees(NamedTuple):
-    """Deep trees as arrays over all their nodes, of which a row visits only a few.
-
-    ``children`` holds each node's right and then its left child. A leaf leads to itself.
-    """
-
-    splits: Sequence[Split]
-    roots: np.ndarray
-    split_of: np.ndarray
-    children: np.ndarray
-    values: np.ndarray
-
-    def total(self, features: Sequence[np.ndarray]) -> np.ndarray:
-        """The sum of the leaf values that each row reaches."""
-        count = len(features[0])
-        outcomes = [split.goes_left(features) for split in self.splits] or [np.zeros(count, bool)]
-        goes_left, row_starts = np.stack(outcomes, 1).ravel(), np.arange(count) * len(outcomes)
-        total = np.zeros(count)
-        for root in self.roots:
-            before, nodes = None, np.full(count, root)
-            while not np.array_equal(before, nodes):
-                sides = goes_left.take(row_starts + self.split_of.take(nodes))
-                before, nodes = nodes, self.children.take(2 * nodes + sides)
-            total += self.values.take(nodes)
-        return total
-
-
 @dataclass(frozen=True)
 class TreeKernel:
     """Shallow trees over numbered features. Its inputs are one array of values per feature."""

@@ -20,9 +20,6 @@ from holdfast.operators.encoding import category_code
 from holdfast.schema import PREPARED, PREPARED_CATEGORICALS
 from holdfast.sources.store import Workspace
 
-# A model of this form is sent to every task, so its size is checked before it is loaded.
-MAX_MODEL_NODES = 4_000_000
-
 
 class Node(NamedTuple):
     """A leaf if ``feature`` is None; else rows up to ``cut`` or among ``categories`` go left."""
@@ -55,8 +52,8 @@ class FeatureCodes:
 
     def split(self, node: Node) -> Split:
         """An inner node's condition, on feature numbers and codes."""
-        known = self.categories.get(node.feature, [])
-        codes = tuple(sorted(map(known.index, node.categories or ())))
+        known, listed = self.categories.get(node.feature, []), set(node.categories or ())
+        codes = tuple(code for code, category in enumerate(known) if category in listed)
         return Split(PREPARED.index(node.feature), node.cut, codes)
 
     def with_output(
@@ -154,16 +151,21 @@ class TreeModel:
 
     @cached_property
     def _kernel(self) -> TreeKernel:
-        nodes = {(node.tree_no, node.node_no): node for node in self.nodes}
-        splits: dict[Split, int] = {}
-
-        def build(node: Node) -> Branch | float:
-            if node.feature is None:
-                return node.leaf_value
-            number = splits.setdefault(self._codes.split(node), len(splits))
-            left, right = nodes[node.tree_no, node.left_no], nodes[node.tree_no, node.right_no]
-            cover = left.cover + right.cover
-            return Branch(number, build(left), build(right), left.cover / cover if cover else 0.5)
-
-        trees = [build(nodes[key]) for key in sorted(nodes) if key[1] == 0]
-        return TreeKernel(list(splits), trees)
+        return kernel_of(self.nodes, self._codes)
+
+
+def kernel_of(nodes: Iterable[Node], codes: FeatureCodes) -> TreeKernel:
+    """Link the nodes of whole trees, numbering their distinct conditions."""
+    by_number = {(node.tree_no, node.node_no): node for node in nodes}
+    splits: dict[Split, int] = {}
+
+    def build(node: Node) -> Branch | float:
+        if node.feature is None:
+            return node.leaf_value
+        number = splits.setdefault(codes.split(node), len(splits))
+        left, right = by_number[node.tree_no, node.left_no], by_number[node.tree_no, node.right_no]
+        cover = left.cover + right.cover
+        return Branch(number, build(left), build(right), left.cover / cover if cover else 0.5)
+
+    trees = [build(by_number[key]) for key in sorted(by_number) if key[1] == 0]
+    return TreeKernel(list(splits), trees)

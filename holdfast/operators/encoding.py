@@ -17,8 +17,8 @@ from holdfast.operators.statistics import column_moments, value_counts
 from holdfast.runtime import concurrently, small_frame
 from holdfast.schema import FLAGS, PREPARED_CATEGORICALS, PREPARED_NUMERICS
 
-# A model carries its vocabularies with it, so together they must stay small.
-MAX_MODEL_CATEGORIES = 10_000
+# Up to this size a vocabulary table is numbered in memory; a larger one by a distributed sort.
+MAX_SORTED_IN_MEMORY = 10_000
 # Up to this size a vocabulary is written into the plan; a larger one is joined.
 MAX_INLINE_CATEGORIES = 64
 SLOT_COLUMNS = "feature string, category string, center double, spread double"
@@ -47,24 +47,23 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
-    """The sorted categories and the mean and deviation of the numerics, in prepared rows."""
+    """The sorted categories and the mean and deviation of the numerics, in prepared rows.
+
+    The categoricals in ``coded`` already hold an ordinal code, and get one unscaled slot.
+    """
 
     vocabularies: Mapping[str, Sequence[str]]
     scales: Mapping[str, tuple[float, float]]
+    coded: Sequence[str] = ()
 
     @classmethod
     def fit(cls, prepared: DataFrame) -> Encoding:
         """Learn an encoding from prepared training rows."""
         values, moments = concurrently(
             prepared.sparkSession,
-            lambda: _categories(prepared, PREPARED_CATEGORICALS).take(MAX_MODEL_CATEGORIES + 1),
+            lambda: _categories(prepared, PREPARED_CATEGORICALS).collect(),
             lambda: column_moments(prepared, PREPARED_NUMERICS),
         )
-        if len(values) > MAX_MODEL_CATEGORIES:
-            raise ValueError(
-                f"The features have over {MAX_MODEL_CATEGORIES} categories, too many for one "
-                "column each; clean or group the rare ones first"
-            )
         return cls(
             _by_feature(values, PREPARED_CATEGORICALS),
             {name: (row.mean, row.stddev or 1.0) for name, row in moments.items()},
@@ -73,10 +72,11 @@ class Encoding:
     @property
     def slots(self) -> list[Slot]:
         """The linear matrix: standardised numerics, flags, then all categories but each first."""
+        nominal = {name: v for name, v in self.vocabularies.items() if name not in self.coded}
         return [
             *(Slot(name, None, *self.scales.get(name, ())) for name in PREPARED_NUMERICS),
-            *(Slot(name) for name in FLAGS),
-            *(Slot(name, c) for name, values in self.vocabularies.items() for c in values[1:]),
+            *(Slot(name) for name in (*FLAGS, *self.coded)),
+            *(Slot(name, c) for name, values in nominal.items() for c in values[1:]),
         ]
 
     def slots_frame(self, spark: SparkSession) -> DataFrame:
@@ -115,8 +115,8 @@ def category_code(feature: str, vocabulary: Sequence[str], unknown: int = -1) ->
 def fit_vocabulary(fit_on: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A table of any size that gives each ``feature``'s sorted values a ``code`` from 0."""
     categories = _categories(fit_on, columns)
-    head = categories.take(MAX_MODEL_CATEGORIES + 1)
-    if len(head) <= MAX_MODEL_CATEGORIES:
+    head = categories.take(MAX_SORTED_IN_MEMORY + 1)
+    if len(head) <= MAX_SORTED_IN_MEMORY:
         rows = [
             (name, value, code, len(values))
             for name, values in _by_feature(head, columns).items()

@@ -65,20 +65,27 @@ def fit_scalers(fit_on: DataFrame, columns: Sequence[str]) -> dict[str, dict[str
 
     A column without spread is divided by 1, and one without training values scales to null.
     """
+    scalers = {name: dict.fromkeys(SCALING_METHODS, "double(NULL)") for name in columns}
+    for name, scales in fit_scales(fit_on, columns).items():
+        scalers[name] = {method: scaled(name, *scale) for method, scale in scales.items()}
+    return scalers
+
+
+def fit_scales(fit_on: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, tuple]]:
+    """For each column that has values and each of ``SCALING_METHODS``, its center and spread."""
     moments, quartiles = concurrently(
         fit_on.sparkSession,
         lambda: column_moments(fit_on, columns),
         lambda: column_quartiles(fit_on, columns),
     )
-    scalers = {name: dict.fromkeys(SCALING_METHODS, "double(NULL)") for name in columns}
-    for name, moment in moments.items():
-        quartile = quartiles[name]
-        scalers[name] = {
-            "standard": scaled(name, moment.mean, moment.stddev),
-            "minmax": scaled(name, moment.minimum, moment.maximum - moment.minimum),
-            "robust": scaled(name, quartile.median, quartile.q3 - quartile.q1),
+    return {
+        name: {
+            "standard": (moment.mean, moment.stddev or 1.0),
+            "minmax": (moment.minimum, moment.maximum - moment.minimum or 1.0),
+            "robust": (quartiles[name].median, quartiles[name].q3 - quartiles[name].q1 or 1.0),
         }
-    return scalers
+        for name, moment in moments.items()
+    }
 
 
 def scaled(value: str, center: float, spread: float) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import encode_target
+from holdfast.functions.times import month_start
 from holdfast.operators.snapshots import latest_per_key
 from holdfast.schema import KEY, LABEL
 
@@ -31,6 +32,17 @@ def known_outcomes(outcomes: DataFrame) -> DataFrame:
     return in_force.where(F.isnotnull(LABEL)).select(*OUTCOME_KEY, LABEL)
 
 
+def monthly_examples(log: DataFrame, outcomes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each customer's last ``probability`` of a month and its ``columns``, with the known outcome.
+
+    Keeping the last prediction drops copies too, and shrinks a busy account to a row per month.
+    """
+    recency, month = ["scored_at", "prediction_id"], f"{month_start('scored_at')} AS month_start"
+    served = log.selectExpr(KEY, month, *recency, "churn_probability AS probability", *columns)
+    last = latest_per_key(served.where(F.isnotnull("probability")), OUTCOME_KEY, recency)
+    return last.join(known_outcomes(outcomes), list(OUTCOME_KEY))
+
+
 def with_drops(
     periods: DataFrame, by: Sequence[str], period: str, metrics: Sequence[str]
 ) -> DataFrame:

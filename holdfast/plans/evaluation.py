@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.features import segment_name
+from holdfast.models.calibration import Calibrations
 from holdfast.operators import evaluation
 from holdfast.operators.profiling import by_segment
-from holdfast.runtime import try_broadcast
+from holdfast.runtime import materialize, try_broadcast
 from holdfast.schema import KEY, LABEL
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_candidate_scores, read_table
@@ -87,5 +88,20 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.selectExpr(*by, *sizes, "auc", "precision", "recall", "brier")
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn isotonic and Platt calibrations on validation rows, and apply them to all scores.
+
+    Writes the ``calibrations``, and the test Brier score before and after each to ``brier_scores``.
+    """
+    fitted = Calibrations.fit(_read_split(spark, data_dir, "validation"))
+    scores = read_table(spark, data_dir, "candidate_scores").where(F.isnotnull("probability"))
+    calibrated = materialize(fitted.apply(scores.distinct()))
+    forms = "probability", "isotonic", "platt"
+    errors = (F.expr(f"avg(pow({form} - {LABEL}, 2)) AS {form}") for form in forms)
+    brier = calibrated.where("data_split = 'test'").groupBy("candidate").agg(*errors)
+    Workspace(spark, out_dir).publish_all(calibrations=fitted.to_frame(spark), brier_scores=brier)
+    return calibrated.select("candidate", KEY, "data_split", "isotonic", "platt")
+
+
 def _read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return read_candidate_scores(spark, data_dir).where(F.col("data_split") == split)

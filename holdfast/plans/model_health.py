@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import month_start, week_start
 from holdfast.operators.drift import input_drift, score_drift
 from holdfast.operators.evaluation import evaluate
-from holdfast.operators.outcomes import OUTCOME_KEY, known_outcomes, with_drops
+from holdfast.operators.outcomes import OUTCOME_KEY, known_outcomes, monthly_examples, with_drops
 from holdfast.operators.profiling import sketched_profile
 from holdfast.operators.skew import lookup_join
-from holdfast.operators.snapshots import latest_per_key
 from holdfast.runtime import materialize
 from holdfast.schema import KEY, NUMERICS
 from holdfast.sources.store import Workspace
@@ -70,14 +69,8 @@ def monitor_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     shift = score_drift(_read_scored(spark, data_dir, _MONTH), [], "month_start").selectExpr(
         "month_start", "predictions", "flagged_rate", "psi AS score_psi", "drifted AS shift_warning"
     )
-    # Keeping the last prediction drops copies too, and shrinks a busy account to a row per month.
-    recency = ["scored_at", "prediction_id"]
-    served = read_table(spark, data_dir, "prediction_log").selectExpr(
-        KEY, _MONTH, *recency, "churn_probability AS probability", "threshold"
-    )
-    last = latest_per_key(served.where(F.isnotnull("probability")), OUTCOME_KEY, recency)
-    outcomes = known_outcomes(read_table(spark, data_dir, "churn_outcomes"))
-    quality = evaluate(last.join(outcomes, list(OUTCOME_KEY)), ["month_start"], "threshold")
+    log, outcomes = (read_table(spark, data_dir, t) for t in ("prediction_log", "churn_outcomes"))
+    quality = evaluate(monthly_examples(log, outcomes, ["threshold"]), ["month_start"], "threshold")
     months = shift.join(
         quality.selectExpr("month_start", "row_count AS labelled", *_QUALITY), "month_start", "left"
     ).fillna(0, ["labelled", "precision", "recall"])

@@ -62,14 +62,20 @@ def test_a_constant_stays_constant_across_tasks(spark, inputs):
     assert set(keyed(pairs, "feature_b", "correlation").values()) == {None}
 
 
-def test_large_vocabularies_are_joined_instead_of_inlined(spark, inputs, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_MODEL_CATEGORIES", 50)
+def test_large_vocabularies_are_joined_instead_of_inlined(spark, inputs, out, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_SORTED_IN_MEMORY", 50)
     rows = [customer(f"c{n}", paymentmethod=f"method {min(n, 199):03}") for n in range(600)]
     data_dir = inputs.add(subscribers=[*rows, customer("new", churn=None)])
-    codes = keyed(features.tree_feature_matrix(spark, data_dir), "customerid", "paymentmethod")
+    matrix = features.tree_feature_matrix(spark, data_dir, out.root)
+    codes = keyed(matrix, "customerid", "paymentmethod")
     assert codes == {"new": -1, **{f"c{n}": min(n, 199) for n in range(600)}}
-    with pytest.raises(ValueError, match="categories"):
-        features.linear_feature_matrix(spark, data_dir)
+    matrix = features.linear_feature_matrix(spark, data_dir, out.root)
+    one_hot = keyed(matrix, "customerid", "one_hot")
+    assert one_hot["c7"] == [int(code == 7) for code in range(1, 200)]
+    assert keyed(out.read("slots"), "slot_no", "slot_name")[15] == "paymentmethod=method 007"
+    assert keyed(out.read("vocabulary").where("feature = 'paymentmethod'"), "value", "code") == {
+        f"method {code:03}": code for code in range(200)
+    }
 
 
 def test_one_hot_of_a_wide_feature(spark, inputs):
