@@ -47,7 +47,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found, and the ``fewest_edits`` of a passage."""
+    """Add ``contaminated``, the sorted ``item_ids`` found, and a passage's ``fewest_edits``."""
     by_text = find_leaks(docs, benchmark, tolerance).groupBy("doc_id", "text_key")
     leaks = by_text.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")

@@ -60,16 +60,15 @@ _BY_NAME, _BY_MAIN_TAG, _BY_ARTICLE_TAG = 1, 2, 3
 class Block(NamedTuple):
     """The text between two block-level tags.
 
-    ``furniture`` is 1 inside navigation, adverts, comments and the like. ``placement`` is 1 inside
-    what the page marks as its article, -1 outside, and 0 if it marks none. ``core`` is 1 inside the
-    container that holds the most running text.
+    ``placement`` is 1 inside what the page marks as its article. It is -1 outside of that, and in
+    furniture such as navigation, adverts and comments. Where the markup does not tell, it is 0.
+    ``core`` is 1 inside the container that holds the most running text.
     """
 
     text: str
     words: int
     link_density: float
     heading: int
-    furniture: int
     placement: int
     core: int
 
@@ -86,6 +85,7 @@ class _Element:
     content: int = 0
     holds_main: bool = False
     holds_title: bool = False
+    all_blocks: int = 0
     all_words: float = 0
     own_words: float = 0
     core: bool = False
@@ -100,7 +100,7 @@ def text_blocks(page: str) -> list[Block]:
     marked = max((found.element.content for found in prose if found.plain_words), default=0)
     for found in prose:
         if found.element.content >= marked:
-            found.element.container.own_words += found.plain_words
+            _container_of(found.element).own_words += found.plain_words
     max(reader.elements, key=lambda element: element.own_words).core = True
     for element in reader.elements[1:]:
         element.core |= element.parent.core
@@ -110,8 +110,7 @@ def text_blocks(page: str) -> list[Block]:
             words,
             link_density,
             int(element.block.tag in _HEADINGS),
-            int(element.furniture),
-            marked and (1 if element.content >= marked else -1),
+            -1 if element.furniture or element.content < marked else int(marked > 0),
             int(element.core),
         )
         for element, text, words, link_density in reader.blocks
@@ -202,9 +201,17 @@ class _Reader:
             linked = sum(size for size, (_, owner) in zip(sizes, pieces, strict=True) if owner.link)
             element = pieces[sizes.index(max(sizes))][1]
             self.blocks.append(_Found(element, " ".join(words), len(words), linked / sum(sizes)))
+            element.all_blocks += 1
             element.all_words += self.blocks[-1].plain_words
 
 
+def _container_of(element: _Element) -> _Element:
+    """A ``div`` around nothing but one run of text is a paragraph, and not a container."""
+    block = element.block
+    is_paragraph = block.tag == "div" and block.all_blocks == 1
+    return block.parent.container if is_paragraph else block.container
+
+
 def _describe(element: _Element, attributes: str) -> None:
     """Note what an element's own tag and attributes say about it."""
     tag, names = element.tag, set()
@@ -224,6 +231,7 @@ def _describe(element: _Element, attributes: str) -> None:
 def _settle_furniture(elements: list[_Element]) -> None:
     """Hand marks down the tree. Whatever wraps the article is no furniture, whatever its name."""
     for element in reversed(elements[1:]):
+        element.parent.all_blocks += element.all_blocks
         element.parent.all_words += element.all_words
         element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title

@@ -23,11 +23,14 @@ BEFORE = (
 ARTICLES = (
     "<article><h1>{main 1-14}</h1>BODY</article>",
     "<article>BODY</article>",
+    "<h1>{main 2-12}</h1>BODY",
+    "LINKS<article><p>{main 12-160}</p></article>LINKS",
     """<div id="content"><h1>{main 2-12}</h1>BODY</div>""",
     """<main><article>BODY<div class="promo">{other 4-40}</div>BODY LINKS</article>
     <section><h2>{other 1-3}</h2><p>{other 4-70}</p></section></main>""",
     """<article><h1>{main 2-12}</h1><p>{main 8-40}</p><div>BODY</div>
-    <div class="share">{other 1-9}</div><div id="comments"><p>{other 3-60}</p></div></article>""",
+    LINKS<div class="share">{other 1-9}</div>
+    <div id="comments"><p>{other 3-60}</p></div></article>""",
     """<article><header><h1>{main 2-12}</h1></header><section>BODY</section>
     <aside>{other 2-30}</aside><div>{main 1-30}</div><section>BODY</section></article>""",
     """<table><tr><td class="nav">LINKS</td><td class="story">BODY</td></tr></table>""",
@@ -52,7 +55,7 @@ PASSAGES = (
     "<blockquote>{main 5-40}</blockquote>",
 )
 LINK = """<li><a href="/">{other 1-6}</a></li>"""
-PAGES_PER_ARTICLE = 20
+PAGES_PER_ARTICLE, BARE_SHARE = 30, 0.3
 
 _FILLER = re.compile(r"\{(main|other) (\d+)-(\d+)\}")
 _SEMANTIC_TAG = re.compile(r"(?<=[</])(?:article|aside|footer|form|header|main|nav)(?=>)")
@@ -60,7 +63,7 @@ _NAMING_ATTRIBUTE = re.compile(r' (?:class|id)="[^"]*"')
 
 
 def example_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """The table ``(html, main_text)``. Each page also comes without semantic tags and names."""
+    """The table ``(html, main_text)``. Some pages also come without semantic tags and names."""
     dice, rows = random.Random(seed), []
 
     def body(_: re.Match) -> str:
@@ -78,6 +81,7 @@ def example_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
         page = re.sub("LINKS", lambda _: f"<ul>{LINK * dice.randint(1, 4)}</ul>", layout)
         page = _FILLER.sub(words, re.sub("BODY", body, page))
         main_text = "\n\n".join(b.text for b in text_blocks(page) if b.text.startswith("main"))
-        bare = _NAMING_ATTRIBUTE.sub("", _SEMANTIC_TAG.sub("div", page))
-        rows += [(page, main_text), (bare, main_text)]
+        rows.append((page, main_text))
+        if dice.random() < BARE_SHARE:
+            rows.append((_NAMING_ATTRIBUTE.sub("", _SEMANTIC_TAG.sub("div", page)), main_text))
     return small_frame(spark, rows, "html string, main_text string")

@@ -19,17 +19,14 @@ from holdfast.llm.frames import arrow_schema, attach, text_of, unused_name
 from holdfast.llm.html_blocks import text_blocks
 
 BLOCK_SEPARATOR = "\n\n"
-MAX_DEPTH, MIN_LEAF_BLOCKS = 6, 20
+MAX_DEPTH, MIN_LEAF_BLOCKS = 7, 20
 # Each feature is a field of the block before (-1), the block itself (0) or the block after (1).
 FEATURES = (
     *((step, field) for step in (0, -1, 1) for field in ("words", "link_density")),
-    *((0, field) for field in ("heading", "furniture", "placement", "core")),
+    *((0, field) for field in ("heading", "placement", "core")),
 )
 
-_BLOCK_SCHEMA = (
-    "text string, words int, link_density double, heading int, furniture int, placement int,"
-    " core int"
-)
+_BLOCK_SCHEMA = "text string, words int, link_density double, heading int, placement int, core int"
 
 
 @dataclass(frozen=True)
