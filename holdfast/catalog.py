@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,19 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(found.name)).items():
-                if _is_job(value) and value.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = value
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if _is_job(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def summary(job: Job) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]

@@ -6,16 +6,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from holdfast.catalog import all_jobs, summary
+from holdfast.catalog import Job, all_jobs, summary
 from holdfast.session import build_session
 from holdfast.sources.store import Workspace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = _parser(list(jobs)).parse_args(argv)
     if options.command == "list":
         for name, job in jobs.items():

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import identifier, literal, struct, with_evaluated
 from holdfast.functions.text import finite
+from holdfast.session import JSON_SETTINGS, with_settings
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'error')"""
@@ -91,6 +92,7 @@ def array_of(item: JsonType) -> JsonType:
 
 def with_object(df: DataFrame, text: str, kind: JsonType, name: str) -> DataFrame:
     """Add the JSON object in column ``text`` as the struct ``name``; null for any other text."""
+    with_settings(df.sparkSession, JSON_SETTINGS)
     schema = f"{_VALUE_KEY} map<string, array<{kind.dtype}>>, error string"
     document = f"""concat('{{"{_VALUE_KEY}": ', {_framed(text)}, '}}')"""
     parsed = with_evaluated(df, {"_fast": f"from_json({document}, '{schema}', {_STRICT})"})
@@ -101,11 +103,12 @@ def with_object(df: DataFrame, text: str, kind: JsonType, name: str) -> DataFram
     return with_evaluated(parsed, {name: value}).drop("_fast")
 
 
-def string_at(text: str, dotted_key: str) -> str:
-    """The string that dot-separated object keys lead to in JSON text; null if there is none."""
+def with_string_at(df: DataFrame, text: str, dotted_key: str, name: str) -> DataFrame:
+    """Add the string that dot-separated object keys lead to in JSON text; null if there is none."""
+    with_settings(df.sparkSession, JSON_SETTINGS)
     step = "(node, part) -> try_element_at(try_cast(node AS map<string, variant>), part)"
     found = f"aggregate(split({dotted_key}, '[.]'), {_variant(text)}, {step})"
-    return _let(found, STRING.read("it"))
+    return with_evaluated(df, {name: _let(found, STRING.read("it"))})
 
 
 def _framed(text: str) -> str:

@@ -16,14 +16,17 @@ START_SETTINGS = {
     # Fitting repeats the same few hundred generated classes for every fold and trial.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# These change plans, and never a result.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Customer rows compress so well that a megabyte of them is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a method above 8,000 bytes, which a rule on twenty columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Of a repeated JSON key, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Of a repeated JSON key, the last value counts. Only streams and jobs that parse JSON apply this.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+STREAM_SETTINGS = {
     # The streams' state never expires, so it is kept on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +50,12 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     defaults, context = dict(RUNTIME_SETTINGS), spark.sparkContext
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
+    return with_settings(spark, defaults)
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those ``settings`` that a session leaves open."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -60,6 +60,11 @@ class StoredTable:
             rows = rows.groupBy(*key).agg(latest).select("latest.*")
         return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
 
+    def folder_pattern(self) -> str:
+        """A glob pattern for the folders that make up the table now."""
+        names = ",".join(write.path.rpartition("/")[2] for write in self._live_writes())
+        return f"{storage.escape_glob(self.path)}/{{{names}}}"
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         version = self._next_version()

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import JSON_SETTINGS, STREAM_SETTINGS, with_settings
 from holdfast.sources import storage
 from holdfast.sources.store import StoredTable, Workspace
 from holdfast.sources.tables import read_table, spread, table_path
@@ -37,13 +38,17 @@ def read_stream(
 ) -> DataFrame:
     """Read a table as a stream of its files. A table that is a single file is a stream of one.
 
+    Of a published table, the stream has the writes that are complete when it starts.
     ``costly_rows`` are spread over the cores if the table's files are too few to do that.
     """
     path = storage.escape_glob(table_path(data_dir, name))
-    if not storage.is_folder(spark, table_path(data_dir, name)):
+    if (published := Workspace(spark, data_dir).table(name)).exists():
+        path = published.folder_pattern()
+    elif not storage.is_folder(spark, table_path(data_dir, name)):
         # A file source takes only folders and patterns, so the file's name is made a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     table = read_table(spark, data_dir, name)
+    with_settings(spark, STREAM_SETTINGS | JSON_SETTINGS)
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     stream = reader.schema(table.schema).parquet(path)
     return spread(stream, files_like=table) if costly_rows else stream

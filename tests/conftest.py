@@ -32,13 +32,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables that are large enough to hold every kind of damaged file."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +64,9 @@ def inputs(tmp_path: Path) -> Inputs:
 def out(spark: SparkSession, tmp_path: Path) -> Workspace:
     """An empty workspace, at a path that needs quoting in a URI."""
     return Workspace(spark, str(tmp_path / "job output"))
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
