@@ -46,10 +46,9 @@ _FIELDS = {"anchor": "int", "content": "long", "doc_id": "long", "start": "int",
 _CHOICE = ("doc_id", "start", "count")
 
 
-def choose_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """For ``(doc_id, bytes)`` rows, ranges ``(doc_id, start, count)`` of the suffixes to sort."""
-    total = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    n_groups = max(total // BLOCK_BYTES, shuffle_partitions(texts.sparkSession))
+def choose_suffixes(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
+    """For ``n_bytes`` of ``(doc_id, bytes)`` rows, the ranges ``(doc_id, start, count)`` to sort."""
+    n_groups = max(n_bytes // BLOCK_BYTES, shuffle_partitions(texts.sparkSession))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

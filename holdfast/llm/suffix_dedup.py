@@ -3,13 +3,15 @@
 Tasks sort their suffixes into runs, cut the runs at shared splitters and exchange them front-coded.
 Each key range is then merged by LCP loser trees, which yields its part of the suffix array and the
 LCP array. Neighbours that share ``min_length`` bytes are occurrences of one string, so suffixes are
-compared no deeper than that.
+compared no deeper than that. The ranges are taken in as many passes as keep the exchange smaller
+than the corpus, however repetitive it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -48,8 +50,11 @@ RUN_SUFFIXES = 300_000
 MAX_RANGES, SAMPLES_PER_RANGE = 2_048, 48
 
 _LONGEST = 4_096
+# Before coding, the strings of one pass may be this many times the corpus, plus these bytes.
+_PASS_VOLUME, _MIN_PASS_BYTES = 1, 256 << 20
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4")])
 _RUN_SCHEMA = "part long, lcps binary, tails binary, origins binary, repeats binary"
+_REPEAT_SCHEMA = "doc_id long, text_key long, starts array<int>"
 
 
 def repeated_spans(
@@ -65,15 +70,21 @@ def repeated_spans(
     texts = docs.select(
         F.col("doc_id").cast("long"), text_key(), text_of().cast("binary").alias("bytes")
     ).where(F.col("doc_id").isNotNull() & (F.length("bytes") >= min_length))
-    chosen = stored(choose_suffixes(texts, min_length), "suffixes")
-    sort = _plan_sort(texts, chosen, min_length, run_suffixes)
-
+    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    chosen = stored(choose_suffixes(texts, min_length, n_bytes), "suffixes")
+    n_suffixes = chosen.agg(F.sum("count")).first()[0] or 0
     by_document = chosen.repartition("doc_id").groupBy("doc_id")
     ranges = by_document.agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
-    runs = texts.join(ranges.hint("shuffle_hash"), "doc_id").mapInArrow(sort.runs, _RUN_SCHEMA)
-    repeats = runs.groupBy("part").applyInArrow(
-        lambda part: sort.merge(part), "doc_id long, text_key long, starts array<int>"
-    )
+    marked = stored(texts.join(ranges.hint("shuffle_hash"), "doc_id"), "marked-texts")
+    sort = _plan_sort(marked, n_suffixes, min_length, run_suffixes)
+    n_passes = n_suffixes * min_length // (_PASS_VOLUME * n_bytes + _MIN_PASS_BYTES) + 1
+
+    def sort_pass(number: int) -> DataFrame:
+        runs = marked.mapInArrow(lambda rows: sort.runs(rows, number, n_passes), _RUN_SCHEMA)
+        found = runs.groupBy("part").applyInArrow(lambda part: sort.merge(part), _REPEAT_SCHEMA)
+        return stored(found, "repeated-strings")
+
+    repeats = reduce(DataFrame.union, map(sort_pass, range(n_passes)))
     starts = F.sort_array(F.flatten(F.collect_list("starts")))
     spans = let(starts, lambda found: _join_windows(found, min_length)).alias("spans")
     return stored(repeats.groupBy("doc_id", "text_key").agg(spans), "repeats")
@@ -131,16 +142,20 @@ class _MergeSort:
     splitters: np.ndarray
     parts_per_range: int
 
-    def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the chosen suffixes of a task's documents, ``run_suffixes`` at a time."""
-        waiting = []
+    def runs(
+        self, batches: Iterator[pa.RecordBatch], number: int, n_passes: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Sort a task's chosen suffixes of one pass, ``run_suffixes`` at a time."""
+        waiting, size = [], 0
         for batch in batches:
-            for suffixes in self._suffixes(batch):
-                waiting.append(suffixes)
-                if sum(len(origins) for _, origins in waiting) >= self.run_suffixes:
+            for strings, origins in self._suffixes(batch):
+                parts = self._parts(strings)
+                due = np.flatnonzero(parts % n_passes == number)
+                waiting.append((strings[due], origins[due], parts[due]))
+                if (size := size + len(due)) >= self.run_suffixes:
                     yield self._sorted_runs(waiting)
-                    waiting = []
-        if waiting:
+                    waiting, size = [], 0
+        if size:
             yield self._sorted_runs(waiting)
 
     def merge(self, runs: pa.Table) -> pa.Table:
@@ -178,28 +193,26 @@ class _MergeSort:
             origins["start"] = expand_ranges(starts[part], counts[part])
             yield windows[borders[row] + origins["start"]], origins
 
-    def _sorted_runs(self, suffixes: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def _sorted_runs(self, suffixes: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """One front-coded run per part.
 
         Of equal strings only the earliest document's enter a run, so a frequent string burdens no
         part. The others are known to be repeats already and travel evenly spread, without bytes.
         """
-        strings, origins = map(np.concatenate, zip(*suffixes, strict=True))
+        strings, origins, parts = map(np.concatenate, zip(*suffixes, strict=True))
         order = np.argsort(string_runs.sort_keys(strings), kind="stable")
         is_repeat = self._is_repeat(origins[order], string_runs.common_prefixes(strings[order]))
         repeats, order = origins[np.sort(order[is_repeat])], order[~is_repeat]
 
-        parts = self._parts(strings[order])
-        by_part = np.argsort(parts, kind="stable")
-        order, parts = order[by_part], parts[by_part]
-        borders = [*np.flatnonzero(opens_group(parts)), len(order)]
+        order = order[np.argsort(parts[order], kind="stable")]
+        borders = [*np.flatnonzero(opens_group(parts[order])), len(order)]
         rows = []
         for (low, high), known in zip(pairwise(borders), np.array_split(repeats, len(borders) - 1)):
             run = strings[order[low:high]]
             lcps = string_runs.common_prefixes(run)
             rows.append(
                 {
-                    "part": int(parts[low]),
+                    "part": int(parts[order[low]]),
                     "lcps": _pack(lcps),
                     "tails": _pack(string_runs.front_code(run, lcps)),
                     "origins": _pack(origins[order[low:high]]),
@@ -219,21 +232,18 @@ class _MergeSort:
         return ranges * self.parts_per_range + salts
 
 
-def _plan_sort(texts: DataFrame, chosen: DataFrame, length: int, run_suffixes: int) -> _MergeSort:
+def _plan_sort(marked: DataFrame, n_suffixes: int, length: int, run_suffixes: int) -> _MergeSort:
     """Pick splitters that give every part about ``run_suffixes`` of the chosen suffixes."""
-    total = chosen.agg(F.sum("count")).first()[0] or 0
-    n_parts = max(-(-total // run_suffixes), shuffle_partitions(texts.sparkSession))
+    n_parts = max(-(-n_suffixes // run_suffixes), shuffle_partitions(marked.sparkSession))
     n_ranges = min(n_parts, MAX_RANGES)
-    stride = total // (n_ranges * SAMPLES_PER_RANGE) + 1
-    skip = F.pmod(F.xxhash64("doc_id", "start"), F.lit(stride))
-    places = chosen.where(skip < F.col("count"))
-    places = places.select("doc_id", (F.col("start") + skip).cast("int").alias("at"))
-    sample = (
-        texts.join(F.broadcast(places), "doc_id")
-        .select(F.substring("bytes", F.col("at") + 1, length))
-        .distinct()
-        .limit(2 * n_ranges * SAMPLES_PER_RANGE)
-    )
+    stride = n_suffixes // (n_ranges * SAMPLES_PER_RANGE) + 1
+
+    def sampled(start: Column, count: Column) -> Column:
+        skip = F.pmod(F.xxhash64("doc_id", start), F.lit(stride))
+        return F.when(skip < count, F.substring("bytes", (start + skip + 1).cast("int"), length))
+
+    sample = marked.select(F.explode(F.array_compact(F.zip_with("start", "count", sampled))))
+    sample = sample.distinct().limit(2 * n_ranges * SAMPLES_PER_RANGE)
     keys = np.sort(np.array(sample.toArrow()[0].to_pylist(), f"S{length}"))
     splitters = keys[np.arange(1, n_ranges) * len(keys) // n_ranges] if len(keys) else keys
     return _MergeSort(length, run_suffixes, splitters, -(-n_parts // n_ranges))
