@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-A word starts as an array of single bytes. A fold then joins, again and again, the neighbours whose
-concatenation has the lowest rank in a literal map. The corpus's frequent distinct words are folded
+A word starts as the array of its bytes' ids. A fold then joins, again and again, the neighbours
+whose merge has the lowest rank in a literal map. The corpus's frequent distinct words are folded
 once, into a table of bounded size that every task receives; any other word is folded where it
 stands. So documents are never exploded or shuffled, and only word counts cross the network.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ SHARED_WORDS = 400_000
 MAX_SHARED_WORD_BYTES = 24
 # Spark scans a map from its start, so large maps are arrays of small ones, chosen by a hash.
 _KEYS_PER_MAP = 3
+# Ids and ranks have this many bits, so two fit in a long. The largest stands for "no merge".
+_ID_BITS = 24
+_NO_MERGE = (1 << _ID_BITS) - 1
+# Up to this many pieces, finding a repeated pair again is cheaper than rebuilding the whole word.
+_FEW_PIECES = 64
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,23 @@ class Vocabulary:
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in lines}
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """For each longer piece, the ids of the two that it is made from, and its rank.
+
+        A rank file does not list them. They are what the lower ranks make of the piece's bytes.
+        """
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
+        for piece, rank in ranks.items():
+            parts = [piece[at : at + 1] for at in range(len(piece))]
+            while len(parts) > 2:
+                found = [ranks.get(left + right, rank) for left, right in pairwise(parts)]
+                if min(found) >= rank:
+                    raise ValueError(f"The piece {piece!r} is not a merge of earlier ones")
+                at = found.index(min(found))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if len(parts) == 2:
+                yield ranks[parts[0]], ranks[parts[1]], rank
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens.
@@ -61,9 +83,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     pattern follow the Unicode version of the JVM.
     """
     rank_maps = _rank_maps(vocabulary)
+    byte_ids = _literal([vocabulary.pieces.index(bytes([b])) for b in range(256)], "array<long>")
 
     def fold(word: Column) -> Column:
-        return let(rank_maps, lambda maps: _fold(word, maps))
+        return let(rank_maps, lambda maps: _fold(word, byte_ids, maps))
 
     words = matches(text_of(), f"(?U){vocabulary.pattern}")
     frequent = (
@@ -116,15 +139,11 @@ def _literal(value: list, ddl: str) -> Column:
 
 
 def _rank_maps(vocabulary: Vocabulary) -> Column:
-    maps = [{} for _ in range(len(vocabulary.pieces) // _KEYS_PER_MAP)]
-    for rank, piece in enumerate(vocabulary.pieces):
-        maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
-    return _literal(maps, "array<map<string,int>>")
-
-
-def _rank(piece: Column, maps: Column) -> Column:
-    """The rank of a binary piece, or null if the vocabulary lacks it."""
-    return F.try_element_at(maps[F.crc32(piece) % F.size(maps)], F.hex(piece))
+    ranks = {left << _ID_BITS | right: rank for left, right, rank in vocabulary.merges()}
+    maps = [{} for _ in range(len(ranks) // _KEYS_PER_MAP | 1)]
+    for pair, rank in ranks.items():
+        maps[pair % len(maps)][pair] = rank
+    return _literal(maps, "array<map<string,long>>").cast("array<map<long,long>>")
 
 
 def _word_maps(folded: DataFrame, n_maps: int) -> DataFrame:
@@ -137,49 +156,77 @@ def _word_maps(folded: DataFrame, n_maps: int) -> DataFrame:
     return slots.agg(maps.alias("maps"))
 
 
-def _fold(word: Column, rank_maps: Column) -> Column:
+def _fold(word: Column, byte_ids: Column, rank_maps: Column) -> Column:
     """The ids of one word.
 
-    Each step merges all pairs of the lowest rank. That equals merging them one at a time, since
-    training ranks a piece after its parts, and it lets a long word finish in few steps.
+    The state has a *cell* per piece: the rank of merging it with the next, then its own id. A step
+    merges the leftmost pair of the lowest rank, or in a long word all such pairs. That comes to the
+    same, since training ranks a piece after its parts, and keeps long words from taking quadratic
+    time.
     """
 
-    def ranked(pieces: Column) -> Column:
-        pairs = F.transform(pieces, lambda left, at: F.concat(left, F.get(pieces, at + 1)))
-        return let(
-            F.transform(pairs, lambda pair: _rank(pair, rank_maps)),
-            lambda found: F.struct(
-                pieces.alias("pieces"), found.alias("ranks"), F.array_min(found).alias("lowest")
-            ),
+    def cell(left: Column, right: Column) -> Column:
+        pair = _join(left, right)
+        rank = F.try_element_at(rank_maps[pair % F.size(rank_maps)], pair)
+        return _join(F.coalesce(rank, F.lit(_NO_MERGE)), left)
+
+    def cells_of(ids: Column) -> Column:
+        return F.transform(ids, lambda left, at: cell(left, F.get(ids, at + 1)))
+
+    def merge_one(cells: Column, at: Column, merged: Column) -> Column:
+        """Later cells move up by one, and the last becomes null."""
+        return F.transform(
+            cells,
+            lambda old, k: F.when(k > at, F.get(cells, k + 1))
+            .when(k == at, cell(merged, _id_of(F.get(cells, k + 2))))
+            .when(k + 1 == at, cell(_id_of(old), merged))
+            .otherwise(old),
         )
 
-    def step(state: Column, _: Column) -> Column:
-        return F.when(state.lowest.isNull(), state).otherwise(let(_merge_lowest(state), ranked))
+    def step(cells: Column, _: Column) -> Column:
+        def merge(lowest: Column) -> Column:
+            merged, at = _rank_of(lowest), F.array_position(cells, lowest).cast("int") - 1
+            return (
+                F.when(merged == _NO_MERGE, cells)
+                .when(F.size(cells) <= _FEW_PIECES, let(at, lambda k: merge_one(cells, k, merged)))
+                .otherwise(let(_merge_all(cells, merged), cells_of))
+            )
 
-    def ids(state: Column) -> Column:
-        return F.transform(state.pieces, lambda piece: _rank(piece, rank_maps))
+        return let(F.array_min(cells), merge)
 
-    def fold(raw: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(raw), F.lit(1))
-        single_bytes = F.transform(positions, lambda at: F.substring(raw, at, 1))
-        return F.aggregate(positions, let(single_bytes, ranked), step, ids)
+    def ids_of(cells: Column) -> Column:
+        return F.transform(F.array_compact(cells), lambda last: _id_of(last).cast("int"))
 
-    return let(word.cast("binary"), fold)
+    # Latin-1 has one character per byte.
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    first_ids = F.transform(characters, lambda byte: byte_ids[F.ascii(byte)])
+    return let(first_ids, lambda ids: F.aggregate(ids, cells_of(ids), step, ids_of))
 
 
-def _merge_lowest(state: Column) -> Column:
-    """Join each piece that starts a pair of the lowest rank to its right neighbour."""
-    starts = F.transform(state.ranks, lambda rank: F.when(rank == state.lowest, "L").otherwise("-"))
+def _merge_all(cells: Column, rank: Column) -> Column:
+    """The ids after merging every pair of one rank."""
+    starts = F.transform(cells, lambda cell: F.when(_rank_of(cell) == rank, "L").otherwise("-"))
     # Replacing runs from left to right, so of overlapping pairs the leftmost wins.
     roles = F.replace(F.concat_ws("", starts), F.lit("LL"), F.lit("LR"))
     roles = F.replace(roles, F.lit("L-"), F.lit("LR")).cast("binary")
 
     def merged(roles: Column) -> Column:
-        def piece_at(piece: Column, at: Column) -> Column:
+        def new_id(cell: Column, at: Column) -> Column:
             role = F.substring(roles, at + 1, 1)
-            pair = F.concat(piece, state.pieces[at + 1])
-            return F.when(role == F.lit(b"-"), piece).when(role == F.lit(b"L"), pair)
+            return F.when(role == F.lit(b"-"), _id_of(cell)).when(role == F.lit(b"L"), rank)
 
-        return F.filter(F.transform(state.pieces, piece_at), lambda piece: piece.isNotNull())
+        return F.array_compact(F.transform(cells, new_id))
 
     return let(roles, merged)
+
+
+def _join(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, _ID_BITS).bitwiseOR(low)
+
+
+def _rank_of(cell: Column) -> Column:
+    return F.shiftright(cell, _ID_BITS)
+
+
+def _id_of(cell: Column) -> Column:
+    return cell.bitwiseAND(_NO_MERGE)

@@ -36,9 +36,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
     Spark evaluates an expression inside a lambda anew for every element, which makes indexing a
-    computed array quadratic. A lambda variable is only read.
+    computed array quadratic. The state of a fold over nothing is only read, and never copied.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def shingles(words: Column, size: int) -> Column:
