@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,9 +87,24 @@ def join_by_document(docs: DataFrame, findings: DataFrame, name: str, how: str)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back, letting Spark drop the shuffles behind it."""
+    """Write ``df`` to shared storage and read it back. Spark may then drop its shuffle files."""
+    return _write_and_read(df, new_shared_path(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stored`, whose new folder is removed when the block ends."""
+    folder, numbers = new_shared_path(spark, "scratch"), count()
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path, before = new_shared_path(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path, compression="zstd")

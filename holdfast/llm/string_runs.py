@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from holdfast.llm.arrays import opens_group, per_group, words_at_every_byte
+from holdfast.llm.arrays import opens_group, per_group
 
 FAN_IN = 16
 _LANE_STRINGS = 96
@@ -62,13 +62,18 @@ def merge_runs(
 
 
 def _cut_lanes(keys: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Where each lane starts and ends in each of up to ``FAN_IN`` runs, as (2, lanes, FAN_IN)."""
-    sample = np.sort(keys[borders[0] : borders[-1] : _LANE_STRINGS // _SAMPLES_PER_LANE])
-    splitters = sample[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
+    """Where each lane starts and ends in each of up to ``FAN_IN`` runs, as (2, lanes, FAN_IN).
+
+    Equal strings are ordered by their row, so that many of them fill several lanes.
+    """
+    sample = np.arange(borders[0], borders[-1], _LANE_STRINGS // _SAMPLES_PER_LANE)
+    rows = sample[np.argsort(keys[sample], kind="stable")][_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
+    splitters = keys[rows]
     cuts = np.zeros((len(splitters) + 2, FAN_IN), np.int64)
     for run, (start, end) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
         cuts[0, run], cuts[-1, run] = start, end
-        cuts[1:-1, run] = start + np.searchsorted(keys[start:end], splitters)
+        low, high = (keys[start:end].searchsorted(splitters, side) for side in ("left", "right"))
+        cuts[1:-1, run] = rows.clip(start + low, start + high)
     return np.stack([cuts[:-1], cuts[1:]])
 
 
@@ -83,9 +88,10 @@ class _LoserTrees:
     def __init__(
         self, strings: np.ndarray, lcps: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> None:
-        self.length, self.stride = strings.shape[1], strings.shape[1] + 8
-        self.bytes = np.pad(strings, ((0, 0), (0, 8))).ravel()
-        self.words = words_at_every_byte(self.bytes)
+        # Big-endian words compare like their bytes.
+        self.length, self.stride = strings.shape[1], -(-strings.shape[1] // 8)
+        padded = np.pad(strings, ((0, 0), (0, -self.length % 8)))
+        self.words = padded.view(">u8").astype(np.uint64).ravel()
 
         # Long lanes come first, so the lanes that are still active always form a prefix.
         sizes = (ends - starts).sum(axis=1)
@@ -126,7 +132,7 @@ class _LoserTrees:
                     rows, shared, self.losers[at], self.loser_lcps[at]
                 )
         seams = self.outputs[(self.sizes > 0) & (self.outputs > 0)]
-        lcps[seams] = self._extend(order[seams - 1], order[seams], lcps[seams])
+        lcps[seams] = self._compare(order[seams - 1], order[seams], lcps[seams])[0]
         return order, lcps
 
     def _play(
@@ -136,21 +142,26 @@ class _LoserTrees:
         right_wins, between = right_lcp > left_lcp, np.minimum(left_lcp, right_lcp)
         tied = np.flatnonzero((left_lcp == right_lcp) & (left_lcp != _ENDED))
         if len(tied):
-            one, other = left[tied], right[tied]
-            between[tied] = at = self._extend(one, other, between[tied])
-            first_bytes = self.bytes[one * self.stride + at], self.bytes[other * self.stride + at]
-            right_wins[tied] = first_bytes[1] < first_bytes[0]
+            between[tied], right_wins[tied] = self._compare(left[tied], right[tied], between[tied])
         swap = (right - left) * right_wins
         return left + swap, np.maximum(left_lcp, right_lcp), right - swap, between
 
-    def _extend(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The common prefixes of pairs of rows, reading only beyond their ``known`` bytes."""
-        shared, pending = known.copy(), np.arange(len(known))
-        while len(pending):
-            at = shared[pending]
-            difference = self.words[left[pending] * self.stride + at]
-            difference ^= self.words[right[pending] * self.stride + at]
-            at += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-            shared[pending] = np.minimum(at, self.length)
-            pending = pending[(difference == 0) & (at < self.length)]
-        return shared
+    def _compare(
+        self, left: np.ndarray, right: np.ndarray, known: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The common prefixes of pairs of rows, and whether the right one is smaller.
+
+        Reading starts at the word that holds the first byte not ``known`` to be equal.
+        """
+        word = np.minimum(known >> 3, self.stride - 1)
+        left, right = left * self.stride, right * self.stride
+        one, other = self.words[left + word], self.words[right + word]
+        alike = np.flatnonzero(one == other)
+        while len(alike := alike[word[alike] < self.stride - 1]):
+            word[alike] = at = word[alike] + 1
+            one[alike] = a = self.words[left[alike] + at]
+            other[alike] = b = self.words[right[alike] + at]
+            alike = alike[a == b]
+        difference = (one ^ other).byteswap()
+        same_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+        return np.minimum(8 * word + same_bytes, self.length), other < one

@@ -24,7 +24,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import (
     GOLDEN,
@@ -47,7 +46,7 @@ _CHOICE = ("doc_id", "start", "count")
 
 
 def choose_suffixes(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
-    """For ``n_bytes`` of ``(doc_id, bytes)`` rows, the ranges ``(doc_id, start, count)`` to sort."""
+    """For ``n_bytes`` of ``(doc_id, bytes)`` rows, the ``(doc_id, start, count)`` to sort."""
     n_groups = max(n_bytes // BLOCK_BYTES, shuffle_partitions(texts.sparkSession))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +65,8 @@ def choose_suffixes(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
         return chosen.select(_CHOICE).sort_by([("doc_id", "ascending"), ("start", "ascending")])
 
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
-    dealt = texts.select("doc_id", "bytes").mapInArrow(combine, f"at long, decided boolean, {lists}")
+    schema = f"at long, decided boolean, {lists}"
+    dealt = texts.select("doc_id", "bytes").mapInArrow(combine, schema)
     return dealt.groupBy("at").applyInArrow(finish, "doc_id long, start int, count short")
 
 
@@ -161,7 +161,7 @@ def _decide(stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 
 def _deal(stretches: pa.Table, hashes: np.ndarray, n_groups: int, decided: bool) -> pa.RecordBatch:
-    """One row of lists per group. A hash's high half picks the group; anchors keep their low half."""
+    """One row of lists per group. A hash's high half picks the group; anchors keep the low half."""
     group = ((hashes >> np.uint64(32)) % np.uint64(n_groups)).astype(np.min_scalar_type(n_groups))
     order = np.argsort(group, kind="stable")
     firsts = np.flatnonzero(opens_group(group[order]))

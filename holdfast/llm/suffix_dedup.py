@@ -9,7 +9,7 @@ than the corpus, however repetitive it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -35,6 +35,7 @@ from holdfast.llm.frames import (
     concat_bytes,
     join_by_document,
     let,
+    scratch_tables,
     stored,
     text_key,
     text_of,
@@ -50,11 +51,11 @@ RUN_SUFFIXES = 300_000
 MAX_RANGES, SAMPLES_PER_RANGE = 2_048, 48
 
 _LONGEST = 4_096
-# Before coding, the strings of one pass may be this many times the corpus, plus these bytes.
-_PASS_VOLUME, _MIN_PASS_BYTES = 1, 256 << 20
+# Before coding, the strings of one pass are no larger than the corpus plus these bytes.
+_MIN_PASS_BYTES = 256 << 20
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4")])
 _RUN_SCHEMA = "part long, lcps binary, tails binary, origins binary, repeats binary"
-_REPEAT_SCHEMA = "doc_id long, text_key long, starts array<int>"
+_REPEAT_SCHEMA = "doc_id long, text_key long, start int"
 
 
 def repeated_spans(
@@ -70,24 +71,12 @@ def repeated_spans(
     texts = docs.select(
         F.col("doc_id").cast("long"), text_key(), text_of().cast("binary").alias("bytes")
     ).where(F.col("doc_id").isNotNull() & (F.length("bytes") >= min_length))
-    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    chosen = stored(choose_suffixes(texts, min_length, n_bytes), "suffixes")
-    n_suffixes = chosen.agg(F.sum("count")).first()[0] or 0
-    by_document = chosen.repartition("doc_id").groupBy("doc_id")
-    ranges = by_document.agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
-    marked = stored(texts.join(ranges.hint("shuffle_hash"), "doc_id"), "marked-texts")
-    sort = _plan_sort(marked, n_suffixes, min_length, run_suffixes)
-    n_passes = n_suffixes * min_length // (_PASS_VOLUME * n_bytes + _MIN_PASS_BYTES) + 1
-
-    def sort_pass(number: int) -> DataFrame:
-        runs = marked.mapInArrow(lambda rows: sort.runs(rows, number, n_passes), _RUN_SCHEMA)
-        found = runs.groupBy("part").applyInArrow(lambda part: sort.merge(part), _REPEAT_SCHEMA)
-        return stored(found, "repeated-strings")
-
-    repeats = reduce(DataFrame.union, map(sort_pass, range(n_passes)))
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
+    starts = F.sort_array(F.collect_list("start"))
     spans = let(starts, lambda found: _join_windows(found, min_length)).alias("spans")
-    return stored(repeats.groupBy("doc_id", "text_key").agg(spans), "repeats")
+    with scratch_tables(docs.sparkSession) as store:
+        repeats = _repeated_strings(texts, min_length, run_suffixes, store)
+        by_text = repeats.repartition("doc_id", "text_key").groupBy("doc_id", "text_key")
+        return stored(by_text.agg(spans), "repeats")
 
 
 def remove_repeats(
@@ -133,6 +122,26 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return remaining.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _repeated_strings(
+    texts: DataFrame, length: int, run_suffixes: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Where the chosen suffixes start that begin like one of an earlier document."""
+    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    chosen = store(choose_suffixes(texts, length, n_bytes))
+    n_suffixes = chosen.agg(F.sum("count")).first()[0] or 0
+    by_document = chosen.repartition("doc_id").groupBy("doc_id")
+    ranges = by_document.agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
+    marked = store(texts.join(ranges.hint("shuffle_hash"), "doc_id"))
+    sort = _plan_sort(marked, n_suffixes, length, run_suffixes)
+    n_passes = n_suffixes * length // (n_bytes + _MIN_PASS_BYTES) + 1
+
+    def sort_pass(number: int) -> DataFrame:
+        runs = marked.mapInArrow(lambda rows: sort.runs(rows, number, n_passes), _RUN_SCHEMA)
+        return store(runs.groupBy("part").applyInArrow(lambda run: sort.merge(run), _REPEAT_SCHEMA))
+
+    return reduce(DataFrame.union, map(sort_pass, range(n_passes)))
+
+
 @dataclass(frozen=True)
 class _MergeSort:
     """The two halves of the sort, which run before and after the exchange."""
@@ -159,7 +168,7 @@ class _MergeSort:
             yield self._sorted_runs(waiting)
 
     def merge(self, runs: pa.Table) -> pa.Table:
-        """Merge the runs of one part, and list per text where its repeated strings start."""
+        """Merge the runs of one part, and list where its repeated strings start."""
         run_lcps = _unpack(runs["lcps"], np.int16)
         lcps, tails = np.concatenate(run_lcps), np.concatenate(_unpack(runs["tails"], np.uint8))
         strings = string_runs.front_decode(tails, lcps, self.length)
@@ -168,11 +177,8 @@ class _MergeSort:
 
         found = suffix_array[self._is_repeat(suffix_array, lcps)]
         repeats = np.concatenate([found, *_unpack(runs["repeats"], _ORIGIN)])
-        repeats = repeats[np.lexsort((repeats["text_key"], repeats["doc_id"]))]
-        firsts = np.flatnonzero(opens_group(repeats["doc_id"], repeats["text_key"]))
-        offsets = pa.array(np.append(firsts, len(repeats)), pa.int32())
-        keys = {name: repeats[name][firsts] for name in ("doc_id", "text_key")}
-        return pa.table({**keys, "starts": pa.ListArray.from_arrays(offsets, repeats["start"])})
+        in_order = np.argsort(repeats["doc_id"])
+        return pa.table({name: repeats[name][in_order] for name in _ORIGIN.names})
 
     def _is_repeat(self, origins: np.ndarray, lcps: np.ndarray) -> np.ndarray:
         return origins["doc_id"] > per_group(np.minimum, origins["doc_id"], lcps < self.length)
