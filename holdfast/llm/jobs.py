@@ -28,20 +28,10 @@ URL_RULES = (
 HOLD_OUT_ONE_IN = 5
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and texts of ``documents``."""
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-
-
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, URLs and markup of ``pages``."""
-    return spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-
-
 def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of either form."""
     vocabulary, ids = bpe.Vocabulary.load(rank_file), F.col("token_ids")
-    return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+    return bpe.encode(_read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(bpe.packed_ids(ids, vocabulary), 256).alias("ids_sha256"),
@@ -51,14 +41,14 @@ def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = Non
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the first document of its group."""
-    return simhash.near_duplicate_groups(read_documents(spark, data_dir)).select(
+    return simhash.near_duplicate_groups(_read_documents(spark, data_dir)).select(
         "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
     )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base measures, whether it is kept, and the rules that it breaks."""
-    return quality_rules.assess_quality(read_documents(spark, data_dir)).select(
+    return quality_rules.assess_quality(_read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -74,7 +64,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of the remaining bytes."""
     n_bytes = F.octet_length(text_of()).cast("long")
-    return suffix_dedup.remove_repeats(read_documents(spark, data_dir)).select(
+    return suffix_dedup.remove_repeats(_read_documents(spark, data_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
@@ -86,7 +76,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the held-out labels."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_ONE_IN).eqNullSafe(0)
-    docs = read_documents(spark, data_dir)
+    docs = _read_documents(spark, data_dir)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -94,14 +84,14 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of ``benchmark``, and of how many items."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return flag_contaminated(read_documents(spark, data_dir), benchmark).select(
+    return flag_contaminated(_read_documents(spark, data_dir), benchmark).select(
         "doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "fewest_edits"
     )
 
 
 def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL. The words of the pages themselves split the host names."""
-    pages = read_pages(spark, data_dir)
+    pages = _read_pages(spark, data_dir)
     prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
     judged = judge_urls(pages, fit_url_classifier(example_urls(spark), prose), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
@@ -112,7 +102,7 @@ def archive_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes the folder ``archives`` and the capture index.
     """
-    out, pages = Workspace(spark, out_dir), read_pages(spark, data_dir)
+    out, pages = Workspace(spark, out_dir), _read_pages(spark, data_dir)
     archives = out.zone("archives")
     index = CaptureIndex(out).build(warc.write_archives(pages, archives))
     records = warc.read_records(index.lookup(pages), archives)
@@ -121,7 +111,15 @@ def archive_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text."""
-    extracted = extract_main_text(read_pages(spark, data_dir), fit_block_tree(example_pages(spark)))
-    return extracted.select(
+    tree = fit_block_tree(example_pages(spark))
+    return extract_main_text(_read_pages(spark, data_dir), tree).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def _read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))

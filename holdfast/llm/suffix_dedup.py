@@ -130,7 +130,9 @@ def _repeated_strings(
     chosen = store(choose_suffixes(texts, length, n_bytes))
     n_suffixes = chosen.agg(F.sum("count")).first()[0] or 0
     by_document = chosen.repartition("doc_id").groupBy("doc_id")
-    ranges = by_document.agg(*(F.collect_list(name).alias(name) for name in ("start", "count")))
+    # A set is bounded by the length of a text, however many rows share its doc_id.
+    ranges = by_document.agg(F.collect_set(F.struct("start", "count")).alias("ranges"))
+    ranges = ranges.select("doc_id", "ranges.start", "ranges.count")
     marked = store(texts.join(ranges.hint("shuffle_hash"), "doc_id"))
     sort = _plan_sort(marked, n_suffixes, length, run_suffixes)
     n_passes = n_suffixes * length // (n_bytes + _MIN_PASS_BYTES) + 1
