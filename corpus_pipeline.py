@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import bpe
 from holdfast.llm.decontamination import drop_contaminated
-from holdfast.llm.frames import stored
+from holdfast.llm.frames import stored, text_of
 from holdfast.llm.quality_rules import keep_good_documents
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.suffix_dedup import strip_repeats
@@ -40,9 +40,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; a null text has none."""
-    encoded = bpe.encode(spread(docs), bpe.Vocabulary.load())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids`` (none for a null text), their number, and whether they decode to it."""
+    vocabulary, ids = bpe.Vocabulary.load(), F.col("token_ids")
+    checks = {
+        "n_tokens": F.size(ids).cast("long"),
+        "round_trips": bpe.decode(ids, vocabulary) == text_of().cast("binary"),
+    }
+    return bpe.encode(spread(docs), vocabulary).withColumns(checks)
 
 
 STAGES = [
