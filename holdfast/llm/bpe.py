@@ -1,25 +1,30 @@
-"""Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
+"""Byte-level byte-pair encoding with Spark's higher-order functions, and decoding.
 
 A word starts as the array of its bytes' ids. A fold then joins, again and again, the neighbours
-whose merge has the lowest rank in a literal map. The corpus's frequent distinct words are folded
+whose merge has the lowest rank in a constant map. The corpus's frequent distinct words are folded
 once, into a table of bounded size that every task receives; any other word is folded where it
 stands. So documents are never exploded or shuffled, and only word counts cross the network.
+
+Map and table are scalar subqueries, which Spark turns into literals when it runs the plan. Written
+into the plan itself, they would be printed into every description of it, megabytes at a time.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import attach, concat_bytes, let, matches, text_of, unused_name
+from holdfast.llm.arrays import flat_bytes, flat_lists, portions
+from holdfast.llm.frames import attach, let, matches, text_of, unused_name
 from holdfast.runtime import materialize, shuffle_partitions
 
 # How the published byte-level vocabularies split a text into words.
@@ -35,6 +40,7 @@ _ID_BITS = 24
 _NO_MERGE = (1 << _ID_BITS) - 1
 # Up to this many pieces, finding a repeated pair again is cheaper than rebuilding the whole word.
 _FEW_PIECES = 64
+_IDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -82,11 +88,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     words are folded ahead; it changes the speed and never the ids. Letters and digits in the split
     pattern follow the Unicode version of the JVM.
     """
-    rank_maps = _rank_maps(vocabulary)
-    byte_ids = _literal([vocabulary.pieces.index(bytes([b])) for b in range(256)], "array<long>")
+    ranks, table = unused_name(docs, "merge_ranks"), unused_name(docs, "folded_words")
+    rank_maps = _rank_maps(docs.sparkSession, vocabulary).scalar()
+    first_ids = (f"{vocabulary.pieces.index(bytes([byte]))}L" for byte in range(256))
+    byte_ids = F.expr(f"array({', '.join(first_ids)})")
 
     def fold(word: Column) -> Column:
-        return let(rank_maps, lambda maps: _fold(word, byte_ids, maps))
+        return let(F.col(ranks), lambda maps: _fold(word, byte_ids, maps))
 
     words = matches(text_of(), f"(?U){vocabulary.pattern}")
     frequent = (
@@ -98,10 +106,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
         .orderBy(F.desc("count"), "word")
         .limit(shared_words)
         .repartition(shuffle_partitions(docs.sparkSession))
+        .withColumn(ranks, rank_maps)
     )
     folded = materialize(frequent.select("word", fold(F.col("word")).alias("ids")))
     n_maps = folded.count() // _KEYS_PER_MAP + 1
-    table = unused_name(docs, "folded_words")
 
     def ids_of(word: Column) -> Column:
         known = F.try_element_at(F.col(table)[F.pmod(F.hash(word), F.lit(n_maps))], word)
@@ -109,15 +117,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
 
     # A lambda may not hold a subquery, but Catalyst inlines a column that is used only once.
     encoded = (
-        docs.withColumn(table, _word_maps(folded, n_maps).scalar())
+        docs.withColumns({ranks: rank_maps, table: _word_maps(folded, n_maps).scalar()})
         .withColumn("token_ids", F.flatten(F.transform(words, ids_of)))
-        .drop(table)
+        .drop(ranks, table)
     )
     return attach(encoded, F.struct("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives none, and an unknown id raises."""
+    """The bytes that an array of ids stands for. Null gives no bytes, and an unknown id raises."""
     return _concat_pieces(token_ids, vocabulary.pieces)
 
 
@@ -128,22 +136,29 @@ def packed_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _concat_pieces(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-    return concat_bytes(F.transform(token_ids, lambda token_id: table[token_id]))
-
-
-def _literal(value: list, ddl: str) -> Column:
-    """A large literal, sent as one JSON text that Catalyst folds into a constant."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
-
-
-def _rank_maps(vocabulary: Vocabulary) -> Column:
-    ranks = {left << _ID_BITS | right: rank for left, right, rank in vocabulary.merges()}
-    maps = [{} for _ in range(len(ranks) // _KEYS_PER_MAP | 1)]
-    for pair, rank in ranks.items():
-        maps[pair % len(maps)][pair] = rank
-    return _literal(maps, "array<map<string,long>>").cast("array<map<long,long>>")
+    """Arrow lays the pieces of many rows end to end, so each row is a slice of one buffer."""
+    table = pa.array(pieces, pa.large_binary())
+
+    def concatenate(rows: pa.Array) -> pa.Array:
+        joined = []
+        rows = rows.fill_null([]) if rows.null_count else rows
+        for part in portions(rows.value_lengths().to_numpy(), _IDS_AT_ONCE):
+            ids, lengths = flat_lists(rows[part])
+            data, borders = flat_bytes(table.take(ids))
+            joined += map(bytes, np.split(data, borders[np.cumsum(lengths)[:-1]]))
+        return pa.array(joined, pa.binary())
+
+    return F.arrow_udf(concatenate, "binary")(token_ids)
+
+
+def _rank_maps(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """One row with one array of maps from a pair of ids to its rank, indexed by the pair."""
+    maps = [[] for _ in range(len(vocabulary.pieces) // _KEYS_PER_MAP | 1)]
+    for left, right, rank in vocabulary.merges():
+        pair = left << _ID_BITS | right
+        maps[pair % len(maps)].append((pair, rank))
+    column = pa.array([maps], pa.list_(pa.map_(pa.int64(), pa.int64())))
+    return materialize(spark.createDataFrame(pa.table({"maps": column})))
 
 
 def _word_maps(folded: DataFrame, n_maps: int) -> DataFrame:

@@ -37,7 +37,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file, shared_words):
     ids = F.col("token_ids")
     forms = {"decoded": bpe.decode(ids, vocabulary), "packed": bpe.packed_ids(ids, vocabulary)}
     rows = rows_of(bpe.encode(docs, vocabulary, shared_words).withColumns(forms))
-    assert len(rows) == len(awkward_texts())
+    assert len(rows) == len(awkward_texts()) and rows[0].keys() == {*docs.columns, *forms}
     for row in rows:
         expected = library.encode_ordinary(row["text"] or "")
         assert row["token_ids"] == expected, row["text"][:80]
@@ -48,7 +48,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, file, shared_words):
 
 def test_empty_table_and_a_word_table_that_is_not_copied_into_rows(spark):
     encoded = bpe.encode(documents(spark, []), bpe.Vocabulary([bytes([b]) for b in range(256)]))
-    assert "folded_words" not in plan_of(encoded) and "Python" not in plan_of(encoded)
+    assert not any(name in plan_of(encoded) for name in ("folded_words", "merge_ranks", "Python"))
     assert rows_of(encoded) == []
 
 
