@@ -2,7 +2,7 @@
 
 MLlib's own models are graphs of objects that every scoring task would have to hold whole. Here a
 task reads a bounded group of trees from shared storage, adds up its votes and goes on to the next,
-so a forest may have any size and never passes through the driver again.
+so a forest may have any size and is never collected.
 
 Categories are ordered once by their churn rate and then split like numbers (Wright and König,
 2019). That needs no bin per category, so vocabularies of every size are treated alike.
