@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,10 +25,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
+def names_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a Hadoop glob pattern, from the last in order to the first."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+    in_order = file_system.globStatus(hadoop_path) or ()
+    return (in_order[at].getPath().getName() for at in reversed(range(len(in_order))))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +44,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return any(self._newest_first())
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or right after version ``as_of``."""
@@ -113,22 +113,27 @@ class StoredTable:
         writer.partitionBy(*partition_by).parquet(path)
         return path
 
-    def _writes(self) -> list[_Write]:
-        pattern = f"{storage.escape_glob(self.path)}/[0-9]*-*-*/_SUCCESS"
-        writes = {}
-        for marker in sorted(storage.glob(self.spark, pattern)):
-            folder = marker.split("/")[-2]
-            version, kind, _ = folder.split("-")
-            writes[version, kind] = _Write(int(version), kind, f"{self.path}/{folder}")
-        return list(writes.values())
+    def _newest_first(self) -> Iterator[_Write]:
+        """The completed writes. A folder is only looked into when the caller gets that far."""
+        pattern, last = f"{storage.escape_glob(self.path)}/[0-9]*-*-*", None
+        for folder in storage.names_backwards(self.spark, pattern):
+            version, kind, _ = folder.split("-", 2)
+            path = f"{self.path}/{folder}"
+            if (version, kind) != last and storage.exists(self.spark, f"{path}/_SUCCESS"):
+                last = version, kind
+                yield _Write(int(version), kind, path)
 
     def _live_writes(self, as_of: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if as_of is None or write.version <= as_of]
-        snapshots = [index for index, write in enumerate(writes) if write.kind == _SNAPSHOT]
-        return writes[max(snapshots, default=0) :]
+        live = []
+        for write in self._newest_first():
+            if as_of is None or write.version <= as_of:
+                live.append(write)
+                if write.kind == _SNAPSHOT:
+                    break
+        return live[::-1]
 
     def _next_version(self) -> int:
-        return max((write.version + 1 for write in self._writes()), default=0)
+        return next((write.version + 1 for write in self._newest_first()), 0)
 
 
 class Workspace:

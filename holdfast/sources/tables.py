@@ -38,8 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether :func:`read_table` would find the table."""
-    plain = storage.glob(spark, storage.escape_glob(table_path(data_dir, name)))
-    return bool(plain) or Workspace(spark, data_dir).table(name).exists()
+    is_plain = storage.exists(spark, table_path(data_dir, name))
+    return is_plain or Workspace(spark, data_dir).table(name).exists()
 
 
 def has_few_readers(df: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.runtime import small_frame
-from holdfast.sources import store
+from holdfast.sources import storage, store
 from holdfast.sources.files import checksum
 from holdfast.sources.zone import FileZone, UnwritablePath
 from tests.support.compare import keyed
@@ -49,6 +49,20 @@ def test_upserts_and_removals_survive_compaction(spark, out, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_long_history_is_not_opened_by_writes_or_reads(spark, out, monkeypatch):
+    for version in range(300):
+        folder = Path(out.path("t"), f"{version:010d}-changes-00000000")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    asked, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *args: asked.append(args) or exists(*args))
+    out.publish("t", pairs(spark, a=1))
+    out.table("t").append(pairs(spark, b=2))
+    assert keyed(out.read("t"), "key", "value") == {"a": 1, "b": 2}
+    assert keyed(out.table("t").read(as_of=300), "key", "value") == {"a": 1}
+    assert len(asked) < 10
+
+
 def test_empty_partitioned_table_keeps_its_columns(spark, out):
     stored = out.publish("t", pairs(spark), partition_by=["key"])
     assert (stored.columns, stored.count()) == (["key", "value"], 0)
