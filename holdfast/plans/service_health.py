@@ -49,18 +49,23 @@ def monitor_service(
 ) -> DataFrame:
     """Report the hourly service levels of the scoring endpoints, with warnings and critical alerts.
 
-    Upserts ``hourly_levels`` by hour, and writes ``alerts`` and ``line_counts`` by kind of line.
-    With ``shipped_after`` (UTC), only the hours that later lines touch are computed and replaced.
+    Upserts ``hourly_levels`` by hour, and writes ``alerts``, ``parsed_lines`` and ``line_counts``
+    by kind of line. With ``shipped_after`` (UTC), a run that follows an earlier one parses only the
+    later lines, and computes and replaces only the hours that they touch.
     """
-    workspace = Workspace(spark, out_dir)
-    parsed = parse_lines(_read_logs(spark, data_dir), ["event_time", *_MEASURED])
-    lines = materialize(
-        parsed.selectExpr("line_id", "shipped_at", "line_kind", _HOUR, *_MEASURED).distinct()
-    )
-    events = lines.where(F.col("request_path").isin(*service_levels.SCORING_PATHS))
-    if shipped_after is not None:
-        touched = events.where(f"shipped_at > {sql.literal(shipped_after)}").select("hour_start")
-        events = events.join(touched.distinct(), "hour_start", "left_semi")
+    workspace, logs = Workspace(spark, out_dir), _read_logs(spark, data_dir)
+    parsed = workspace.table("parsed_lines")
+    is_scoring = F.col("request_path").isin(*service_levels.SCORING_PATHS)
+    if shipped_after is None or not parsed.exists():
+        lines = parsed.replace(_measured_lines(logs))
+        events = lines.where(is_scoring)
+    else:
+        is_later = f"shipped_at > {sql.literal(shipped_after)}"
+        known = parsed.read().where(is_later)
+        parsed.append(_measured_lines(logs.where(is_later)).join(known, "line_id", "left_anti"))
+        lines = parsed.read()
+        touched = lines.where(is_scoring).where(is_later).select("hour_start").distinct()
+        events = lines.where(is_scoring).join(touched, "hour_start", "left_semi")
 
     def update_hours() -> DataFrame:
         hours = service_levels.traffic(events, ["hour_start"], {"p95_ms": 0.95})
@@ -104,6 +109,11 @@ def _read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "service_logs"))
 
 
+def _measured_lines(logs: DataFrame) -> DataFrame:
+    parsed = parse_lines(logs, ["event_time", *_MEASURED])
+    return parsed.selectExpr("line_id", "shipped_at", "line_kind", _HOUR, *_MEASURED).distinct()
+
+
 def _read_events(
     spark: SparkSession, data_dir: str, *columns: str, paths: Sequence[str] | None = None
 ) -> DataFrame:

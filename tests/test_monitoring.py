@@ -9,7 +9,7 @@ import pytest
 from holdfast.plans import evaluation, model_health, service_health
 from tests.support import brute_force
 from tests.support.compare import keyed
-from tests.support.inputs import NOON, log_line, outcome, prediction
+from tests.support.inputs import NOON, Inputs, log_line, outcome, prediction
 
 
 def assert_near_quantile(estimate, values, level, slack):
@@ -33,6 +33,17 @@ def test_late_lines_replace_the_hours_they_touch(spark, inputs, out):
     assert counts == {"request": 3, "other": 1, "malformed": 1}
 
 
+def test_a_later_run_parses_only_new_lines_and_may_be_repeated(spark, inputs, out, tmp_path):
+    on_time = inputs.add(service_logs=[log_line(1, "2025-03-03T10:05:00Z")])
+    service_health.monitor_service(spark, on_time, out.root)
+    late = {**log_line(2, "2025-03-03T10:30:00Z"), "shipped_at": NOON + timedelta(1)}
+    only_late = Inputs(tmp_path / "rotated").add(service_logs=[late, late])
+    for _ in range(2):
+        report = service_health.monitor_service(spark, only_late, out.root, shipped_after=NOON)
+        assert keyed(report, "hour_start", "requests") == {datetime(2025, 3, 3, 10): 2}
+        assert keyed(out.read("line_counts"), "line_kind", "count") == {"request": 2}
+
+
 def test_malformed_lines_are_stored_unchanged(spark, inputs, out):
     lines = [log_line(1, "2025-03-03T10:05:00Z"), {**log_line(2, ""), "log_line": ' {"cut\t'}]
     service_health.parse_service_logs(spark, inputs.add(service_logs=lines), out.root)
