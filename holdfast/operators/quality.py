@@ -114,11 +114,18 @@ def quality_report(
     )
 
 
+def snapshot_report(customers: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The :func:`quality_report` of typed customers, taken as one delivery."""
+    as_text = customers.selectExpr(*(f"string({name}) AS {name}" for name in FIELD_NAMES))
+    return quality_report(as_text, limits=limits)
+
+
 def enforce(report: DataFrame, shown: int = 10) -> None:
     """Raise if any delivery of a :func:`quality_report` failed, naming the first few failures."""
-    failures = report.where("NOT delivery_passed AND NOT passed").take(shown)
-    if failures:
-        details = "; ".join(f"{row[0]} {row.check_name}: {row.reason}" for row in failures)
+    check = F.concat_ws(" ", *report.columns[: report.columns.index("observed")])
+    failed = report.where("NOT delivery_passed AND NOT passed")
+    if failures := failed.select(check.alias("check"), "reason").take(shown):
+        details = "; ".join(f"{row.check}: {row.reason}" for row in failures)
         raise DataQualityError(f"Deliveries failed validation: {details}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.features import segment_name, tenure_group
 from holdfast.operators import profiling
-from holdfast.operators.quality import QualityLimits, quality_report, require_columns
+from holdfast.operators.quality import QualityLimits, require_columns, snapshot_report
 from holdfast.schema import CATEGORICALS, FIELD_NAMES, NUMERIC_BOUNDS, NUMERICS, TARGET
 from holdfast.sources.store import Workspace
 from holdfast.sources.tables import read_labelled, read_snapshot, read_subscribers, spread
@@ -18,8 +18,7 @@ def validate_snapshot(
     """Hold the snapshot that training reads to the same rules as a delivery."""
     customers = read_snapshot(spark, data_dir)
     require_columns(customers.columns, FIELD_NAMES)
-    as_text = spread(customers).selectExpr(*(f"string({name}) AS {name}" for name in FIELD_NAMES))
-    report = quality_report(as_text, limits=limits).drop("reason")
+    report = snapshot_report(spread(customers), limits).drop("reason")
     return report.withColumnRenamed("delivery_passed", "snapshot_passed")
 
 
