@@ -3,7 +3,7 @@
 Captures are sorted by reversed-host URL key and stored as compressed blocks of JSON lines. A sparse
 directory holds the first and last key of each block. Both are split into the same key ranges, the
 shards, so no machine holds either whole. A lookup searches the directory by bisection and then
-reads only the blocks that can hold its key.
+reads only the blocks that can hold its key. The keys of a domain form one range, found likewise.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -23,17 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import arrow_schema
-from holdfast.llm.urls import sort_key
+from holdfast.llm.urls import domain_prefixes, sort_key
 from holdfast.llm.warc import CAPTURE_SCHEMA, compress, read_members
-from holdfast.runtime import shuffle_partitions
+from holdfast.runtime import shuffle_partitions, small_frame
 from holdfast.sources.store import Workspace
+from holdfast.sources.zone import FileZone
 
 BLOCK_CAPTURES = 1_000
 # Every lookup task gets two keys per shard.
 MAX_SHARDS = 4_096
 
 _SHARDS, _BLOCKS = "index_shards", "index_blocks"
-_PROBE_SCHEMA = "url_key string, file string, offset long, length long"
+_LAST_CHARACTER = "\U0010ffff"
+_SHARD_SCHEMA = "first_key string, last_key string, file string"
+_BLOCK_SCHEMA = "file string, offset long, length long"
+_PROBE_SCHEMA = f"url_key string, {_BLOCK_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class CaptureIndex:
         order = ["url_key", "file", "offset"]
         n_shards = min(shuffle_partitions(self.out.spark), MAX_SHARDS)
         ordered = captures.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-        shards = ordered.mapInArrow(write_shard, "first_key string, last_key string, file string")
+        shards = ordered.mapInArrow(write_shard, _SHARD_SCHEMA)
         self.out.publish(_SHARDS, shards)
         return self
 
@@ -90,20 +94,16 @@ class CaptureIndex:
     def candidate_blocks(self, urls: DataFrame) -> DataFrame:
         """For each distinct key, the byte range of every block that can hold it."""
         zone, schema = self.out.zone(_BLOCKS), arrow_schema(_PROBE_SCHEMA)
-        shards = sorted(map(tuple, self.out.read(_SHARDS).collect()))
+        shards = self._shards()
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            @lru_cache(1)
-            def directory(file: str) -> list:
-                with zone.open(_directory_of(file)) as stream:
-                    return _from_lines(gzip.decompress(stream.read()))
-
+            directory = lru_cache(1)(partial(_read_directory, zone))
             for batch in batches:
                 probes = [
                     {"url_key": key, "file": file, "offset": offset, "length": length}
                     for key in batch["url_key"].to_pylist()
-                    for *_, file in _covering(shards, key)
-                    for *_, offset, length in _covering(directory(file), key)
+                    for *_, file in _covering(shards, key, key)
+                    for *_, offset, length in _covering(directory(file), key, key)
                 ]
                 yield pa.RecordBatch.from_pylist(probes, schema)
 
@@ -111,11 +111,45 @@ class CaptureIndex:
         ordered = keys.repartitionByRange("url_key").sortWithinPartitions("url_key")
         return ordered.mapInArrow(locate, _PROBE_SCHEMA)
 
+    def within_domain(self, domain: str) -> DataFrame:
+        """Each capture of a domain and its subdomains. A large domain is read by many tasks.
+
+        As in the keys, a port other than 80 and 443 belongs to the domain's name.
+        """
+        spark, zone, schema = self.out.spark, self.out.zone(_BLOCKS), arrow_schema(CAPTURE_SCHEMA)
+        own, below = domain_prefixes(domain)
+        keys, block_schema = (own, below + _LAST_CHARACTER), arrow_schema(_BLOCK_SCHEMA)
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch["file"].to_pylist()):
+                entries = _covering(_read_directory(zone, file), *keys)
+                blocks = [{"file": file, "offset": at, "length": size} for *_, at, size in entries]
+                yield pa.RecordBatch.from_pylist(blocks, block_schema)
+
+        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = (place for batch in batches for place in zip(*batch.to_pydict().values()))
+            for block in read_members(zone, places):
+                yield pa.RecordBatch.from_pylist(_from_lines(block), schema)
+
+        width, key = shuffle_partitions(spark), F.col("url_key")
+        shards = small_frame(spark, _covering(self._shards(), *keys), _SHARD_SCHEMA)
+        blocks = shards.mapInArrow(locate, _BLOCK_SCHEMA).repartition(width, "file", "offset")
+        captures = blocks.mapInArrow(read_blocks, CAPTURE_SCHEMA)
+        return captures.where(key.startswith(own) | key.startswith(below))
+
+    def _shards(self) -> list[tuple[str, str, str]]:
+        return sorted(map(tuple, self.out.read(_SHARDS).collect()))
+
+
+def _covering(entries: Sequence[Sequence], first: str, last: str) -> Sequence[Sequence]:
+    """Of sorted entries that start with their first and last key, those that meet a key range."""
+    low = bisect_left(entries, first, key=itemgetter(1))
+    return entries[low : bisect_right(entries, last, low, key=itemgetter(0))]
+
 
-def _covering(entries: Sequence[Sequence], key: str) -> Sequence[Sequence]:
-    """Of sorted entries that start with their first and last key, those that span ``key``."""
-    low = bisect_left(entries, key, key=itemgetter(1))
-    return entries[low : bisect_right(entries, key, low, key=itemgetter(0))]
+def _read_directory(zone: FileZone, file: str) -> list:
+    with zone.open(_directory_of(file)) as stream:
+        return _from_lines(gzip.decompress(stream.read()))
 
 
 def _directory_of(file: str) -> str:

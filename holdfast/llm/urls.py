@@ -34,5 +34,12 @@ def sort_key(url: Column) -> Column:
     return F.when(F.length(key) > _MAX_KEY_CHARS, shortened).otherwise(key)
 
 
+def domain_prefixes(domain: str) -> tuple[str, str]:
+    """How the :func:`sort_key` of a domain's own URLs begins, and that of its subdomains' URLs."""
+    host = domain.encode().lower().decode().removeprefix("www.")
+    labels = ",".join(reversed(host.split(".")))
+    return f"{labels})", f"{labels},"
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)

@@ -87,3 +87,18 @@ def test_keys_reverse_the_host(spark):
 def test_empty_table(spark, out):
     index = CaptureIndex(out).build(warc.write_archives(pages_of(spark, []), out.zone("warc")))
     assert rows_of(warc.read_records(index.lookup(pages_of(spark, PAGES)), out.zone("warc"))) == []
+
+
+def test_a_domain_is_one_range_of_the_index(spark, out):
+    inside = ["example.org", "WWW.Example.org", "a.example.org", "z.y.example.org:443"]
+    outside = ["example-two.org", "examples.org", "example.org.example.net", "org", "example+.org"]
+    hosts = [*inside, *outside] * 20
+    rows = [(n, f"https://{host}/{n % 7}", f"page {n}") for n, host in enumerate(hosts)]
+    pages = small_frame(spark, [*rows, (-1, None, None)], "page_id long, url string, html string")
+    archives = out.zone("archives")
+    index = CaptureIndex(out).build(warc.write_archives(pages, archives), block_captures=4)
+    records = warc.read_records(index.within_domain("Example.ORG"), archives)
+    found = keyed(records, "page_id", "payload")
+    assert found == {n: html.encode() for n, _, html in rows if hosts[n] in inside}
+    assert index.within_domain("y.example.org").count() == 20
+    assert index.within_domain("example.zz").count() == 0
