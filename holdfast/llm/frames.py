@@ -43,11 +43,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def run_starts(words: Column, size: int) -> Column:
+    """The words at which a run of ``size`` words begins."""
+    return F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+
+
 def shingles(words: Column, size: int) -> Column:
     """Every run of ``size`` words, joined by spaces. ``words`` should be bound with :func:`let`."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
     return F.transform(
-        firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + k] for k in range(1, size)))
+        run_starts(words, size),
+        lambda word, at: F.concat_ws(" ", word, *(words[at + k] for k in range(1, size))),
     )
 
 

@@ -5,7 +5,8 @@ Nothing here shuffles or leaves the JVM; a document's verdict depends on its own
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import string
+from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import WORD, attach, let, matches, shingles, text_of
+from holdfast.llm.frames import WORD, attach, let, matches, run_starts, text_of
 
 
 class Rule(NamedTuple):
@@ -58,7 +59,7 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
 _BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-_ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+_POSITION_BITS = 31
 
 
 def assess_quality(
@@ -114,30 +115,56 @@ def _measures(text: Column, words: Column, lines: Column, stop_words: Collection
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
-        "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
+        "n_letter_words": F.size(F.filter(words, _has_letter)),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(stop_words)))),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _has_letter(word: Column) -> Column:
+    """Most words start with a small ASCII letter, which a comparison sees without a pattern."""
+    return word.between("a", "z") | word.rlike(r"\p{L}")
+
+
+def _trails_off(line: Column) -> Column:
+    end = F.rtrim(line, F.lit(string.whitespace))
+    return end.endswith("...") | end.endswith("…")
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, k: Column) -> Column:
-            return window.words.isin(F.get(ordered, k - 1).words, F.get(ordered, k + 1).words)
+    All windows are sorted as plain numbers, a hash above a position. Only the few that share their
+    hash are sorted again by their words, so a collision changes nothing.
+    """
 
-        positions = F.transform(
-            F.filter(ordered, has_twin),
-            lambda window: F.array(*(window.at + k for k in range(REPEAT_WINDOW))),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def window(at: Column) -> list[Column]:
+        return [words[at + k] for k in range(REPEAT_WINDOW)]
+
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _POSITION_BITS).bitwiseOR(at)
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND((1 << _POSITION_BITS) - 1)
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    numbers = F.transform(run_starts(words, REPEAT_WINDOW), hashed)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    repeats = _twins(F.transform(suspects, spelled), lambda suspect: suspect.words)
+    covered = F.transform(repeats.at, lambda at: F.array(*(at + k for k in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. They must sort by that key first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def is_twin(item: Column, at: Column) -> Column:
+            return key(item) == key(F.get(ordered, at))
+
+        return F.filter(ordered, lambda item, at: is_twin(item, at - 1) | is_twin(item, at + 1))
 
-    windows = F.transform(
-        shingles(words, REPEAT_WINDOW),
-        lambda shingle, at: F.struct(shingle.alias("words"), at.alias("at")),
-    )
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), beside_a_twin)

@@ -1,7 +1,11 @@
 """The measures against a plain version, and the verdicts on either side of their bounds."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm.frames import WORD
 from holdfast.llm.quality_rules import Rule, assess_quality, keep_good_documents
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
@@ -16,6 +20,23 @@ def test_measures_equal_brute_force(spark):
     assert found == dict(enumerate(map(brute_force.base_measures, texts)))
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_words_do_not_depend_on_the_hash(spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", lambda *words: F.hash(*words).cast("long") % 2)
+    dice = random.Random(0)
+    words = ["a", "b", "ab", "ba", "A", "é"]
+    texts = [" ".join(dice.choices(words, k=size)) for size in range(120)]
+    found = keyed(assess_quality(documents(spark, list(enumerate(texts)))), "doc_id", *BASE)
+    assert found == dict(enumerate(map(brute_force.base_measures, texts)))
+
+
+def test_letters_and_ellipses_are_found_in_any_script_and_before_white_space(spark):
+    text = "zebra... \t\r\n3rd Été…\n語 42 {1} ...so\n`` .."
+    found = assess_quality(documents(spark, [(1, text)]))
+    assert keyed(found, "doc_id", "n_letter_words", "n_ellipsis_lines") == {1: (5, 2)}
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     lines = [prose(seed, 12) for seed in range(8)]
     words = " ".join(lines).split()
@@ -60,4 +81,6 @@ def test_the_text_is_split_once_without_python_or_a_shuffle(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     plan = plan_of(assess_quality(docs).where("kept"))
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("sort_array") == 1
+    assert plan.count(f"{WORD}, 0)") == 1
+    # Once for the hashes of all windows, and once for the words of those that share a hash.
+    assert plan.count("sort_array") == 2
