@@ -38,6 +38,7 @@ def find_leaks(
     ``[start, end)`` are code points of the document's text. Case, punctuation and spacing are
     ignored, and a match never crosses documents. Null and empty texts match nothing. Items with
     equal texts count as the one with the smallest id, and a null ``item_id`` is reported as -1.
+    Overlapping passages of an item make one row, with the edits of the closest.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), text_of().alias("text"))
     indexes = (index_passages(*block, tolerance) for block in _blocks(benchmark, block_chars))

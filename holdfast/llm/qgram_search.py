@@ -2,13 +2,13 @@
 
 By the q-gram lemma, a passage of ``m`` characters that aligns with at most ``k`` edits keeps at
 least ``m + 1 - (k + 1) q`` of its q-grams, and they lie on ``k + 1`` neighbouring diagonals. As in
-Rasmussen, Stoye and Myers (2006), shared q-grams are counted in overlapping bands of diagonals, and
-only the bands that reach the bound are aligned.
+Rasmussen, Stoye and Myers (2006), shared q-grams are counted in overlapping bands of diagonals, in
+a window that slides along the item, and only the passages that reach the bound are aligned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,9 @@ _HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 20, 4_096
 class Tolerance(NamedTuple):
     """What counts as a leak, in characters of normalised text.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so any stretch one and a
-    half times that long holds one. A shorter item is one passage, and one below ``min_chars`` is
-    too short to be evidence. A passage may be edited in ``error_rate`` of its characters, but in no
-    more than leaves one q-gram intact.
+    Every stretch of ``passage_chars`` in an item is a passage, wherever it starts. A shorter item
+    is one passage, and one below ``min_chars`` is too short to be evidence. A passage may be edited
+    in ``error_rate`` of its characters, but in no more than leaves one q-gram intact.
     """
 
     q: int = 8
@@ -44,10 +43,15 @@ class Stream(NamedTuple):
 
 
 class PassageIndex(NamedTuple):
-    """Passages, and the places of their q-grams listed by hash."""
+    """Items end to end in ``codes``, and the places of their q-grams listed by hash.
+
+    ``owners`` gives each place its item; ``lengths`` and ``budgets`` hold for an item's passages.
+    """
 
     item_ids: np.ndarray
-    passages: np.ndarray
+    item_starts: np.ndarray
+    codes: np.ndarray
+    owners: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
     is_listed: np.ndarray
@@ -75,49 +79,56 @@ def normalize(texts: Sequence[str], gap: int) -> Stream:
 def index_passages(
     item_ids: Sequence[int], texts: Sequence[str], tolerance: Tolerance
 ) -> PassageIndex:
-    """Cut items into passages and index every q-gram of them."""
+    """Index every q-gram of the items."""
     q, width, min_chars, error_rate = tolerance
-    owners, rows = [], []
+    kept_ids, rows = [], []
     for item_id, text in zip(item_ids, texts, strict=True):
         codes = normalize([text], 0).codes
         inner = np.flatnonzero(codes != _SPACE)
         codes = codes[inner.min(initial=len(codes)) : inner.max(initial=0) + 1]
         if len(codes) >= max(min_chars, q):
-            last = max(len(codes) - width, 0)
-            for start in (*range(0, last, width // 2), last):
-                owners.append(item_id)
-                rows.append(np.pad(codes[start : start + width], (0, max(width - len(codes), 0))))
-    passages = np.array(rows, np.uint32).reshape(-1, width)
-    lengths = np.count_nonzero(passages, axis=1)
+            kept_ids.append(item_id)
+            rows.append(codes)
+    codes = np.concatenate([np.empty(0, np.uint32), *rows])
+    item_starts = np.cumsum([0, *map(len, rows)])
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(item_starts))
+    lengths = np.minimum(np.diff(item_starts), width)
     budgets = np.minimum(np.floor(lengths * error_rate + 1e-9).astype(int), lengths // q - 1)
 
-    places = np.flatnonzero(np.arange(width) <= (lengths - q)[:, None])
+    places = np.flatnonzero(np.arange(len(codes)) + q <= item_starts[owners + 1])
     n_lists = 8 << len(places).bit_length()
-    lists = _hash_qgrams(passages.ravel(), q, n_lists)[places]
+    lists = _hash_qgrams(codes, q, n_lists)[places]
     sizes = np.bincount(lists, minlength=n_lists)
     list_starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
     places = places[np.argsort(lists, kind="stable")].astype(np.int32)
-    owners = np.array(owners, np.int64)
-    return PassageIndex(owners, passages, lengths, budgets, sizes > 0, list_starts, places, q)
+    items = np.array(kept_ids, np.int64), item_starts, codes, owners, lengths, budgets
+    return PassageIndex(*items, sizes > 0, list_starts, places, q)
 
 
 def search(index: PassageIndex, texts: Sequence[str]) -> np.ndarray:
-    """Rows of text number, item id, start, end (code points of the given text) and edits."""
+    """Rows of text number, item id, start, end (code points of the given text) and edits.
+
+    Passages of an item that overlap in a text make one row, with the edits of the closest.
+    """
     slack = int(index.budgets.max(initial=0))
     stream, half_band = normalize(texts, slack + 1), 1 << slack.bit_length()
-    passages, diagonals = _promising_bands(index, stream.codes, half_band)
     found = [np.empty((0, 5), np.int64)]
-    for low in range(0, len(passages), _BANDS_AT_ONCE):
-        passage, diagonal = (a[low : low + _BANDS_AT_ONCE] for a in (passages, diagonals))
-        aligned = _align(index, stream.codes, passage, diagonal - slack, 2 * (half_band + slack))
-        within_budget = aligned[2] <= index.budgets[passage]
-        start, end, edits = (values[within_budget] for values in aligned)
+    for place, lowest, start in _promising_passages(index, stream.codes, half_band):
+        item = index.owners[place]
+        aligned = np.stack([start, start + index.lengths[item], np.zeros_like(start)])
+        if (edited := ~_is_verbatim(index, stream.codes, place, start)).any():
+            aligned[:, edited] = _align(
+                index, stream.codes, place[edited], lowest[edited] - slack, 2 * (half_band + slack)
+            )
+        within_budget = aligned[2] <= index.budgets[item]
+        start, end, edits = aligned[:, within_budget]
         first, middle, last = stream.origins.take([start, (start + end) // 2, end - 1], mode="clip")
         text = np.searchsorted(stream.text_starts, middle, "right") - 1
         size = np.diff(stream.text_starts)[text] - (slack + 1)
         span = np.clip([first, last + 1] - stream.text_starts[text], 0, size)
-        found.append(np.stack([text, index.item_ids[passage[within_budget]], *span, edits], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+        rows = np.stack([text, index.item_ids[item[within_budget]], *span, edits], axis=1)
+        found.append(_merge_overlaps(rows))
+    return _merge_overlaps(np.concatenate(found))
 
 
 def _hash_qgrams(codes: np.ndarray, q: int, n_lists: int) -> np.ndarray:
@@ -129,48 +140,96 @@ def _hash_qgrams(codes: np.ndarray, q: int, n_lists: int) -> np.ndarray:
     return hashes >> (33 - n_lists.bit_length())
 
 
-def _promising_bands(
+def _promising_passages(
     index: PassageIndex, codes: np.ndarray, half_band: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and lowest diagonal of each band that holds enough distinct q-grams of it."""
-    width = index.passages.shape[1]
+) -> Iterator[np.ndarray]:
+    """Batches of the passages that have enough distinct q-grams in a band.
+
+    The three rows are a passage's place in the index, its start in the text on the band's lowest
+    diagonal, and its start on the diagonal of one of those q-grams.
+    """
+    n_places, band, width = len(index.codes), 2 * half_band, int(index.lengths.max(initial=0))
     lists = _hash_qgrams(codes, index.q, len(index.is_listed))
     positions = np.flatnonzero(index.is_listed.take(lists))
     starts = index.list_starts[lists[positions]]
     sizes = index.list_starts[lists[positions] + 1] - starts
-    needed = index.lengths + 1 - (index.budgets + 1) * index.q
-    n_halves = (len(codes) + width) // half_band + 2
-    bands = [np.empty(0, np.int64)]
     for part in portions(sizes, _HITS_AT_ONCE):
         part = slice(part.start, part.stop + 2 * width)
-        passage, offset = np.divmod(index.places[expand_ranges(starts[part], sizes[part])], width)
-        half = (np.repeat(positions[part], sizes[part]) - offset + width) // half_band
-        hits = np.sort((passage * np.int64(n_halves) + half) * width + offset)
-        halves = hits[opens_group(hits)] // width
-        firsts = np.flatnonzero(opens_group(halves))
-        halves, counts = halves[firsts], np.diff(firsts, append=len(halves))
-        counts[:-1] += counts[1:] * (np.diff(halves) == 1)
-        bands.append(halves[counts >= needed[halves // n_halves]])
-    passage, half = np.divmod(np.unique(np.concatenate(bands)), n_halves)
-    return passage, half * half_band - width
+        place = index.places[expand_ranges(starts[part], sizes[part])]
+        diagonal = np.repeat(positions[part], sizes[part]) - place + n_places
+        half, lane = np.divmod(diagonal, half_band)
+        hits = (half * n_places + place) * band + lane
+        # A hit lies in the lower half of one band, and in the upper half of the band before.
+        hits = np.sort(np.concatenate([hits, hits - n_places * band + half_band]))
+        hits = hits[opens_group(hits // band)]
+        windows, witnesses = _full_windows(index, hits // band)
+        half, place = np.divmod(windows, n_places)
+        lowest = half * half_band - n_places + place
+        passages = np.stack([place, lowest, lowest + hits[witnesses] % band])
+        for low in range(0, len(place), _BANDS_AT_ONCE):
+            yield passages[:, low : low + _BANDS_AT_ONCE]
+
+
+def _full_windows(index: PassageIndex, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every passage that holds as many hits as it needs, and the number of one hit.
+
+    The sorted, distinct hits and the starts are a band's number times all places, plus a place.
+    """
+    needed = index.lengths + 1 - (index.budgets + 1) * index.q
+    ahead = hits[needed.min() - 1 :]
+    first = np.flatnonzero(ahead - hits[: len(ahead)] < index.lengths.max())
+    place = hits[first] % len(index.codes)
+    last = first + needed[index.owners[place]] - 1
+    first, last, place = (values[last < len(hits)] for values in (first, last, place))
+    item, origin = index.owners[place], hits[first] - place
+    low = np.maximum(hits[last] + index.q - index.lengths[item], origin + index.item_starts[item])
+    high = np.minimum(hits[first], origin + index.item_starts[item + 1] - index.lengths[item]) + 1
+    first, low, high = (values[low < high] for values in (first, low, high))
+    low[1:] = np.maximum(low[1:], high[:-1])
+    return expand_ranges(low, high - low), np.repeat(first, high - low)
+
+
+def _is_verbatim(
+    index: PassageIndex, codes: np.ndarray, place: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Whether each passage stands unchanged at ``start``, which spares its alignment."""
+    lengths = index.lengths[index.owners[place]]
+    offsets = np.minimum(np.arange(lengths.max()), lengths[:, None] - 1)
+    text = _codes_at(codes, start[:, None] + offsets)
+    return (text == index.codes[place[:, None] + offsets]).all(axis=1)
 
 
 def _align(
-    index: PassageIndex, codes: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, band: int
+    index: PassageIndex, codes: np.ndarray, place: np.ndarray, diagonal: np.ndarray, band: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, end and edits of each passage's best alignment within its band.
 
     A cell holds its edits times ``band`` plus the diagonal on which its path began.
     """
-    lanes, lengths = np.arange(band, dtype=np.int32), index.lengths[passage]
-    reach = diagonal[:, None] + np.arange(band + lengths.max())
-    text = np.where(reach >= 0, codes.take(reach, mode="clip"), _GAP)
-    cells = np.tile(lanes, (len(passage), 1))
+    lengths = index.lengths[index.owners[place]]
+    cell = np.min_scalar_type((lengths.max() + band + 1) * band).type
+    text = _codes_at(codes, diagonal + np.arange(band + lengths.max())[:, None])
+    cells = np.repeat(np.arange(band, dtype=cell)[:, None], len(place), axis=1)
     for done in range(lengths.max()):
-        differs = text[:, done : done + band] != index.passages[passage, done][:, None]
-        row = cells + differs * np.int32(band)
-        np.minimum(row[:, :-1], cells[:, 1:] + band, out=row[:, :-1])
-        row = np.minimum.accumulate(row - lanes * band, axis=1) + lanes * band
-        cells = np.where((done < lengths)[:, None], row, cells)
-    edits, began = np.divmod(cells.min(axis=1), band)
-    return diagonal + began, diagonal + cells.argmin(axis=1) + lengths, edits
+        differs = text[done : done + band] != index.codes.take(place + done, mode="clip")
+        row = cells + differs * cell(band)
+        np.minimum(row[:-1], cells[1:] + band, out=row[:-1])
+        # Any run of insertions is made of runs whose lengths are powers of two.
+        for run in (1 << power for power in range((band - 1).bit_length())):
+            np.minimum(row[run:], row[:-run] + run * band, out=row[run:])
+        cells = row if done < lengths.min() else np.where(done < lengths, row, cells)
+    edits, began = np.divmod(cells.min(axis=0).astype(np.int64), band)
+    return diagonal + began, diagonal + cells.argmin(axis=0) + lengths, edits
+
+
+def _codes_at(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.where(positions >= 0, codes.take(positions, mode="clip"), _GAP)
+
+
+def _merge_overlaps(rows: np.ndarray) -> np.ndarray:
+    text, item_id, start, end, edits = rows[np.lexsort(rows.T[::-1])].T
+    shift = np.cumsum(opens_group(text, item_id)) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(0, end + shift))[:-1]
+    firsts = np.flatnonzero(start + shift >= reached)
+    merged = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([text[firsts], item_id[firsts], start[firsts], *merged], axis=1)
