@@ -1,14 +1,18 @@
 """Finding documents that contain benchmark items, verbatim or lightly edited.
 
-The benchmark is indexed in blocks of bounded size, and each block is searched in one scan of the
-corpus by q-gram filtering and banded alignment. Only the matches leave the scan.
+Tasks index the benchmark in blocks on shared storage. One scan of the corpus searches them, a block
+at a time, by q-gram filtering and banded alignment. Only the matches leave the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+import io
+import math
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,9 +21,11 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import portions
 from holdfast.llm.frames import join_by_document, stored, text_key, text_of, unused_name
 from holdfast.llm.qgram_search import PassageIndex, Tolerance, index_passages, search
-from holdfast.runtime import try_broadcast
+from holdfast.runtime import new_shared_path, try_broadcast
+from holdfast.sources import storage
+from holdfast.sources.zone import FileZone
 
-# A block ends with the item that fills it. This many characters make an index of about 100 MB.
+# Items are dealt to blocks by hash. At this mean size, a block's index takes at most about 100 MB.
 BLOCK_CHARS = 1_000_000
 UNNAMED_ITEM = -1
 
@@ -41,8 +47,9 @@ def find_leaks(
     Overlapping passages of an item make one row, with the edits of the closest.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), text_of().alias("text"))
-    indexes = (index_passages(*block, tolerance) for block in _blocks(benchmark, block_chars))
-    return reduce(DataFrame.union, (_scan(texts, index) for index in indexes))
+    spark = docs.sparkSession
+    zone = FileZone(storage.qualified(spark, new_shared_path(spark, "benchmark")))
+    return _scan(texts, zone, _index_blocks(benchmark, tolerance, block_chars, zone))
 
 
 def flag_contaminated(
@@ -72,28 +79,36 @@ def drop_contaminated(
     return join_by_document(docs, try_broadcast(leaks) or leaks, name, "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int], list[str]]]:
+def _index_blocks(
+    benchmark: DataFrame, tolerance: Tolerance, block_chars: int, zone: FileZone
+) -> list[str]:
+    """Write one index file per block of items, and return the files' names."""
+
+    def build(items: pa.Table) -> pa.Table:
+        index = index_passages(items["item_id"].to_pylist(), items["text"].to_pylist(), tolerance)
+        file, packed = f"{items['block'][0].as_py()}.npz", io.BytesIO()
+        np.savez_compressed(packed, **index._asdict())
+        zone.write(file, [packed.getvalue()])
+        return pa.table({"file": [file]})
+
     item_id = F.coalesce(F.min("item_id"), F.lit(UNNAMED_ITEM)).alias("item_id")
     items = benchmark.groupBy(text_of().alias("text")).agg(item_id)
-    item_ids, texts, size = [], [], 0
-    for item in items.toLocalIterator():
-        if size >= block_chars:
-            yield item_ids, texts
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item.item_id)
-        texts.append(item.text)
-        size += len(item.text) + 1
-    yield item_ids, texts
+    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks))).groupBy("block")
+    return [row.file for row in blocks.applyInArrow(build, "file string").collect()]
 
 
-def _scan(texts: DataFrame, index: PassageIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(index))
+def _scan(texts: DataFrame, zone: FileZone, files: Sequence[str]) -> DataFrame:
+    def load(file: str) -> PassageIndex:
+        with zone.open(file) as stream, np.load(stream) as arrays:
+            return PassageIndex(**{**arrays, "q": int(arrays["q"])})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = PassageIndex(*shared.value)
+        index_of = lru_cache(1)(load)
         for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                rows, *found = search(passages, batch["text"][part].to_pylist()).T
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for file, part in product(files, portions(sizes, _TEXT_BYTES_AT_ONCE)):
+                rows, *found = search(index_of(file), batch["text"][part].to_pylist()).T
                 keys = batch[part].drop_columns("text").take(rows)
                 names = [*keys.column_names, "item_id", "start", "end", "edits"]
                 yield pa.record_batch([*keys.columns, *found], names=names)
