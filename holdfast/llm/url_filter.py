@@ -1,28 +1,28 @@
 """Allowing and blocking URLs: explicit rules first, then a classifier on the words of the URL.
 
 Host names run words together, so a unigram model splits them by Viterbi search before multinomial
-naive Bayes weighs the words of host and path. Both models are bounded and travel to the rows.
+naive Bayes weighs the words of host and path. Both models are one table of any size, which is
+joined to the substrings of the distinct names in the URLs.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import attach, matches, text_of
+from holdfast.llm.frames import attach, matches, stored, text_of, unused_name
 from holdfast.llm.urls import host_of, path_of
+from holdfast.operators.skew import lookup_join
 
-# The most words that either model lists, and the longest.
-MAX_WORDS, MAX_WORD_CHARS = 100_000, 24
+MAX_WORD_CHARS = 24
 BLOCK_PRIOR = 0.05
 SMOOTHING = 0.1
 
@@ -30,7 +30,6 @@ SMOOTHING = 0.1
 _LABELLED_WORD_LOG_PROBABILITY = math.log(1e-4)
 # An unknown word starts as unlikely as this, and gets ten times less likely with every letter.
 _UNKNOWN_LOG_PROBABILITY = math.log(1e-6)
-_CACHED_NAMES = 1 << 16
 _LETTERS = "[a-z]+"
 
 
@@ -44,10 +43,12 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Log-probabilities of words in general, and their log-odds of coming from a blocked URL."""
+    """A table of each ``word``'s ``log_probability`` in general, and ``log_odds`` of a block.
 
-    unigrams: Mapping[str, float]
-    log_odds: Mapping[str, float]
+    A word that only the splitting of labelled URLs brought up has a null ``log_probability``.
+    """
+
+    lexicon: DataFrame
     prior: float = BLOCK_PRIOR
 
 
@@ -68,31 +69,29 @@ def segment(name: str, unigrams: Mapping[str, float]) -> list[str]:
     return words[::-1]
 
 
-def fit_url_classifier(
-    labelled: DataFrame, corpus: DataFrame, max_words: int = MAX_WORDS
-) -> UrlClassifier:
+def fit_url_classifier(labelled: DataFrame, corpus: DataFrame) -> UrlClassifier:
     """Count words in every ``text`` of ``corpus``, then learn from ``(url, blocked)`` rows.
 
-    Each model lists its ``max_words`` most frequent words. Null labels are ignored, and without
-    labels every URL keeps the prior, which allows it.
+    Both models keep every word, however rare. Null labels are ignored, and without labels every
+    URL keeps the prior, which allows it.
     """
-    labelled = labelled.where(F.col("blocked").isNotNull())
-    counts = _word_counts(corpus, "text", max_words)
-    total = sum(counts.values())
-    unigrams = {word: math.log(count / total) for word, count in counts.items()}
-    for word in _word_counts(labelled, "url", max_words):
-        unigrams[word] = max(unigrams.get(word, -math.inf), _LABELLED_WORD_LOG_PROBABILITY)
-
-    read = _reader(labelled.sparkSession, UrlClassifier(unigrams, {}))
-    words = read(host_of(F.col("url")), path_of(F.col("url"))).words
-    by_word = labelled.select("blocked", F.explode(words).alias("word")).groupBy("word")
-    table = by_word.agg(F.count_if("blocked").alias("bad"), F.count("*").alias("all"))
-    rows = table.orderBy(F.desc("all"), "word").limit(max_words).collect()
-    bad = {row.word: row.bad + SMOOTHING for row in rows}
-    good = {row.word: row.all - row.bad + SMOOTHING for row in rows}
-    all_bad, all_good = sum(bad.values()), sum(good.values())
-    log_odds = {word: math.log(bad[word] / all_bad * all_good / good[word]) for word in bad}
-    return UrlClassifier(unigrams, log_odds)
+    labelled, url = labelled.where(F.col("blocked").isNotNull()), F.col("url")
+    counts = stored(_word_counts(corpus, "text"), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    in_corpus = counts.select("word", F.log(F.col("count") / total).alias("log_probability"))
+    in_urls = _word_counts(labelled, "url").select("word", F.lit(_LABELLED_WORD_LOG_PROBABILITY))
+    likeliest = F.max("log_probability").alias("log_probability")
+    unigrams = stored(in_corpus.union(in_urls).groupBy("word").agg(likeliest), "unigrams")
+
+    uses = labelled.select("blocked", F.explode(_names(host_of(url), path_of(url))).alias("name"))
+    split = lookup_join(uses, _split(uses, unigrams.withColumn("log_odds", F.lit(0.0))), ["name"])
+    by_word = split.select("blocked", F.explode("words").alias("word")).groupBy("word")
+    bad, good = (F.count_if(F.col("blocked") == label) + SMOOTHING for label in (True, False))
+    table = stored(by_word.agg(bad.alias("bad"), good.alias("good")), "labelled-words")
+    all_bad, all_good = (mass or 1.0 for mass in table.agg(F.sum("bad"), F.sum("good")).first())
+    log_odds = F.coalesce(F.log(F.col("bad") / all_bad * all_good / F.col("good")), F.lit(0.0))
+    both = unigrams.join(table, "word", "full").withColumn("log_odds", log_odds)
+    return UrlClassifier(stored(both.drop("bad", "good"), "lexicon"))
 
 
 def judge_urls(
@@ -103,10 +102,11 @@ def judge_urls(
     The longest rule that fits decides; ties go to the longer host, then to ``block``. Without one,
     a URL is blocked if its probability is above one half. A null ``url``, or one without ``://``,
     has an empty host and path and is judged by the prior. Repeated URLs get the same verdict.
+    The URLs are read more than once, so ``pages`` should be a stored table.
     """
     host, path = F.col("host"), F.col("path")
     parts = F.struct(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    scored = attach(attach(pages, parts), _reader(pages.sparkSession, classifier)(host, path))
+    scored = _score(attach(pages, parts), classifier)
 
     def decision(rule: str | None, verdict: Column) -> Column:
         return F.struct(F.lit(rule).cast("string").alias("rule"), verdict.alias("verdict"))
@@ -126,30 +126,66 @@ def _precedence(rule: Rule) -> tuple[int, int, bool]:
     return len(rule.host) + len(rule.path), len(rule.host), rule.verdict == "block"
 
 
-def _word_counts(rows: DataFrame, column: str, max_words: int) -> dict[str, int]:
+def _word_counts(rows: DataFrame, column: str) -> DataFrame:
     words = rows.select(F.explode(matches(F.lower(text_of(column)), r"\p{L}+")).alias("word"))
     usable = words.where(F.col("word").rlike(f"^[a-z]{{1,{MAX_WORD_CHARS}}}$"))
-    top = usable.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words)
-    return dict(zip(*top.toArrow().to_pydict().values(), strict=True))
-
-
-def _reader(spark: SparkSession, classifier: UrlClassifier) -> Callable[[Column, Column], Column]:
-    """A function from host and path to their ``words`` and ``block_probability``."""
-    shared = spark.sparkContext.broadcast((dict(classifier.unigrams), dict(classifier.log_odds)))
-    prior_odds = math.log(classifier.prior / (1 - classifier.prior))
-
-    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        unigrams, log_odds = shared.value
-        split = lru_cache(_CACHED_NAMES)(partial(segment, unigrams=unigrams))
-        for hosts, paths in batches:
-            all_words, probabilities = [], []
-            for host, path in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
-                names = re.findall(_LETTERS, f"{host} {unquote(path).lower()}")
-                words = [word for name in names for word in split(name)]
-                odds = prior_odds + sum(log_odds.get(word, 0.0) for word in words)
-                all_words.append(words)
-                probabilities.append((1 + math.tanh(odds / 2)) / 2)
-            columns = pa.array(all_words, pa.list_(pa.string())), pa.array(probabilities, "float64")
-            yield pa.StructArray.from_arrays(columns, ["words", "block_probability"])
-
-    return F.arrow_udf(read, "words array<string>, block_probability double")
+    return usable.groupBy("word").count()
+
+
+def _names(host: Column, path: Column) -> Column:
+    """The runs of letters in a host and its decoded path."""
+
+    def find(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        parts = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
+        names = [re.findall(_LETTERS, f"{host} {unquote(path).lower()}") for host, path in parts]
+        return pa.array(names, pa.list_(pa.string()))
+
+    return F.arrow_udf(find, "array<string>")(host, path)
+
+
+def _split(uses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each distinct ``name`` of ``uses`` with its ``words`` and the sum of their ``log_odds``."""
+
+    def read(names: pa.Array, entries: pa.Array) -> pa.Array:
+        all_words, sums = [], []
+        for name, listed in zip(names.to_pylist(), entries, strict=True):
+            rows = [tuple(entry.values()) for entry in listed.as_py() or ()]
+            words = segment(name, {word: value for word, value, _ in rows if value is not None})
+            log_odds = {word: value for word, _, value in rows}
+            all_words.append(words)
+            sums.append(sum(log_odds.get(word, 0.0) for word in words))
+        columns = pa.array(all_words, pa.list_(pa.string())), pa.array(sums, "float64")
+        return pa.StructArray.from_arrays(columns, ["words", "log_odds"])
+
+    names = _numbered(uses, "name")
+    longest = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD_CHARS}}}))"), 1)
+    onsets = names.select("id", F.explode(F.array_distinct(longest)).alias("onset"))
+    prefixes = F.transform(F.sequence(F.lit(1), F.length("onset")), lambda n: F.left("onset", n))
+    known = lookup_join(onsets.select("id", F.explode(prefixes).alias("word")), lexicon, ["word"])
+    entries = F.collect_set(F.struct("word", "log_probability", "log_odds")).alias("entries")
+    listed = names.join(known.groupBy("id").agg(entries), "id", "left")
+    reading = F.arrow_udf(read, "words array<string>, log_odds double")("name", "entries")
+    return attach(listed, reading).select("name", "words", "log_odds")
+
+
+def _score(pages: DataFrame, classifier: UrlClassifier) -> DataFrame:
+    """Add the ``words`` and ``block_probability`` of each row's ``host`` and ``path``."""
+    key, found = unused_name(pages, "names"), unused_name(pages, "readings")
+    named = pages.withColumn(key, _names(F.col("host"), F.col("path")))
+    urls = _numbered(named, key)
+    uses = urls.select("id", F.posexplode(key).alias("at", "name"))
+    split = lookup_join(uses, _split(uses, classifier.lexicon), ["name"])
+    in_order = F.sort_array(F.collect_list(F.struct("at", "words", "log_odds"))).alias(found)
+    readings = urls.join(split.groupBy("id").agg(in_order), "id").drop("id")
+
+    words = F.coalesce(F.flatten(F.col(found).words), F.array())
+    evidence = F.aggregate(F.col(found).log_odds, F.lit(0.0), lambda total, odds: total + odds)
+    odds = math.log(classifier.prior / (1 - classifier.prior)) + F.coalesce(evidence, F.lit(0.0))
+    score = F.struct(words.alias("words"), ((1 + F.tanh(odds / 2)) / 2).alias("block_probability"))
+    return attach(lookup_join(named, readings, [key], "left"), score).drop(key, found)
+
+
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """A column's distinct values, each with an ``id`` that its many pieces carry in its place."""
+    values = rows.select(column).distinct()
+    return stored(values.withColumn("id", F.monotonically_increasing_id()), "names")

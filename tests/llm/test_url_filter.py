@@ -53,6 +53,18 @@ def test_unseen_hosts_are_split_and_judged(spark, classifier):
         assert row["verdict"] == verdict and words in (None, row["words"][:-2])
 
 
+def test_a_rare_word_among_very_many_stays_whole(spark):
+    common = ["".join(letters) for letters in product("bcdfghjklmn", repeat=5)]
+    texts = [" ".join(common[at : at + 1_000] * 2) for at in range(0, len(common), 1_000)]
+    corpus = documents(spark, list(enumerate([*texts, "pokerwork"])))
+    fitted = fit_url_classifier(example_urls(spark), corpus)
+    pages = urls(spark, [f"https://pokerwork.example.org/{number}" for number in range(600)])
+    judged = [(row["words"], row["verdict"]) for row in rows_of(judge_urls(pages, fitted))]
+    assert judged == [(["pokerwork", "example", "org"], "allow")] * 600
+    rare = fitted.lexicon.where("word = 'pokerwork'").first()
+    assert rare.log_probability == pytest.approx(-math.log(2 * len(common) + 1))
+
+
 def test_the_longest_fitting_rule_decides(spark, classifier):
     cases = {
         "http://CASINO.com/x?y/z": ("casino.com", "/x", "com/", "allow"),
