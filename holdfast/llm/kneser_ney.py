@@ -72,11 +72,12 @@ def bigrams_of(text: Column) -> Column:
     return let(F.transform(matches(F.lower(text), _TOKEN), word_hash), pairs)
 
 
-def fit_model_pair(examples: DataFrame, max_entries: int) -> ModelPair:
-    """Fit on ``(bigrams, label)`` rows, listing the ``max_entries`` commonest words and bigrams.
+def fit_model_pair(examples: DataFrame) -> ModelPair:
+    """Fit on ``(bigrams, label)`` rows, with the counts of all their words and bigrams.
 
     Both orders use continuation counts: an expression counts once for each distinct word before it,
     divided among the classes that have that combination. So copies and boilerplate count once.
+    A bigram's count of one is discounted in full: it goes to the backoff and needs no row.
     """
     bigrams = F.col("bigrams")
     trigrams = F.transform(
@@ -92,11 +93,8 @@ def fit_model_pair(examples: DataFrame, max_entries: int) -> ModelPair:
         " AS (key, n, ones, followers)"
     )
     words = roles.groupBy("key").agg(*(F.sum(name).alias(name) for name in roles.columns[1:]))
-
-    def most_frequent(table: DataFrame) -> pd.DataFrame:
-        return table.orderBy(F.desc("n"), "key").limit(max_entries).toArrow().to_pandas()
-
-    return _estimate(most_frequent(words), most_frequent(counts.where("n > 1")))
+    tables = words, counts.where("n > 1")
+    return _estimate(*(table.toArrow().sort_by("key").to_pandas() for table in tables))
 
 
 def _estimate(words: pd.DataFrame, bigrams: pd.DataFrame) -> ModelPair:

@@ -15,8 +15,6 @@ from holdfast.llm.frames import text_of
 from holdfast.llm.kneser_ney import ModelPair, Scorer, bigrams_of, fit_model_pair
 
 EXAMPLES_PER_CLASS = 20_000
-# At most this many words and as many bigrams are listed, which bounds a model at 20 MB.
-MAX_ENTRIES = 300_000
 
 _WORDS_AT_ONCE = 1 << 17
 # Typical examples of a class get a score this many logits from the middle.
@@ -45,15 +43,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = EXAMPLES_PER_CLASS,
-    max_entries: int = MAX_ENTRIES,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
 ) -> ToxicityModel:
     """Fit on a hash sample of at most ``examples_per_class`` labelled documents of each class.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). Other and null labels are ignored, and a
     document with both labels is toxic. Unless both classes have examples, nothing is flagged.
+    The sample is the only bound on the size of the models.
     """
     valid = labels.where(F.col("toxic").isin(0, 1))
     by_document = valid.groupBy("doc_id").agg(F.max("toxic").cast("long").alias("label"))
@@ -65,7 +61,7 @@ def fit_toxicity(
     sample = docs.sparkSession.createDataFrame(pa.concat_tables(sampled), by_document.schema)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = texts.select("label", _bigrams())
-    models = fit_model_pair(examples, max_entries)
+    models = fit_model_pair(examples)
 
     ratios = _log_likelihoods(examples, models).where("n_words > 0")
     ratios = ratios.selectExpr("label", "toxic_loglik - ordinary_loglik AS ratio")

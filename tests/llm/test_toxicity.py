@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm.kneser_ney import Scorer
+from holdfast.llm.kneser_ney import Scorer, bigrams_of
 from holdfast.llm.toxicity import fit_toxicity
 from holdfast.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -53,6 +53,17 @@ def test_each_model_is_a_distribution_in_every_context(model):
         assert scorer.probabilities(context << 32 | words).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_a_large_vocabulary_is_listed_whole(spark):
+    # Each numbered word comes before "a" after two different words, so that bigram counts twice.
+    texts = [" ".join(f"a w{n} a b w{n} a" for n in range(key, 310_000, 310)) for key in range(310)]
+    docs = documents(spark, list(enumerate(texts)))
+    models = fit_toxicity(docs, labels_of(spark, [(key, key % 2) for key in range(310)])).models
+    pairs = spark.range(310_000).select(bigrams_of(F.format_string("w%d a", "id"))[1])
+    bigrams = pairs.toArrow().column(0).to_numpy()
+    assert np.isin(bigrams >> 32 & 0xFFFFFFFF, models.words).all()
+    assert np.isin(bigrams, models.bigrams).all()
+
+
 def test_odd_rows_get_a_score(spark, model):
     long_text = " ".join(text_for(5 * key) for key in range(1_000))
     docs = documents(spark, [(None, text) for text in [*ODD_TEXTS, long_text, long_text]])
