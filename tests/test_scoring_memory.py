@@ -2,6 +2,7 @@
 
 import gc
 import tracemalloc
+import weakref
 
 import numpy as np
 
@@ -22,3 +23,19 @@ def test_a_scored_batch_is_freed_without_the_garbage_collector():
         tracemalloc.stop()
         gc.enable()
     assert held < len(splits) * len(features[0])
+
+
+def test_no_split_outcome_outlives_its_grid_value(monkeypatch):
+    goes_left, outcomes = Split.goes_left, []
+
+    def watched(split, features):
+        outcome = goes_left(split, features)
+        outcomes.append(weakref.ref(outcome))
+        return outcome
+
+    monkeypatch.setattr(Split, "goes_left", watched)
+    kernel = TreeKernel([Split(0, 30.0, ())], [Branch(0, 1.0, -1.0, 0.5)])
+    for tenure in range(0, 73, 6):
+        (values,) = kernel.leaf_values([np.full(10, tenure)])
+        assert set(values) == {1.0 if tenure <= 30 else -1.0}
+        assert outcomes.pop()() is None
