@@ -19,7 +19,7 @@ from holdfast.operators.encoding import Slot, category_code
 from holdfast.operators.features import fit_scales, with_derived
 from holdfast.operators.imbalance import adasyn_rows, smote_rows, with_synthetic_rows
 from holdfast.operators.preparation import Preparation
-from holdfast.runtime import materialize
+from holdfast.runtime import Shared, materialize
 from holdfast.schema import NUMERICS, PREPARED_NUMERICS
 
 _OVERSAMPLERS = {"smote": smote_rows, "adasyn": adasyn_rows}
@@ -40,12 +40,16 @@ class Recipe:
     select_features: bool = False
     resampling: Literal["smote", "adasyn"] | None = None
 
-    def fit(self, labelled: DataFrame) -> tuple[Bundle, TrainingSet]:
-        """The fitted bundle, and the rows that it was fitted on."""
-        training = self._without_outliers(labelled)
-        if self.select_features:
-            training, _ = with_important_features(training)
-        scales = fit_scales(training.rows, PREPARED_NUMERICS)
+    def fit(self, labelled: DataFrame, shared: Shared | None = None) -> tuple[Bundle, TrainingSet]:
+        """The fitted bundle, and the rows that it was fitted on.
+
+        Recipes for the same customers may be given one ``shared``, to take common steps only once.
+        """
+        shared, treatment = shared or Shared(), (self.outlier_method, self.outlier_action)
+        preparation = shared.get("preparation", lambda: Preparation.fit(labelled))
+        real = shared.get(treatment, lambda: self._without_outliers(labelled, preparation))
+        training = with_important_features(real)[0] if self.select_features else real
+        scales = real.shared("scales", lambda: fit_scales(real.rows, PREPARED_NUMERICS))
         encoding = replace(
             training.encoding,
             scales={name: by_method[self.scaler] for name, by_method in scales.items()},
@@ -60,8 +64,7 @@ class Recipe:
         model = self._on_categories(Logistic(balanced=not self.resampling).fit(coded))
         return Bundle(training.preparation, model, parameters=repr(self)), training
 
-    def _without_outliers(self, labelled: DataFrame) -> TrainingSet:
-        preparation = Preparation.fit(labelled)
+    def _without_outliers(self, labelled: DataFrame, preparation: Preparation) -> TrainingSet:
         fences, filling = preparation.bounds, replace(preparation, bounds={})
         if self.outlier_method == "zscore":
             fences = z_score_fences(filling.apply(labelled), NUMERICS)

@@ -10,7 +10,9 @@ from holdfast.models.calibration import Calibrations
 from holdfast.models.logistic import Logistic
 from holdfast.models.recipes import Recipe
 from holdfast.models.search import Budget
+from holdfast.models.training_set import TrainingSet
 from holdfast.operators.evaluation import Gates
+from holdfast.operators.preparation import Preparation
 from holdfast.plans import evaluation, explanation, lifecycle, scoring, training
 from holdfast.schema import FLAGS, NUMERICS, PREPARED_NUMERICS
 from tests.support import brute_force
@@ -108,6 +110,17 @@ def test_recipes_combine_and_reach_the_exact_minimiser(spark, customer_dir, cust
     assert [combined[key] for key in real] == pytest.approx(expected, rel=1e-2)
 
 
+def test_recipes_take_their_common_steps_once(spark, customer_dir, out, monkeypatch):
+    fit, of, steps = Preparation.fit, TrainingSet.of, []
+    monkeypatch.setattr(Preparation, "fit", lambda *args: steps.append("fills") or fit(*args))
+    monkeypatch.setattr(TrainingSet, "of", lambda *args: steps.append("rows") or of(*args))
+    recipes = {name: training.RECIPES[name] for name in ("minmax", "robust", "unclipped")}
+    training.train_with_settings(spark, customer_dir, out.root, recipes)
+    assert steps == ["fills", "rows", "rows"]
+    tables = (out.read(f"{name}/coefficients") for name in recipes)
+    assert len({keyed(table, "column_name", "coefficient")["tenure"] for table in tables}) == 3
+
+
 def test_calibrations_solve_their_problems(spark, inputs, out):
     dice, rows = random.Random(0), []
     for number in range(400):
