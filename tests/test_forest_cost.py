@@ -47,3 +47,14 @@ def test_every_tree_is_linked_once_and_written_whole(spark, training, monkeypatc
     for group in groups:
         nodes = list(zip(group["tree_no"], group["node_no"]))
         assert nodes == sorted(nodes)
+
+
+def test_a_task_builds_the_trees_once_to_explain_many_batches(spark, training, monkeypatch):
+    builds, kernel_of = spark.sparkContext.accumulator(0), forest.kernel_of
+    monkeypatch.setattr(forest, "kernel_of", lambda *args: builds.add(1) or kernel_of(*args))
+    model = Forest(trees=2, max_depth=3).fit(training)
+    rows = training.rows.selectExpr("*", "explode(sequence(1, 30)) AS copy").coalesce(1)
+    error = "abs(aggregate(contributions, base_value, (total, part) -> total + part) - margin)"
+    explained = model.explain(model.score(rows), rows)
+    count, worst = explained.selectExpr("count(*)", f"max({error})").collect()[0]
+    assert count > 30_000 and worst < 1e-12 and builds.value == 1
