@@ -23,6 +23,16 @@ def sort_keys(strings: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel()
 
 
+def sorted_order(strings: np.ndarray) -> np.ndarray:
+    """The rows' stable order. Sorting their first bytes as numbers leaves few to compare whole."""
+    heads = np.zeros((len(strings), 8), np.uint8)
+    heads[:, : strings.shape[1]] = strings[:, :8]
+    row_bits = np.uint64((1 << len(strings).bit_length()) - 1)
+    numbered = heads.view(">u8").ravel() & ~row_bits | np.arange(len(strings), dtype=np.uint64)
+    rough = (np.sort(numbered) & row_bits).view(np.int64)
+    return rough.take(np.argsort(sort_keys(strings.take(rough, axis=0)), kind="stable"))
+
+
 def common_prefixes(strings: np.ndarray) -> np.ndarray:
     """How many leading bytes each row shares with the row before; 0 for the first."""
     differs = np.ones((len(strings), strings.shape[1] + 1), bool)
@@ -53,23 +63,24 @@ def merge_runs(
     """Merge the runs between ``borders``. Returns the rows' sorted order and its ``lcps``."""
     order = np.arange(len(strings))
     while len(borders) > 2:
-        groups = [borders[at : at + FAN_IN + 1] for at in range(0, len(borders) - 1, FAN_IN)]
-        current = strings[order]
-        lanes = np.concatenate([_cut_lanes(sort_keys(current), group) for group in groups], axis=1)
-        merged, lcps = _LoserTrees(current, lcps, *lanes).drain()
-        order, borders = order[merged], np.append(borders[:-1:FAN_IN], borders[-1])
+        fan_in = min(FAN_IN, 1 << (len(borders) - 2).bit_length())
+        groups = [borders[at : at + fan_in + 1] for at in range(0, len(borders) - 1, fan_in)]
+        current = strings.take(order, axis=0)
+        lanes = [_cut_lanes(sort_keys(current), group, fan_in) for group in groups]
+        merged, lcps = _LoserTrees(current, lcps, *np.concatenate(lanes, axis=1)).drain()
+        order, borders = order.take(merged), np.append(borders[:-1:fan_in], borders[-1])
     return order, lcps
 
 
-def _cut_lanes(keys: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Where each lane starts and ends in each of up to ``FAN_IN`` runs, as (2, lanes, FAN_IN).
+def _cut_lanes(keys: np.ndarray, borders: np.ndarray, fan_in: int) -> np.ndarray:
+    """Where each lane starts and ends in each of up to ``fan_in`` runs, as (2, lanes, fan_in).
 
     Equal strings are ordered by their row, so that many of them fill several lanes.
     """
     sample = np.arange(borders[0], borders[-1], _LANE_STRINGS // _SAMPLES_PER_LANE)
     rows = sample[np.argsort(keys[sample], kind="stable")][_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
     splitters = keys[rows]
-    cuts = np.zeros((len(splitters) + 2, FAN_IN), np.int64)
+    cuts = np.zeros((len(splitters) + 2, fan_in), np.int64)
     for run, (start, end) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
         cuts[0, run], cuts[-1, run] = start, end
         low, high = (keys[start:end].searchsorted(splitters, side) for side in ("left", "right"))
@@ -91,7 +102,8 @@ class _LoserTrees:
         # Big-endian words compare like their bytes.
         self.length, self.stride = strings.shape[1], -(-strings.shape[1] // 8)
         padded = np.pad(strings, ((0, 0), (0, -self.length % 8)))
-        self.words = padded.view(">u8").astype(np.uint64).ravel()
+        self.words = padded.view("<u8").byteswap(inplace=True).ravel()
+        self.fan_in = starts.shape[1]
 
         # Long lanes come first, so the lanes that are still active always form a prefix.
         sizes = (ends - starts).sum(axis=1)
@@ -119,13 +131,13 @@ class _LoserTrees:
         """Take the winners out until all runs have ended."""
         order, lcps = np.empty(len(self.leaf), np.int64), np.empty(len(self.leaf), np.int16)
         rows, shared = self.winners, np.zeros(len(self.winners), np.int16)
-        trees = np.arange(len(rows)) * FAN_IN
+        trees = np.arange(len(rows)) * self.fan_in
         for step in range(self.sizes[0]):
             active = np.count_nonzero(self.sizes > step)
             rows, trees, places = rows[:active], trees[:active], self.outputs[:active] + step
             order[places], lcps[places] = rows, shared[:active]
-            node, shared, rows = self.leaf[rows] + FAN_IN, self.next_lcp[rows], rows + 1
-            for _ in range(FAN_IN.bit_length() - 1):
+            node, shared, rows = self.leaf[rows] + self.fan_in, self.next_lcp[rows], rows + 1
+            for _ in range(self.fan_in.bit_length() - 1):
                 node >>= 1
                 at = trees + node
                 rows, shared, self.losers[at], self.loser_lcps[at] = self._play(

@@ -9,7 +9,7 @@ than the corpus, however repetitive it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -29,6 +29,7 @@ from holdfast.llm.arrays import (
     opens_group,
     per_group,
     portions,
+    words_at_every_byte,
 )
 from holdfast.llm.frames import (
     attach,
@@ -157,12 +158,14 @@ class _MergeSort:
         self, batches: Iterator[pa.RecordBatch], number: int, n_passes: int
     ) -> Iterator[pa.RecordBatch]:
         """Sort a task's chosen suffixes of one pass, ``run_suffixes`` at a time."""
+        n_parts = (len(self.splitters) + 1) * self.parts_per_range
+        first, end = n_parts * number // n_passes, n_parts * (number + 1) // n_passes
         waiting, size = [], 0
         for batch in batches:
-            for strings, origins in self._suffixes(batch):
+            for strings, origins in self._suffixes(batch, *self._head_bounds(first, end)):
                 parts = self._parts(strings)
-                due = np.flatnonzero(parts % n_passes == number)
-                waiting.append((strings[due], origins[due], parts[due]))
+                due = np.flatnonzero((first <= parts) & (parts < end))
+                waiting.append([some.take(due, axis=0) for some in (strings, origins, parts)])
                 if (size := size + len(due)) >= self.run_suffixes:
                     yield self._sorted_runs(waiting)
                     waiting, size = [], 0
@@ -175,19 +178,31 @@ class _MergeSort:
         lcps, tails = np.concatenate(run_lcps), np.concatenate(_unpack(runs["tails"], np.uint8))
         strings = string_runs.front_decode(tails, lcps, self.length)
         order, lcps = string_runs.merge_runs(strings, lcps, np.cumsum([0, *map(len, run_lcps)]))
-        suffix_array = np.concatenate(_unpack(runs["origins"], _ORIGIN))[order]
+        suffix_array = _concatenate(_unpack(runs["origins"], _ORIGIN)).take(order)
 
-        found = suffix_array[self._is_repeat(suffix_array, lcps)]
-        repeats = np.concatenate([found, *_unpack(runs["repeats"], _ORIGIN)])
+        found = suffix_array.compress(self._is_repeat(suffix_array["doc_id"], lcps))
+        repeats = _concatenate([found, *_unpack(runs["repeats"], _ORIGIN)])
         in_order = np.argsort(repeats["doc_id"])
-        return pa.table({name: repeats[name][in_order] for name in _ORIGIN.names})
-
-    def _is_repeat(self, origins: np.ndarray, lcps: np.ndarray) -> np.ndarray:
-        return origins["doc_id"] > per_group(np.minimum, origins["doc_id"], lcps < self.length)
-
-    def _suffixes(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return pa.table({name: repeats[name].take(in_order) for name in _ORIGIN.names})
+
+    def _is_repeat(self, doc_ids: np.ndarray, lcps: np.ndarray) -> np.ndarray:
+        return doc_ids > per_group(np.minimum, doc_ids, lcps < self.length)
+
+    def _head_bounds(self, first: int, end: int) -> tuple[int, int]:
+        """The least and the greatest first eight bytes that a suffix of these parts can have."""
+        limits = [b"", *self.splitters.tolist(), b""]
+        low = limits[first // self.parts_per_range]
+        high = limits[(end - 1) // self.parts_per_range + 1]
+        return int.from_bytes(low[:8].ljust(8, b"\0")), int.from_bytes(high[:8].ljust(8, b"\xff"))
+
+    def _suffixes(
+        self, batch: pa.RecordBatch, low: int, high: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The chosen suffixes whose first eight bytes lie within the bounds, and their origins."""
         data, borders = flat_bytes(batch["bytes"])
-        windows = np.lib.stride_tricks.sliding_window_view(data, self.length)
+        data = np.pad(data, (0, 7))
+        windows = np.ndarray(len(data) - self.length + 1, f"V{self.length}", data, strides=(1,))
+        heads = words_at_every_byte(data)
         (starts, n_ranges), (counts, _) = flat_lists(batch["start"]), flat_lists(batch["count"])
         rows = np.repeat(np.arange(len(batch)), n_ranges)
         # Rows that share a doc_id get each other's ranges too, which may lie beyond their text.
@@ -195,36 +210,40 @@ class _MergeSort:
         starts, rows, counts = (values[counts > 0] for values in (starts, rows, counts))
         for part in portions(counts, self.run_suffixes // 4 + 1):
             row = np.repeat(rows[part], counts[part])
-            origins = np.empty(len(row), _ORIGIN)
-            origins["doc_id"] = batch["doc_id"].to_numpy()[row]
-            origins["text_key"] = batch["text_key"].to_numpy()[row]
-            origins["start"] = expand_ranges(starts[part], counts[part])
-            yield windows[borders[row] + origins["start"]], origins
-
-    def _sorted_runs(self, suffixes: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            at = expand_ranges(borders[rows[part]] + starts[part], counts[part])
+            head = heads[at].byteswap()
+            inside = np.flatnonzero((low <= head) & (head <= high))
+            row, at, origins = row.take(inside), at.take(inside), np.empty(len(inside), _ORIGIN)
+            origins["doc_id"] = batch["doc_id"].to_numpy().take(row)
+            origins["text_key"] = batch["text_key"].to_numpy().take(row)
+            origins["start"] = at - borders.take(row)
+            yield windows[at].view(np.uint8).reshape(-1, self.length), origins
+
+    def _sorted_runs(self, suffixes: list[list[np.ndarray]]) -> pa.RecordBatch:
         """One front-coded run per part.
 
         Of equal strings only the earliest document's enter a run, so a frequent string burdens no
         part. The others are known to be repeats already and travel evenly spread, without bytes.
         """
-        strings, origins, parts = map(np.concatenate, zip(*suffixes, strict=True))
-        order = np.argsort(string_runs.sort_keys(strings), kind="stable")
-        is_repeat = self._is_repeat(origins[order], string_runs.common_prefixes(strings[order]))
-        repeats, order = origins[np.sort(order[is_repeat])], order[~is_repeat]
+        strings, origins, parts = map(_concatenate, zip(*suffixes, strict=True))
+        order = string_runs.sorted_order(strings)
+        lcps = string_runs.common_prefixes(strings.take(order, axis=0))
+        is_repeat = self._is_repeat(origins["doc_id"].take(order), lcps)
+        repeats, order = origins.take(np.sort(order[is_repeat])), order[~is_repeat]
 
         order = order[np.argsort(parts[order], kind="stable")]
         borders = [*np.flatnonzero(opens_group(parts[order])), len(order)]
-        rows = []
+        rows, pack = [], zstandard.ZstdCompressor(level=3).compress
         for (low, high), known in zip(pairwise(borders), np.array_split(repeats, len(borders) - 1)):
-            run = strings[order[low:high]]
+            run = strings.take(order[low:high], axis=0)
             lcps = string_runs.common_prefixes(run)
             rows.append(
                 {
                     "part": int(parts[order[low]]),
-                    "lcps": _pack(lcps),
-                    "tails": _pack(string_runs.front_code(run, lcps)),
-                    "origins": _pack(origins[order[low:high]]),
-                    "repeats": _pack(known),
+                    "lcps": pack(lcps.tobytes()),
+                    "tails": pack(string_runs.front_code(run, lcps).tobytes()),
+                    "origins": pack(origins.take(order[low:high]).tobytes()),
+                    "repeats": pack(known.tobytes()),
                 }
             )
         return pa.RecordBatch.from_pylist(rows)
@@ -257,8 +276,9 @@ def _plan_sort(marked: DataFrame, n_suffixes: int, length: int, run_suffixes: in
     return _MergeSort(length, run_suffixes, splitters, -(-n_parts // n_ranges))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 3)
+def _concatenate(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """Join contiguous arrays as plain bytes, since NumPy would copy records field by field."""
+    return np.concatenate([array.view(np.uint8) for array in arrays]).view(arrays[0].dtype)
 
 
 def _unpack(column: pa.ChunkedArray, dtype: np.dtype) -> list[np.ndarray]:

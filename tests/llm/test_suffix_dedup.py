@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,41 @@ def test_front_coded_runs_merge_into_sorted_order(seed, n_runs, longest, length)
     assert np.array_equal(merged_lcps, string_runs.common_prefixes(strings[order]))
 
 
+@pytest.mark.parametrize("length", [1, 7, 50])
+def test_sorting_by_first_bytes_gives_the_stable_order(length):
+    strings = np.random.default_rng(0).choice(np.uint8([0, 0, 0, 1, 255]), (3_000, length))
+    expected = sorted(range(len(strings)), key=lambda row: bytes(strings[row]))
+    assert string_runs.sorted_order(strings).tolist() == expected
+
+
+def starts_of_all_passes(data, length, parts_per_range):
+    count = len(data) - length + 1
+    text = {"doc_id": 1, "text_key": 1, "bytes": data, "start": [0], "count": [count]}
+    keys = np.sort(np.array([data[at : at + length] for at in range(count)], f"S{length}"))
+    sort = suffix_dedup._MergeSort(length, 1_000, keys[::500], parts_per_range)
+    runs = [run for n in range(4) for run in sort.runs([pa.RecordBatch.from_pylist([text])], n, 4)]
+    origins = suffix_dedup._unpack(pa.Table.from_batches(runs)["origins"], suffix_dedup._ORIGIN)
+    return sorted(np.concatenate(origins)["start"])
+
+
+@pytest.mark.parametrize(("length", "parts_per_range"), [(1, 1), (3, 2), (12, 1), (50, 3)])
+def test_every_suffix_enters_exactly_one_pass(length, parts_per_range):
+    data = bytes(random.Random(0).choices([0, 1, 255], k=3_000)) + bytes(600) + b"\xff" * 600
+    assert starts_of_all_passes(data, length, parts_per_range) == [*range(len(data) - length + 1)]
+
+
+def test_a_pass_does_not_place_the_suffixes_of_other_passes(monkeypatch):
+    parts, placed = suffix_dedup._MergeSort._parts, []
+
+    def watched(sort, strings):
+        placed.append(len(strings))
+        return parts(sort, strings)
+
+    monkeypatch.setattr(suffix_dedup._MergeSort, "_parts", watched)
+    starts = starts_of_all_passes(random.Random(0).randbytes(4_000), 50, 1)
+    assert starts == [*range(3_951)] and sum(placed) < 1.01 * len(starts)
+
+
 def patchwork(seed, length):
     """Texts glued from pieces of one another, with lengths on both sides of ``length``."""
     dice, texts = random.Random(seed), [prose(seed, 9_000), "ab" * 200, "z" * 300]
