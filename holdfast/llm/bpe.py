@@ -29,6 +29,8 @@ from holdfast.runtime import materialize, shuffle_partitions
 
 # How the published byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same matches, but an ordinary word need not fail seven contractions first.
+_LETTERS_FIRST = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # These two bound the table of folded words at about 70 MB; ordinary words need a third of that.
 SHARED_WORDS = 400_000
@@ -38,6 +40,8 @@ _KEYS_PER_MAP = 3
 # Ids and ranks have this many bits, so two fit in a long. The largest stands for "no merge".
 _ID_BITS = 24
 _NO_MERGE = (1 << _ID_BITS) - 1
+# What follows a word's last byte.
+_WORD_END = 256
 # Up to this many pieces, finding a repeated pair again is cheaper than rebuilding the whole word.
 _FEW_PIECES = 64
 _IDS_AT_ONCE = 1 << 18
@@ -90,13 +94,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     """
     ranks, table = unused_name(docs, "merge_ranks"), unused_name(docs, "folded_words")
     rank_maps = _rank_maps(docs.sparkSession, vocabulary).scalar()
-    first_ids = (f"{vocabulary.pieces.index(bytes([byte]))}L" for byte in range(256))
-    byte_ids = F.expr(f"array({', '.join(first_ids)})")
+    openings, n_ranks = unused_name(docs, "byte_cells"), _rank_map_count(vocabulary)
+    constants = {ranks: rank_maps, openings: _byte_cells(docs.sparkSession, vocabulary).scalar()}
 
     def fold(word: Column) -> Column:
-        return let(F.col(ranks), lambda maps: _fold(word, byte_ids, maps))
+        cells = _first_cells(word, F.col(openings))
+        return let(F.col(ranks), lambda maps: _fold(cells, maps, n_ranks))
 
-    words = matches(text_of(), f"(?U){vocabulary.pattern}")
+    pattern = _LETTERS_FIRST if vocabulary.pattern == SPLIT_PATTERN else vocabulary.pattern
+    words = matches(text_of(), f"(?U){pattern}")
     frequent = (
         docs.select(F.explode(words).alias("word"))
         .where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
@@ -106,7 +112,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
         .orderBy(F.desc("count"), "word")
         .limit(shared_words)
         .repartition(shuffle_partitions(docs.sparkSession))
-        .withColumn(ranks, rank_maps)
+        .withColumns(constants)
     )
     folded = materialize(frequent.select("word", fold(F.col("word")).alias("ids")))
     n_maps = folded.count() // _KEYS_PER_MAP + 1
@@ -117,9 +123,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
 
     # A lambda may not hold a subquery, but Catalyst inlines a column that is used only once.
     encoded = (
-        docs.withColumns({ranks: rank_maps, table: _word_maps(folded, n_maps).scalar()})
+        docs.withColumns({**constants, table: _word_maps(folded, n_maps).scalar()})
         .withColumn("token_ids", F.flatten(F.transform(words, ids_of)))
-        .drop(ranks, table)
+        .drop(*constants, table)
     )
     return attach(encoded, F.struct("token_ids"))
 
@@ -151,9 +157,23 @@ def _concat_pieces(token_ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.arrow_udf(concatenate, "binary")(token_ids)
 
 
+def _byte_cells(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """One row with one array: for each byte, its cell before every byte and at a word's end."""
+    ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
+    singles, cells = [bytes([byte]) for byte in range(256)], []
+    for left in singles:
+        merged = [*(ranks.get(left + right, _NO_MERGE) for right in singles), _NO_MERGE]
+        cells += [rank << _ID_BITS | ranks[left] for rank in merged]
+    return materialize(spark.createDataFrame(pa.table({"cells": [cells]})))
+
+
+def _rank_map_count(vocabulary: Vocabulary) -> int:
+    return len(vocabulary.pieces) // _KEYS_PER_MAP | 1
+
+
 def _rank_maps(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """One row with one array of maps from a pair of ids to its rank, indexed by the pair."""
-    maps = [[] for _ in range(len(vocabulary.pieces) // _KEYS_PER_MAP | 1)]
+    maps = [[] for _ in range(_rank_map_count(vocabulary))]
     for left, right, rank in vocabulary.merges():
         pair = left << _ID_BITS | right
         maps[pair % len(maps)].append((pair, rank))
@@ -171,7 +191,22 @@ def _word_maps(folded: DataFrame, n_maps: int) -> DataFrame:
     return slots.agg(maps.alias("maps"))
 
 
-def _fold(word: Column, byte_ids: Column, rank_maps: Column) -> Column:
+def _first_cells(word: Column, byte_cells: Column) -> Column:
+    """The cells of a word's bytes, each found by its position alone, without a search."""
+
+    def cells_of(codes: Column) -> Column:
+        def cell(byte: Column, at: Column) -> Column:
+            after = F.coalesce(F.get(codes, at + 1), F.lit(_WORD_END))
+            return F.get(byte_cells, byte * (_WORD_END + 1) + after)
+
+        return F.transform(codes, cell)
+
+    # Latin-1 has one character per byte.
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    return let(F.transform(characters, lambda byte: F.ascii(byte)), cells_of)
+
+
+def _fold(first_cells: Column, rank_maps: Column, n_maps: int) -> Column:
     """The ids of one word.
 
     The state has a *cell* per piece: the rank of merging it with the next, then its own id. A step
@@ -182,25 +217,25 @@ def _fold(word: Column, byte_ids: Column, rank_maps: Column) -> Column:
 
     def cell(left: Column, right: Column) -> Column:
         pair = _join(left, right)
-        rank = F.try_element_at(rank_maps[pair % F.size(rank_maps)], pair)
+        rank = F.try_element_at(rank_maps[pair % n_maps], pair)
         return _join(F.coalesce(rank, F.lit(_NO_MERGE)), left)
 
     def cells_of(ids: Column) -> Column:
         return F.transform(ids, lambda left, at: cell(left, F.get(ids, at + 1)))
 
     def merge_one(cells: Column, at: Column, merged: Column) -> Column:
-        """Later cells move up by one, and the last becomes null."""
+        """Later cells move up by one, so that the next step has one less to read."""
         return F.transform(
-            cells,
-            lambda old, k: F.when(k > at, F.get(cells, k + 1))
+            F.slice(cells, 2, _FEW_PIECES),
+            lambda later, k: F.when(k > at, later)
+            .when(k + 1 < at, F.get(cells, k))
             .when(k == at, cell(merged, _id_of(F.get(cells, k + 2))))
-            .when(k + 1 == at, cell(_id_of(old), merged))
-            .otherwise(old),
+            .otherwise(cell(_id_of(F.get(cells, k)), merged)),
         )
 
     def step(cells: Column, _: Column) -> Column:
         def merge(lowest: Column) -> Column:
-            merged, at = _rank_of(lowest), F.array_position(cells, lowest).cast("int") - 1
+            merged, at = _rank_of(lowest), _position(cells, lowest)
             return (
                 F.when(merged == _NO_MERGE, cells)
                 .when(F.size(cells) <= _FEW_PIECES, let(at, lambda k: merge_one(cells, k, merged)))
@@ -212,10 +247,12 @@ def _fold(word: Column, byte_ids: Column, rank_maps: Column) -> Column:
     def ids_of(cells: Column) -> Column:
         return F.transform(F.array_compact(cells), lambda last: _id_of(last).cast("int"))
 
-    # Latin-1 has one character per byte.
-    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    first_ids = F.transform(characters, lambda byte: byte_ids[F.ascii(byte)])
-    return let(first_ids, lambda ids: F.aggregate(ids, cells_of(ids), step, ids_of))
+    return let(first_cells, lambda cells: F.aggregate(cells, cells, step, ids_of))
+
+
+def _position(cells: Column, wanted: Column) -> Column:
+    """Like ``array_position``, which inside a lambda ends its search by a costly JVM exception."""
+    return F.array_min(F.transform(cells, lambda cell, at: F.when(cell == wanted, at)))
 
 
 def _merge_all(cells: Column, rank: Column) -> Column:

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from holdfast.llm import bpe
+from holdfast.llm.frames import matches
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.support.compare import rows_of
 
@@ -52,6 +53,23 @@ def test_empty_table_and_a_word_table_that_is_not_copied_into_rows(spark):
     assert rows_of(encoded) == []
 
 
+def test_trying_letters_first_finds_the_same_words(spark):
+    patterns = bpe.SPLIT_PATTERN, bpe._LETTERS_FIRST
+    published, reordered = (matches(F.col("text"), f"(?U){pattern}") for pattern in patterns)
+    texts = [*awkward_texts(), "it's 'tis we're 've I'm we'll he'd ''s 'r 'l'd"]
+    docs = documents(spark, [(None, text) for text in texts])
+    assert docs.where(~published.eqNullSafe(reordered)).isEmpty()
+
+
+def test_a_word_starts_with_the_ranks_of_its_byte_pairs_without_a_search(spark):
+    vocabulary = bpe.Vocabulary([*(bytes([255 - b]) for b in range(256)), "é".encode(), b"ab"])
+    table = bpe._byte_cells(spark, vocabulary)
+    cells = table.select(bpe._first_cells(F.lit("abé\0"), F.col("cells"))).first()[0]
+    none = bpe._NO_MERGE
+    assert [cell >> bpe._ID_BITS for cell in cells] == [257, none, 256, none, none]
+    assert [cell & none for cell in cells] == [255 - byte for byte in "abé\0".encode()]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary([b"a", b"b", b"ab"])
